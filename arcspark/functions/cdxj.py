@@ -87,4 +87,8 @@ def surt_key(url: Column) -> Column:
     host = F.regexp_replace(host, r"^www\d*\.", "")
     rest = F.regexp_extract(lowered, r"^[a-z][a-z0-9+.\-]*://[^/?#]*([^#]*)", 1)
     rest = F.when(rest == "", F.lit("/")).otherwise(rest)
+    rest = F.regexp_replace(rest, r"\?$", "")
+    # white space would end the key field of the line: percent-encode it
+    rest = F.regexp_replace(F.regexp_replace(rest, "%", "%25"), r"(?U)\s", "%20")
+    host = F.regexp_replace(host, r"(?U)\s", "%20")
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(")"), rest)

@@ -111,7 +111,7 @@ def headers_map(payload: Column) -> Column:
 def last_header(payload: Column, name: str) -> Column:
     """Value of the last header whose name equals ``name`` case-insensitively."""
     entries = F.filter(header_entries(payload), lambda e: F.lower(e["name"]) == name.lower())
-    return F.element_at(F.transform(entries, lambda e: e["value"]), -1)
+    return F.try_element_at(F.transform(entries, lambda e: e["value"]), F.lit(-1))
 
 
 def media_type(content_type: Column) -> Column:

@@ -46,7 +46,7 @@ def is_supported_scheme(scheme: Column) -> Column:
 
 def is_uri_directory(uri: Column) -> Column:
     """True when the text ends with '/', false when its last segment has a '.', else true."""
-    last = F.element_at(F.split(uri, "/"), -1)
+    last = F.try_element_at(F.split(uri, "/"), F.lit(-1))
     return F.when(uri.endswith("/"), F.lit(True)).when(F.instr(last, ".") > 0, F.lit(False)).otherwise(F.lit(True))
 
 

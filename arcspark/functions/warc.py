@@ -47,7 +47,7 @@ def header_lines(headers: Column) -> Column:
         names,
         lambda n: F.concat(
             n, F.lit(": "),
-            F.element_at(F.transform(F.filter(headers, lambda h: h["name"] == n), lambda h: h["value"]), -1),
+            F.try_element_at(F.transform(F.filter(headers, lambda h: h["name"] == n), lambda h: h["value"]), F.lit(-1)),
             F.lit(CRLF),
         ),
     )
@@ -67,8 +67,8 @@ def http_request_head(method: Column, url: Column, headers: Column) -> Column:
 
 
 def block(head: Column, body: Column) -> Column:
-    """HTTP head text (ISO-8859-1 bytes) followed by the body bytes (null body = empty)."""
-    return F.concat(F.encode(head, "ISO-8859-1"), F.coalesce(body, F.lit(b"").cast("binary")))
+    """HTTP head text (UTF-8 bytes) followed by the body bytes (null body = empty)."""
+    return F.concat(F.encode(head, "UTF-8"), F.coalesce(body, F.lit(b"").cast("binary")))
 
 
 def warc_record(fields: list[tuple[str, Column]], content_type: Column, payload: Column) -> Column:

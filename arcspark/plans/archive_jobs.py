@@ -199,7 +199,7 @@ def payload_digest(spark: SparkSession, d: str) -> DataFrame:
 def resource_name(spark: SparkSession, d: str) -> DataFrame:
     files = _t(spark, d, "warc_records").select(F.concat(F.lit("archive/"), F.col("warc_file")).alias("path"))
     paths = files.unionByName(spark.range(1).select(F.lit("indexes/index.cdxj").alias("path"))).distinct()
-    return paths.select("path", F.lower(F.element_at(F.split("path", "/"), -1)).alias("name"))
+    return paths.select("path", F.lower(F.try_element_at(F.split("path", "/"), F.lit(-1))).alias("name"))
 
 
 def warc_offsets(spark: SparkSession, d: str) -> DataFrame:

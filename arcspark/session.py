@@ -47,6 +47,7 @@ def build_session(master: str | None = None, app: str = "arcspark", **conf: str)
         builder = builder.master(master)
     settings = dict(RUNTIME_CONF)
     settings.setdefault("spark.ui.enabled", "false")
+    settings.setdefault("spark.ui.showConsoleProgress", "false")
     settings.update(conf)
     for key, value in settings.items():
         builder = builder.config(key, value)
@@ -82,3 +83,26 @@ def local_path(uri: str) -> str:
     if uri.startswith("file:"):
         return uri[len("file:"):]
     return uri
+
+
+def filesystem(uri: str):
+    """``(pyarrow FileSystem, path)`` for a URI, a ``file:`` URI in any form, or a plain path."""
+    from pyarrow import fs
+
+    if uri.startswith("file:"):
+        rest = uri[len("file:"):]
+        while rest.startswith("//"):
+            rest = rest[1:]
+        return fs.LocalFileSystem(), rest
+    if "://" not in uri:
+        return fs.LocalFileSystem(), uri
+    return fs.FileSystem.from_uri(uri)
+
+
+def open_output(uri: str):
+    """``(FileSystem, path)`` of an output file whose parent folder exists."""
+    filesystem_, path = filesystem(uri)
+    parent = path.rsplit("/", 1)[0]
+    if parent:
+        filesystem_.create_dir(parent, recursive=True)
+    return filesystem_, path
