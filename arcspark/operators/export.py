@@ -63,6 +63,7 @@ def event_records(events: DataFrame) -> DataFrame:
         ).alias("record"),
         F.sha2(F.coalesce(F.col("response_body"), F.lit(b"").cast("binary")), 256).alias("body_sha256"),
         F.concat(F.lit("HTTP/1.0 "), F.col("status").cast("string")).alias("http_line"),
+        response_block.alias("block"),
     )
     request = F.struct(
         F.lit("request").alias("warc_type"),
@@ -76,6 +77,7 @@ def event_records(events: DataFrame) -> DataFrame:
         ).alias("record"),
         F.sha2(F.coalesce(F.col("request_body"), F.lit(b"").cast("binary")), 256).alias("body_sha256"),
         warc.request_line(F.col("method"), F.col("url")).alias("http_line"),
+        request_block.alias("block"),
     )
     exploded = ev.select(
         "spider", "event_id", "event_ts", "url", F.explode(F.array(response, request)).alias("r")
@@ -106,7 +108,9 @@ def warcinfo_records(spiders: DataFrame) -> DataFrame:
         ).alias("record"),
         F.lit(None).cast("string").alias("body_sha256"),
         F.lit(None).cast("string").alias("http_line"),
+        fields.alias("block"),
         F.lit(0).alias("type_order"),
+        "warc_file",
     )
 
 
@@ -129,7 +133,7 @@ def export_rows(events: DataFrame, collections: DataFrame, host: str | None = No
     """All records to write, with ``seq`` per spider from 0 (warcinfo, then events in time order)."""
     ev = distinct_events(events)
     files = spider_files(ev, collections, host)
-    recs = event_records(ev).unionByName(warcinfo_records(files))
+    recs = event_records(ev).unionByName(warcinfo_records(files).drop("warc_file"))
     numbered = sequence(recs, [F.col("spider"), F.col("type_order") > 0, F.col("event_ts"), F.col("event_id"),
                                F.col("type_order")], name="_g")
     first = numbered.groupBy("spider").agg(F.min("_g").alias("_first"))

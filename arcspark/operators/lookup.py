@@ -54,14 +54,8 @@ def with_record_flag(captures: DataFrame, records: DataFrame) -> DataFrame:
     return joined.select(captures["*"], F.coalesce(F.col("_found"), F.lit(False)).alias("record_found"))
 
 
-def lookup_multi(requests: DataFrame, captures: DataFrame, records: DataFrame) -> DataFrame:
-    """Each request answered by the first archive (archive_uri order) whose latest capture has a record.
-
-    Per (url, archive) only the latest capture counts: no fallback to older
-    captures of the same archive. ``n_candidates`` counts archives holding a
-    latest capture of the url. After ``latest_capture`` a URL has at most one
-    row per archive, so the per-URL aggregate is small even for a hot URL.
-    """
+def best_archive_by_url(captures: DataFrame, records: DataFrame) -> DataFrame:
+    """Per URL: the first archive (archive_uri order) whose latest capture has a record, and the candidate count."""
     latest = latest_capture(captures, columns=["line_no", "filename", "offset"])
     flagged = with_record_flag(latest, records)
     best = flagged.groupBy("url").agg(
@@ -71,13 +65,27 @@ def lookup_multi(requests: DataFrame, captures: DataFrame, records: DataFrame) -
         ).alias("_hit"),
         F.count(F.lit(1)).alias("n_candidates"),
     )
-    answered = requests.join(best, "url", "left")
-    return answered.select(
-        *requests.columns,
+    return best.select(
+        "url",
         F.col("_hit.archive_uri").alias("archive_uri"),
         F.col("_hit.line_no").alias("line_no"),
         F.col("_hit.filename").alias("filename"),
         F.col("_hit.offset").alias("offset"),
+        F.col("n_candidates").cast("bigint").alias("n_candidates"),
+    )
+
+
+def lookup_multi(requests: DataFrame, captures: DataFrame, records: DataFrame) -> DataFrame:
+    """Each request answered by the first archive (archive_uri order) whose latest capture has a record.
+
+    Per (url, archive) only the latest capture counts: no fallback to older
+    captures of the same archive. ``n_candidates`` counts archives holding a
+    latest capture of the url. After ``latest_capture`` a URL has at most one
+    row per archive, so the per-URL aggregate is small even for a hot URL.
+    """
+    answered = requests.join(best_archive_by_url(captures, records), "url", "left")
+    return answered.select(
+        *requests.columns, "archive_uri", "line_no", "filename", "offset",
         F.coalesce(F.col("n_candidates"), F.lit(0)).cast("bigint").alias("n_candidates"),
     )
 

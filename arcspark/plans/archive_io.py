@@ -262,34 +262,45 @@ def export_archive(spark: SparkSession, d: str) -> DataFrame:
         checked.where(F.col("warc_type") == "response").withColumnRenamed("event_ts", "warc_date")
     )
     cdxj_sink.write_index(idx, f"{out}/indexes", "spider")
-    export_package(spark, d, out, written)
+    colls = _t(spark, d, "collections")
+    files = export.spider_files(_events(spark, d), colls, host)
+    package_spiders(spark, out, written, colls, files)
     return checked.select(
         "spider", "seq", "warc_type", "target_uri", F.col("event_ts").alias("warc_date"), "status",
         (F.col("warc_type") == "response").alias("indexed"),
     )
 
 
-def export_package(spark: SparkSession, d: str, out: str, written: DataFrame) -> None:
-    """One WACZ per spider from the exported WARC file and index."""
-    files = spark.read.parquet(f"{out}/files")
-    per = written.select("spider", "warc_file", "wacz_file", "collection").distinct().join(
-        files.select("warc_file", "path"), "warc_file"
+def package_spiders(spark: SparkSession, out: str, written: DataFrame, collections: DataFrame, files: DataFrame) -> None:
+    """One WACZ per spider from its WARC files (``{out}/files``) and index (``{out}/indexes``).
+
+    ``written`` has one row per record (spider, seq, warc_type, target_uri,
+    event_ts, warc_file); ``files`` the per-spider names (collection, wacz_file).
+    """
+    paths = spark.read.parquet(f"{out}/files").select("warc_file", "path")
+    per = written.select("spider", "warc_file").distinct().join(paths, "warc_file").groupBy("spider").agg(
+        F.sort_array(F.collect_list(F.struct("warc_file", "path"))).alias("w")
     )
     index_files = warc_files.list_files(spark, f"{out}/indexes", "*.txt").select(
         F.regexp_extract("path", r"/spider=([^/]+)/", 1).alias("spider"), "path"
     ).groupBy("spider").agg(F.sort_array(F.collect_list("path")).alias("index_files"))
-    colls = package.manifest_defaults(_t(spark, d, "collections"))
+    defaults = package.manifest_defaults(collections)
     main = written.where(F.col("warc_type") == "request").groupBy("spider").agg(
         F.min_by(F.struct("target_uri", "event_ts"), F.col("seq")).alias("m")
     )
     created = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    pk = per.join(index_files, "spider", "left").join(F.broadcast(colls), "collection", "left").join(main, "spider", "left")
+    pk = (
+        per.join(files.select("spider", "collection", "wacz_file"), "spider")
+        .join(index_files, "spider", "left")
+        .join(F.broadcast(defaults), "collection", "left")
+        .join(main, "spider", "left")
+    )
     pk = pk.select(
         F.col("spider").alias("archive_uri"),
         F.concat(F.lit(f"{out}/packages/"), F.col("wacz_file")).alias("wacz_path"),
         F.coalesce(F.col("index_files"), F.array().cast("array<string>")).alias("index_files"),
-        F.array("warc_file").alias("warc_names"),
-        F.array("path").alias("warc_paths"),
+        F.transform("w", lambda x: x["warc_file"]).alias("warc_names"),
+        F.transform("w", lambda x: x["path"]).alias("warc_paths"),
         F.coalesce(F.col("title"), F.col("collection")).alias("title"),
         F.coalesce(F.col("description"), package.default_description(F.col("collection"))).alias("description"),
         F.lit(created).alias("created"),
