@@ -110,7 +110,6 @@ def export_stream(events: DataFrame, collections: DataFrame, out: str, checkpoin
     )
 
 
-
 def finish_export(spark: SparkSession, out: str, collections: DataFrame, host: str | None = None) -> DataFrame:
     """After the stream: warcinfo file per spider, CDXJ index and WACZ per spider over committed batches.
 
@@ -127,8 +126,10 @@ def finish_export(spark: SparkSession, out: str, collections: DataFrame, host: s
         F.concat(F.concat_ws("-", F.col("collection"), F.lit("00000"), F.lit(host)), F.lit(".warc.gz")),
     )
     info = warc_sink.with_offsets(warc_sink.compress(export.warcinfo_records(files)), "warc_file", "type_order")
-    warc_sink.write_files(info, f"{out}/warc/info", "warc_file", "type_order") \
-        .write.mode("overwrite").parquet(f"{out}/files/info")
+    # The warcinfo files sit beside the batches' files as one more partition
+    # of the same layout, so ``{out}/files`` reads as one table.
+    warc_sink.write_files(info, f"{out}/warc/batch_id=info", "warc_file", "type_order") \
+        .write.mode("overwrite").parquet(f"{out}/files/batch_id=info")
     cols = ["spider", "event_id", "event_ts", "type_order", "warc_type", "target_uri", "status", "warc_file"]
     rows = members.select(*cols, "indexed").unionByName(
         info.select(*cols).withColumn("indexed", F.lit(False))
