@@ -437,3 +437,55 @@ def manifest_defaults(spark: SparkSession, d: str) -> DataFrame:
 def export_stats(spark: SparkSession, d: str) -> DataFrame:
     from arcspark.operators.export import distinct_events
     return stats.export_stats(distinct_events(_t(spark, d, "fetch_events")))
+
+
+# ------------------------------------------------------------ captures table
+
+def captures_sink(spark: SparkSession, d: str) -> DataFrame:
+    """Write the captures table partitioned by spider and UTC capture date, and read it back."""
+    from arcspark.sinks import captures as sink
+    out = work_dir(spark, "captures_sink")
+    colls = _t(spark, d, "collections")
+    c = captures_of(spark, d)
+    partitioned = sink.with_partitions(c, rules.spider_of(F.col("archive_uri"), rules.storage_roots(colls)))
+    sink.write_captures(partitioned, f"{out}/captures")
+    back = sink.read_captures(spark, f"{out}/captures", c.schema)
+    return back.select("archive_uri", "line_no", "spider", "year", "month", "day")
+
+
+# ------------------------------------------------------- pages and following
+
+def extract_items(spark: SparkSession, d: str) -> DataFrame:
+    """Quote items of every replayed HTML page; writes the items table with provenance."""
+    from arcspark.operators import extract
+    out = work_dir(spark, "extract_items")
+    items = extract.quote_items(extract.html_pages(_t(spark, d, "warc_records")))
+    items.write.mode("overwrite").parquet(f"{out}/items")
+    return spark.read.parquet(f"{out}/items").select("warc_file", "offset", "item_no", "text", "author", "tags")
+
+
+def extract_links(spark: SparkSession, d: str) -> DataFrame:
+    from arcspark.operators import extract
+    links = extract.next_links(extract.html_pages(_t(spark, d, "warc_records")))
+    return links.select("warc_file", "offset", "href", "next_url")
+
+
+def iterative_crawl(spark: SparkSession, d: str) -> DataFrame:
+    """Crawl from the requested URLs by following next-page links until no new URL appears.
+
+    Round 0 is each distinct requested URL with the spider and flags of its
+    first request (smallest request_id). The per-URL answers and the links of
+    all pages are computed and written once; each round then only joins.
+    """
+    from arcspark.operators import crawl, extract
+    out = work_dir(spark, "iterative_crawl")
+    c = captures_of(spark, d).select("archive_uri", "line_no", "url", "mime", "filename", "offset")
+    rp.answers_by_url(c, parsed_records(spark, d)).write.mode("overwrite").parquet(f"{out}/answers")
+    extract.next_links(extract.html_pages(_t(spark, d, "warc_records"))).write.mode("overwrite").parquet(f"{out}/links")
+    first = F.min_by(F.struct("spider", "flags"), "request_id").alias("_first")
+    start = _requests(spark, d).groupBy("url").agg(first).select("url", "_first.spider", "_first.flags")
+    reached = crawl.follow_links(
+        spark, start, _t(spark, d, "collections"),
+        spark.read.parquet(f"{out}/answers"), spark.read.parquet(f"{out}/links"), out,
+    )
+    return reached.select("url", "depth", "outcome")
