@@ -15,9 +15,10 @@ from arcspark.functions import cdxj, http, times
 
 
 def index_rows(records: DataFrame) -> DataFrame:
-    """Index entries of response and revisit records.
+    """Index entries of response and revisit records that have a target URI.
 
-    ``records`` carries target_uri, warc_date, warc_type, payload and the
+    A record without a target URI has no SURT key to be found by, so it is
+    left out of the index (it stays in its WARC file). ``records`` carries target_uri, warc_date, warc_type, payload and the
     written location (``warc_file``, ``new_offset``, ``gz_length``).
     mime is 'warc/revisit' for revisits, else the HTTP media type.
     """
@@ -35,7 +36,7 @@ def index_rows(records: DataFrame) -> DataFrame:
         F.col("new_offset").cast("string").alias("offset"),
         F.col("warc_file").alias("filename"),
     )
-    return records.where(F.col("warc_type").isin("response", "revisit")).select(
+    return records.where(F.col("warc_type").isin("response", "revisit") & F.col("target_uri").isNotNull()).select(
         "*",
         cdxj.surt_key(F.col("target_uri")).alias("surt"),
         times.format_compact(F.col("warc_date")).alias("ts14"),
