@@ -24,9 +24,20 @@ MAX_COLLECTIONS = 100_000
 RULE_COLUMNS = ("spider", "allowed_domains", "archive_regexp", "blacklist_regexp", "crawl_from_index")
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_COLLECTIONS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    Counting stops after ``max_rows + 1`` rows. A larger table is returned
+    unmarked, so its joins fall back to shuffle joins (AQE may still
+    broadcast it when the runtime size allows).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
 def settings(collections: DataFrame, columns=RULE_COLUMNS) -> DataFrame:
-    """The per-spider rule columns, marked for broadcast (size checked)."""
-    return F.broadcast(collections.select(*columns))
+    """The per-spider rule columns, broadcast when the table has the size of configuration."""
+    return broadcast_if_small(collections.select(*columns))
 
 
 def check_settings_size(collections: DataFrame) -> None:

@@ -64,7 +64,7 @@ def _write_index(spark: SparkSession, members: DataFrame, out: str) -> DataFrame
     entries = cdxj_sink.index_rows(members)
     cdxj_sink.write_index(entries.withColumn("archive", F.regexp_replace("archive_uri", r"[^A-Za-z0-9_.-]", "_")),
                           f"{out}/indexes", "archive")
-    return index.read_cdxj(spark, f"{out}/indexes")
+    return index.read_cdxj(spark, f"{out}/indexes", archive_of=lambda path: F.regexp_extract(path, r"^(.*)/[^/]*$", 1))
 
 
 def write_cdxj(spark: SparkSession, d: str) -> DataFrame:
@@ -88,9 +88,9 @@ def fetch_records(spark: SparkSession, d: str) -> DataFrame:
 def _collections_by_archive(spark: SparkSession, d: str, archives: DataFrame) -> DataFrame:
     colls = _t(spark, d, "collections")
     roots = rules.storage_roots(colls)
-    defaults = package.manifest_defaults(colls).join(F.broadcast(colls.select("collection", "spider")), "collection")
+    defaults = package.manifest_defaults(colls).join(colls.select("collection", "spider"), "collection")
     return archives.withColumn("spider", rules.spider_of(F.col("archive_uri"), roots)).join(
-        F.broadcast(defaults), "spider", "left"
+        rules.broadcast_if_small(defaults), "spider", "left"
     )
 
 
@@ -292,7 +292,7 @@ def package_spiders(spark: SparkSession, out: str, written: DataFrame, collectio
     pk = (
         per.join(files.select("spider", "collection", "wacz_file"), "spider")
         .join(index_files, "spider", "left")
-        .join(F.broadcast(defaults), "collection", "left")
+        .join(rules.broadcast_if_small(defaults), "collection", "left")
         .join(main, "spider", "left")
     )
     pk = pk.select(

@@ -389,7 +389,7 @@ def uri_scheme(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _spider_collection(spark: SparkSession, d: str) -> DataFrame:
-    return F.broadcast(_t(spark, d, "collections").select("spider", "collection", "export_uri", "robots"))
+    return rules.broadcast_if_small(_t(spark, d, "collections").select("spider", "collection", "export_uri", "robots"))
 
 
 def expand_uri_template(spark: SparkSession, d: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 An index line is ``surt time {json}`` with the JSON keys url, mime, status,
 digest, length, offset and filename (all strings). Lines are sorted by SURT
-then time. One index file per archive: rows are clustered by archive and
-sorted within the task, so the sort never funnels all archives into one task.
+then time. An archive's index is written as sorted parts: rows are range
+partitioned by (archive, SURT, time), so a large archive is spread over
+many tasks, and the parts of an archive's folder, taken in path order,
+are one sorted index (packaging concatenates them into ``index.cdxj``).
 """
 
 from __future__ import annotations
@@ -49,11 +51,11 @@ def line(surt: Column, ts14: Column, json: Column) -> Column:
 
 
 def write_index(entries: DataFrame, out_dir: str, archive_col: str) -> None:
-    """Write one sorted ``index.cdxj`` text file per archive under ``out_dir/{archive_col}=…``."""
+    """Write the sorted index of each archive as text parts under ``out_dir/{archive_col}=…``."""
     n = max(int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")), 1)
     (
         entries.select(archive_col, "surt", "ts14", line(F.col("surt"), F.col("ts14"), F.col("json")).alias("value"))
-        .repartition(n, archive_col)
+        .repartitionByRange(n, archive_col, "surt", "ts14", "value")
         .sortWithinPartitions(archive_col, "surt", "ts14", "value")
         .select(archive_col, "value")
         .write.mode("overwrite").partitionBy(archive_col).text(out_dir)

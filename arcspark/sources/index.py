@@ -96,26 +96,40 @@ def data_rows(lines: DataFrame) -> DataFrame:
     return entries(lines).select("archive_uri", "line_no", F.explode("data").alias("key", "value"))
 
 
-def read_cdxj(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+def read_cdxj(spark: SparkSession, paths: list[str] | str, archive_of=None) -> DataFrame:
     """Read CDXJ text files (plain or ``.gz``) into index-line rows.
 
-    ``archive_uri`` is the file path, ``line_no`` the 0-based line position in
-    the file. Lines are split at ``\\n`` only. Plain files are split across
-    tasks; the position is the rank by (split start, id within the split).
+    ``archive_of`` maps the file path column to the archive the file
+    belongs to (default: the file itself); an archive may be split over
+    several files, which follow each other in path order. ``line_no`` is the
+    0-based line position in the archive. Lines are split at ``\\n`` only.
+
+    Line numbers are computed without gathering an archive in one task: each
+    input split counts its lines (one small row per split), a window over
+    those counts gives the lines of the archive before the split, and a
+    line's position inside its split comes from its row id.
     """
+    archive_of = archive_of or (lambda path: path)
     df = (
         spark.read.option("lineSep", "\n").text(paths)
         .select(
-            F.col("_metadata.file_path").alias("archive_uri"),
+            F.col("_metadata.file_path").alias("_file"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_id"),
             F.col("value").alias("line"),
         )
+        .withColumn("archive_uri", archive_of(F.col("_file")))
+    )
+    splits = df.groupBy("archive_uri", "_file", "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first")
+    )
+    w = Window.partitionBy("archive_uri").orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select(
+        "archive_uri", "_file", "_block", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before")
     )
-    w = Window.partitionBy("archive_uri").orderBy("_block", "_id")
-    return df.select(
+    return df.join(starts, ["archive_uri", "_file", "_block"]).select(
         "archive_uri",
         F.lit("").alias("index_path"),
-        (F.row_number().over(w) - 1).alias("line_no"),
+        (F.col("_before") + F.col("_id") - F.col("_first")).cast("bigint").alias("line_no"),
         "line",
     )

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from arcspark.functions import warc
 from arcspark.operators import export, replay as rp
+from arcspark.operators.rules import broadcast_if_small
 from arcspark.sinks import cdxj as cdxj_sink
 from arcspark.sinks import warc as warc_sink
 from arcspark.sources import index
@@ -82,7 +83,7 @@ def export_stream(events: DataFrame, collections: DataFrame, out: str, checkpoin
     """Start archiving a stream of fetch events: one WARC file per spider and batch."""
     host = host or warc.short_hostname()
     unique = events.dropDuplicates(["event_id"])
-    conf = collections.select("spider", "collection", "robots")
+    conf = broadcast_if_small(collections.select("spider", "collection", "robots"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         name = F.concat(
@@ -90,7 +91,7 @@ def export_stream(events: DataFrame, collections: DataFrame, out: str, checkpoin
             F.lit(".warc.gz"),
         )
         recs = (
-            export.event_records(batch).join(F.broadcast(conf), "spider", "left")
+            export.event_records(batch).join(conf, "spider", "left")
             .withColumn("warc_file", name)
             .withColumn("_order", F.struct("event_ts", "event_id", "type_order"))
         )
