@@ -298,8 +298,11 @@ def index_crawl(spark: SparkSession, d: str) -> DataFrame:
     out = work_dir(spark, "index_crawl")
     colls = _t(spark, d, "collections")
     c = captures_of(spark, d).select("archive_uri", "line_no", "url", "mime", "filename", "offset", "method")
-    ruled = cap.drop_revisits(rules.capture_rules(c, colls, rules.storage_roots(colls)))
-    seq = cap.iterate_index(c.select("archive_uri", "line_no", "url", "mime"))
+    # the index lines are parsed and ruled once; numbering, replay and counters read that table
+    rules.capture_rules(c, colls, rules.storage_roots(colls)).write.mode("overwrite").parquet(f"{out}/ruled")
+    ruled_all = spark.read.parquet(f"{out}/ruled")
+    ruled = cap.drop_revisits(ruled_all)
+    seq = cap.iterate_index(ruled_all.select("archive_uri", "line_no", "url", "mime"))
     crawled = rp.index_crawl(ruled, parsed_records(spark, d), seq)
     crawled.write.mode("overwrite").parquet(f"{out}/pages")
     classified = ruled.withColumn("outcome", rules.classify_captures(ruled)).where(
