@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arcspark.operators.rules import broadcast_if_small
 from arcspark.operators.sequence import sequence
 
 REVISIT = "warc/revisit"
@@ -72,8 +73,11 @@ def union_archives(sources: DataFrame, captures: DataFrame) -> DataFrame:
     """Captures of each source list's archives, tagged with the archive's priority ``pos``.
 
     ``sources`` rows are ``(list_id, pos, uri)``; an archive listed twice
-    contributes at each position. Equi-join on the archive URI.
+    contributes at each position. Source lists are configuration, so they are
+    broadcast (behind a row-count check) and the captures are not shuffled,
+    however many of them one archive holds.
     """
+    sources = broadcast_if_small(sources)
     return sources.join(captures, sources["uri"] == captures["archive_uri"]).select(
         "list_id", F.col("pos").alias("archive_pos"), captures["*"]
     )

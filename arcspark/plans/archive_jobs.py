@@ -90,7 +90,10 @@ def index_by_url(spark: SparkSession, d: str) -> DataFrame:
 
 
 def iterate_index(spark: SparkSession, d: str) -> DataFrame:
-    c = captures_of(spark, d).select("archive_uri", "line_no", "url", "mime")
+    """Captures in crawl order; the narrow captures are written once, as the numbering reads them twice."""
+    out = work_dir(spark, "iterate_index")
+    captures_of(spark, d).select("archive_uri", "line_no", "url", "mime").write.mode("overwrite").parquet(f"{out}/captures")
+    c = spark.read.parquet(f"{out}/captures")
     return cap.iterate_index(c).select("archive_uri", "line_no", "url", "seq")
 
 

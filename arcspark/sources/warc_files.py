@@ -219,16 +219,20 @@ def _fetch(batches):
 def fetch_records(entries: DataFrame, path_col: str, offset_col: str, length_col: str) -> DataFrame:
     """Read exactly one record per entry by (path, offset, length); missing file -> null record.
 
-    Distinct locations are clustered by file and sorted by offset, so each
-    task opens a file once and reads forward; the records are joined back to
-    the entries on the location, so entry columns never pass through Python.
+    Distinct locations are range-partitioned by (file, offset) and sorted,
+    so each task reads forward through a contiguous stretch of a file and
+    opens it once, and a file with many records is spread over many tasks;
+    the records are joined back to the entries on the location, so entry
+    columns never pass through Python.
     """
     keys = entries.select(
         F.col(path_col).alias("_path"), F.col(offset_col).cast("long").alias("_off"),
         F.col(length_col).cast("long").alias("_len"),
     ).where(F.col("_path").isNotNull() & F.col("_off").isNotNull() & F.col("_len").isNotNull()).distinct()
     n = max(int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")), 1)
-    fetched = keys.repartition(n, "_path").sortWithinPartitions("_path", "_off").mapInPandas(_fetch, FETCH_SCHEMA)
+    fetched = keys.repartitionByRange(n, "_path", "_off").sortWithinPartitions("_path", "_off").mapInPandas(
+        _fetch, FETCH_SCHEMA
+    )
     cond = (
         (entries[path_col] == fetched["_path"])
         & (entries[offset_col] == fetched["_off"])
