@@ -243,11 +243,15 @@ def record_ids(spark: SparkSession, d: str) -> DataFrame:
 
 
 def export_archive(spark: SparkSession, d: str) -> DataFrame:
-    """Fetch events -> WARC file per spider -> CDXJ of responses -> WACZ per spider; returns the records read back."""
-    out = work_dir(spark, "export_archive")
+    """Fetch events -> WARC files per spider -> CDXJ of responses -> WACZ per spider; returns the records read back."""
+    return export_to(spark, d, work_dir(spark, "export_archive"))
+
+
+def export_to(spark: SparkSession, d: str, out: str, max_file_bytes: int = warc_sink.MAX_FILE_BYTES) -> DataFrame:
+    """The export into folder ``out``; a spider's WARC output rolls over to a new file every ``max_file_bytes``."""
     host = warc.short_hostname()
     rows = export.export_rows(_t(spark, d, "fetch_events"), _t(spark, d, "collections"), host)
-    members = warc_sink.with_offsets(warc_sink.compress(rows), "warc_file", "seq")
+    members = warc_sink.roll_files(warc_sink.with_offsets(warc_sink.compress(rows), "warc_file", "seq"), max_file_bytes)
     warc_sink.write_files(members, f"{out}/warc", "warc_file", "seq").write.mode("overwrite").parquet(f"{out}/files")
     keep = ("spider", "seq", "warc_type", "target_uri", "event_ts", "status", "record_id", "warc_file", "wacz_file",
             "collection", "new_offset", "gz_length")

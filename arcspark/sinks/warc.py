@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from arcspark.operators.offsets import running_offsets
+from arcspark.operators.rules import broadcast_if_small
 
 
 @pandas_udf(T.BinaryType())
@@ -41,6 +42,36 @@ def with_offsets(df: DataFrame, file_col: str = "warc_file", seq_col: str = "seq
     return running_offsets(df, file_col, seq_col, "gz_length", "new_offset")
 
 
+# WARC files are rolled over at this size, as crawlers do (about 1 GB per file).
+MAX_FILE_BYTES = 1 << 30
+
+
+def _serial_name(name, serial):
+    """The file name with its 5-digit serial (``{prefix}-{yyyyMMddHHmmss}-{serial}-{host}.warc.gz``) set."""
+    digits = F.lpad(serial.cast("string"), 5, "0")
+    pattern = r"^(.*-[0-9]{14})-[0-9]{5}-"
+    return F.when(
+        name.rlike(pattern), F.regexp_replace(name, F.lit(pattern), F.concat(F.lit("$1-"), digits, F.lit("-")))
+    ).otherwise(F.regexp_replace(name, F.lit(r"(\.warc\.gz)?$"), F.concat(F.lit("-"), digits, F.lit("$1"))))
+
+
+def roll_files(members: DataFrame, max_bytes: int = MAX_FILE_BYTES, file_col: str = "warc_file") -> DataFrame:
+    """Split each file's members (with ``new_offset``) into serial files of about ``max_bytes``.
+
+    A member goes to serial ``new_offset // max_bytes`` and its offset
+    restarts from the first member of that serial; serial 0 keeps the name
+    and offsets. Each serial file is then written by its own task, so one
+    large logical file (a spider's whole crawl) is written in parallel.
+    """
+    serial = F.floor(F.col("new_offset") / F.lit(max_bytes)).cast("int")
+    m = members.withColumn("_serial", serial)
+    starts = m.groupBy(file_col, "_serial").agg(F.min("new_offset").alias("_start"))
+    rolled = m.join(broadcast_if_small(starts), [file_col, "_serial"])
+    return rolled.withColumn(
+        file_col, F.when(F.col("_serial") == 0, F.col(file_col)).otherwise(_serial_name(F.col(file_col), F.col("_serial")))
+    ).withColumn("new_offset", (F.col("new_offset") - F.col("_start")).cast("bigint")).drop("_serial", "_start")
+
+
 WRITE_SCHEMA = T.StructType([
     T.StructField("warc_file", T.StringType()),
     T.StructField("path", T.StringType()),

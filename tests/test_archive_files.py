@@ -245,3 +245,22 @@ def test_export_stream_equals_batch(spark, sf_dir):
     stream = rows_of(stream_jobs.export_stream(spark, sf_dir), EXPORT_COLUMNS)
     batch = rows_of(io_jobs.export_archive(spark, sf_dir), EXPORT_COLUMNS)
     assert _without_warcinfo_date(stream) == _without_warcinfo_date(batch)
+
+
+def test_export_rolls_large_files_and_index_points_at_records(spark, sf_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from arcspark.sources import index, warc_files
+
+    out = str(tmp_path / "export")
+    rolled = rows_of(io_jobs.export_to(spark, sf_dir, out, max_file_bytes=20_000), EXPORT_COLUMNS)
+    assert _without_warcinfo_date(rolled) == _without_warcinfo_date(rows_of(io_jobs.export_archive(spark, sf_dir), EXPORT_COLUMNS))
+    names = [p.name for p in (tmp_path / "export" / "warc").iterdir() if p.name.endswith(".warc.gz")]
+    assert len(names) > len({n.split("-")[0] for n in names}), "some spider's crawl spans several files"
+    lines = index.read_cdxj(spark, f"{out}/indexes", archive_of=lambda p: F.regexp_extract(p, r"^(.*)/[^/]*$", 1))
+    caps = index.captures(lines).select("url", "filename", "offset", "length",
+                                        F.concat(F.lit(f"{out}/warc/"), F.col("filename")).alias("_p"))
+    got = warc_files.fetch_records(caps, "_p", "offset", "length").select(
+        F.col("url"), F.col("target_uri"), F.col("warc_type")
+    ).collect()
+    assert got and all(r["warc_type"] == "response" and r["target_uri"] == r["url"] for r in got)
