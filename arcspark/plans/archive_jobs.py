@@ -328,8 +328,15 @@ def order_files(spark: SparkSession, d: str) -> DataFrame:
 
 
 def archive_exists(spark: SparkSession, d: str) -> DataFrame:
-    src = asof.source_uris(_t(spark, d, "source_lists"))
-    return asof.archive_exists(src, _t(spark, d, "archive_listing"))
+    """Source archives checked against storage; lists left without a usable archive are written as errors."""
+    out = work_dir(spark, "archive_exists")
+    lists = _t(spark, d, "source_lists")
+    asof.archive_exists(asof.source_uris(lists), _t(spark, d, "archive_listing")) \
+        .write.mode("overwrite").parquet(f"{out}/checked")
+    checked = spark.read.parquet(f"{out}/checked")
+    asof.lists_without_archive(checked, lists).withColumn("error", F.lit("no usable archive")) \
+        .write.mode("overwrite").parquet(f"{out}/errors")
+    return checked
 
 
 def parse_target(spark: SparkSession, d: str) -> DataFrame:

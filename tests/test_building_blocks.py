@@ -164,3 +164,21 @@ def test_gzip_members_are_deterministic(spark):
     b = compress(df).first()["gz"]
     assert a == b and gzip.decompress(a) == b"WARC/1.1\r\n\r\nabc"
     assert hashlib.sha256(a).hexdigest() == hashlib.sha256(b).hexdigest()
+
+
+def test_extract_with_a_user_function(spark):
+    from arcspark.operators.extract import extract_with
+
+    pages = spark.createDataFrame(
+        [("a.wacz", "f.warc.gz", 0, "<urn:uuid:1>", "https://ex.example/", b"<title>One</title><h2>x</h2><h2>y</h2>"),
+         ("a.wacz", "f.warc.gz", 9, "<urn:uuid:2>", "https://ex.example/2", b"no headings")],
+        "archive_uri string, warc_file string, offset bigint, record_id string, target_uri string, body binary",
+    )
+
+    def headings(url, body):
+        import re
+        return [(url, h) for h in re.findall(rb"<h2>(.*?)</h2>", body)]
+
+    rows = extract_with(pages, headings, "page string, heading binary").collect()
+    got = sorted((r["offset"], r["item_no"], r["page"], bytes(r["heading"]), r["provenance"]["record_id"]) for r in rows)
+    assert got == [(0, 0, "https://ex.example/", b"x", "<urn:uuid:1>"), (0, 1, "https://ex.example/", b"y", "<urn:uuid:1>")]
