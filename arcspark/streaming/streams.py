@@ -79,8 +79,21 @@ MEMBER_COLUMNS = ("spider", "event_id", "event_ts", "type_order", "warc_type", "
                   "warc_file", "new_offset", "gz_length", "surt", "ts14", "json", "indexed")
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def export_stream(events: DataFrame, collections: DataFrame, out: str, checkpoint: str, host: str | None = None):
-    """Start archiving a stream of fetch events: one WARC file per spider and batch."""
+    """Start archiving a stream of fetch events: one WARC file per spider and batch.
+
+    Redelivered events are dropped exactly: the state keeps every event id
+    seen (no watermark, so an event however late is never lost). That state
+    grows with the stream, so it is kept in the RocksDB state store (on
+    executor disk, checkpointed) unless the session names another store.
+    """
+    spark = events.sparkSession
+    if spark.conf.get(STATE_STORE, None) is None:
+        spark.conf.set(STATE_STORE, ROCKSDB_STATE_STORE)
     host = host or warc.short_hostname()
     unique = events.dropDuplicates(["event_id"])
     conf = broadcast_if_small(collections.select("spider", "collection", "robots"))

@@ -264,3 +264,43 @@ def test_export_rolls_large_files_and_index_points_at_records(spark, sf_dir, tmp
         F.col("url"), F.col("target_uri"), F.col("warc_type")
     ).collect()
     assert got and all(r["warc_type"] == "response" and r["target_uri"] == r["url"] for r in got)
+
+
+def test_export_stream_survives_batch_splits_and_restart(spark, sf_dir, tmp_path):
+    """Events arrive in several files; the stream stops after the first ones and resumes with the rest."""
+    import pyarrow.parquet as pq
+    from pyspark.sql import functions as F
+
+    from arcspark.streaming import streams
+
+    events = spark.read.parquet(f"{sf_dir}/fetch_events.parquet")
+    colls = spark.read.parquet(f"{sf_dir}/collections.parquet")
+    ids = sorted(r["event_id"] for r in events.select("event_id").distinct().collect())
+    cut1, cut2 = ids[len(ids) // 3], ids[2 * len(ids) // 3]
+    incoming = tmp_path / "incoming"
+    parts = [
+        events.where(F.col("event_id") < cut1),
+        events.where((F.col("event_id") >= cut1) & (F.col("event_id") < cut2)),
+        # the rest, plus copies of early events delivered again
+        events.where(F.col("event_id") >= cut2).unionByName(events.where(F.col("event_id") < cut1).limit(25)),
+    ]
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+
+    def run():
+        stream = streams.file_stream(spark, str(incoming), events.schema, max_files=1)
+        streams.run_available(streams.export_stream(stream, colls, out, checkpoint))
+
+    incoming.mkdir()
+
+    def arrive(part, name):
+        pq.write_table(part.toArrow(), str(incoming / f"{name}.parquet"))
+
+    arrive(parts[0], "part0")
+    arrive(parts[1], "part1")
+    run()
+    arrive(parts[2], "part2")
+    run()
+    written = streams.finish_export(spark, out, colls)
+    got = rows_of(written.withColumnRenamed("event_ts", "warc_date"), EXPORT_COLUMNS)
+    want = rows_of(io_jobs.export_archive(spark, sf_dir), EXPORT_COLUMNS)
+    assert _without_warcinfo_date(got) == _without_warcinfo_date(want)
