@@ -357,3 +357,15 @@ def test_approx_distinct_urls_within_five_percent(spark, folder, con):
     assert set(got) == set(exact)
     for key, n in exact.items():
         assert abs(got[key] - n) <= 0.05 * n, (key, got[key], n)
+
+
+def test_replayed_bodies_match_their_digests(spark, folder):
+    from pyspark.sql import functions as F
+
+    from arcspark.operators import replay as rp
+
+    hits = jobs.replayed(spark, folder).where(F.col("outcome") == "hit")
+    with_bodies = rp.attach_bodies(hits, spark.read.parquet(f"{folder}/warc_records.parquet"))
+    rows = with_bodies.select("body_sha256", F.sha2("body", 256).alias("sha"), "headers").collect()
+    assert len(rows) == hits.count() > 0
+    assert all(r["sha"] == r["body_sha256"] and r["headers"] is not None for r in rows)
