@@ -55,14 +55,22 @@ def build_session(master: str | None = None, app: str = "arcspark", **conf: str)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; set a local one only when unset."""
+    """The shared checkpoint folder of the session.
+
+    Only a local session (``local[...]`` master) without one gets a fresh
+    local folder; on a cluster a machine-local folder would not be seen by
+    the executors, so ``spark.checkpoint.dir`` must name a shared one.
+    """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="arcspark-ckpt-")
+    if not sc.getCheckpointDir():
+        # DataFrame.checkpoint() writes below the context's folder
         sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
-    return root
+    return sc.getCheckpointDir() or root
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
