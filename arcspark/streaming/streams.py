@@ -5,8 +5,9 @@ are idempotent per micro-batch, and keeps its progress in a checkpoint
 folder, so a stopped query restarts where it left off without writing any
 row twice:
 
-* replay: stream-static join against the per-URL answers (stateless); the
-  Parquet file sink commits each batch exactly once;
+* replay: each batch is joined to the answers of its own URLs (stateless)
+  and written under its own ``batch_id`` folder (a replayed batch
+  overwrites its own folder);
 * index ingest: each batch is parsed once and written to the captures and
   quarantine tables under its own ``batch_id`` folder (a replayed batch
   overwrites its own folder);
@@ -47,12 +48,28 @@ def run_available(query) -> None:
         raise query.exception()
 
 
+# Distinct URLs of one micro-batch up to which they are broadcast to filter the answers.
+MAX_BATCH_URLS = 1_000_000
+
+
 def replay_stream(requests: DataFrame, collections: DataFrame, answers: DataFrame, out: str, checkpoint: str):
-    """Start the replay of a request stream into Parquet at ``out``; returns the streaming query."""
-    replayed = rp.replay_against(requests, collections, answers)
+    """Start the replay of a request stream into Parquet at ``out``; returns the streaming query.
+
+    Each micro-batch first picks the answers of its own URLs: the batch's
+    distinct URLs are broadcast (when at most ``MAX_BATCH_URLS``) and filter
+    the scan of the answers table, so the large static side is never
+    shuffled per batch. The batch is written to its own ``batch_id`` folder;
+    a batch replayed after a failure overwrites its folder.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        urls = broadcast_if_small(batch.select("url").distinct(), MAX_BATCH_URLS)
+        needed = answers.join(urls, "url", "left_semi")
+        rp.replay_against(batch, collections, needed).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
     return (
-        replayed.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-        .outputMode("append").trigger(availableNow=True).start()
+        requests.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True).start()
     )
 
 

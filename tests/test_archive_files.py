@@ -304,3 +304,71 @@ def test_export_stream_survives_batch_splits_and_restart(spark, sf_dir, tmp_path
     got = rows_of(written.withColumnRenamed("event_ts", "warc_date"), EXPORT_COLUMNS)
     want = rows_of(io_jobs.export_archive(spark, sf_dir), EXPORT_COLUMNS)
     assert _without_warcinfo_date(got) == _without_warcinfo_date(want)
+
+
+def _arrive_in_parts(spark, table, key, n_parts, incoming):
+    """Split a table into ``n_parts`` files by ``key`` ranges; returns a function writing part i."""
+    import pyarrow.parquet as pq
+    from pyspark.sql import functions as F
+
+    keys = sorted(r[0] for r in table.select(key).distinct().collect())
+    cuts = [keys[len(keys) * i // n_parts] for i in range(1, n_parts)]
+    bounds = [None, *cuts, None]
+    incoming.mkdir()
+
+    def arrive(i):
+        part = table
+        if bounds[i] is not None:
+            part = part.where(F.col(key) >= bounds[i])
+        if bounds[i + 1] is not None:
+            part = part.where(F.col(key) < bounds[i + 1])
+        pq.write_table(part.toArrow(), str(incoming / f"part{i}.parquet"))
+
+    return arrive
+
+
+def test_replay_stream_survives_restart(spark, sf_dir, tmp_path):
+    from arcspark.operators import replay as rp
+    from arcspark.streaming import streams
+
+    requests = spark.read.parquet(f"{sf_dir}/crawl_requests.parquet").select("request_id", "spider", "url", "method", "flags")
+    colls = spark.read.parquet(f"{sf_dir}/collections.parquet")
+    captures = jobs.captures_of(spark, sf_dir).select("archive_uri", "line_no", "url", "mime", "filename", "offset")
+    answers_path = str(tmp_path / "answers")
+    rp.answers_by_url(captures, jobs.parsed_records(spark, sf_dir)).write.parquet(answers_path)
+    arrive = _arrive_in_parts(spark, requests, "request_id", 3, tmp_path / "incoming")
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+
+    def run():
+        stream = streams.file_stream(spark, str(tmp_path / "incoming"), requests.schema, max_files=1)
+        streams.run_available(streams.replay_stream(stream, colls, spark.read.parquet(answers_path), out, checkpoint))
+
+    arrive(0)
+    arrive(1)
+    run()
+    arrive(2)
+    run()
+    cols = list(jobs.REPLAY_COLUMNS)
+    assert rows_of(spark.read.parquet(out), cols) == rows_of(jobs.replay_requests(spark, sf_dir), cols)
+
+
+def test_index_ingest_stream_survives_restart(spark, sf_dir, tmp_path):
+    from arcspark.streaming import streams
+
+    lines = spark.read.parquet(f"{sf_dir}/index_lines.parquet")
+    arrive = _arrive_in_parts(spark, lines, "archive_uri", 3, tmp_path / "incoming")
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+
+    def run():
+        stream = streams.file_stream(spark, str(tmp_path / "incoming"), lines.schema, max_files=1)
+        streams.run_available(streams.index_ingest_stream(stream, out, checkpoint))
+
+    arrive(0)
+    run()
+    arrive(1)
+    arrive(2)
+    run()
+    cols = ["archive_uri", "line_no", "url", "capture_ts", "mime", "offset"]
+    assert rows_of(spark.read.parquet(f"{out}/captures"), cols) == rows_of(jobs.index_ingest(spark, sf_dir), cols)
+    quarantine = ["archive_uri", "line_no", "reason"]
+    assert rows_of(spark.read.parquet(f"{out}/quarantine"), quarantine) == rows_of(jobs.invalid_index_lines(spark, sf_dir), quarantine)
