@@ -182,3 +182,21 @@ def test_extract_with_a_user_function(spark):
     rows = extract_with(pages, headings, "page string, heading binary").collect()
     got = sorted((r["offset"], r["item_no"], r["page"], bytes(r["heading"]), r["provenance"]["record_id"]) for r in rows)
     assert got == [(0, 0, "https://ex.example/", b"x", "<urn:uuid:1>"), (0, 1, "https://ex.example/", b"y", "<urn:uuid:1>")]
+
+
+@pytest.mark.parametrize("chunk_bytes", [7, 16, 64, 1 << 20])
+def test_package_index_read_in_pieces(spark, tmp_path, chunk_bytes):
+    import zipfile
+
+    from arcspark.sources import wacz
+
+    # made-up index text: blank lines, a long line, no newline at the end
+    text = "a 1\n\nbb 22\n" + "c" * 50 + "\nd é\n\n\nlast"
+    path = tmp_path / "p.wacz"
+    with zipfile.ZipFile(path, "w", compression=zipfile.ZIP_STORED) as zf:
+        zf.writestr("archive/x.warc.gz", b"\x00" * 10)
+        zf.writestr("indexes/index.cdxj", text.encode())
+        zf.writestr("datapackage.json", "{}")
+    entries = wacz.wacz_entries(spark.createDataFrame([(str(path),)], "wacz_path string"))
+    got = sorted((r["line_no"], r["line"]) for r in wacz.index_lines(entries, chunk_bytes=chunk_bytes).collect())
+    assert got == list(enumerate(text.split("\n")))
