@@ -219,7 +219,7 @@ def test_resolve_archives(spark, folder, con):
 
 
 def _html_pages(con):
-    """(record, body) of replayable responses whose last Content-Type header is text/html."""
+    """(record, body) of replayable responses that are HTML: by Content-Type, or untyped with an HTML start."""
     out = []
     for r in _records(con):
         if not _replayable(r):
@@ -228,7 +228,10 @@ def _html_pages(con):
         values = [v for n, v in (_headers(payload) or []) if n.lower() == "content-type"]
         media = values[-1].split(";")[0].strip().lower() if values else None
         _, body = _split(payload)
-        if media in ("text/html", "application/xhtml+xml") and body is not None:
+        head = (body or b"")[:5000].decode("latin-1").lower()
+        sniffed = "<html" in head or "<!doctype html" in head
+        untyped = media is None or media == "application/octet-stream"
+        if body is not None and (media in ("text/html", "application/xhtml+xml") or (untyped and sniffed)):
             out.append((r, body.decode("utf-8", errors="replace")))
     return out
 
