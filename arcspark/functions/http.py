@@ -101,8 +101,17 @@ def header_entries(payload: Column) -> Column:
 
 
 def headers_map(payload: Column) -> Column:
-    """MAP<STRING,STRING> of the headers, a repeated name keeping its last value."""
+    """MAP<STRING,STRING> of the headers, a repeated name keeping its last value.
+
+    Earlier entries of a repeated name are dropped first, so the map never
+    holds duplicate keys, whatever the session's map-key policy.
+    """
     entries = header_entries(payload)
+    entries = F.filter(
+        entries,
+        lambda e, i: ~F.exists(F.slice(entries, i + 2, F.greatest(F.size(entries) - i - 1, F.lit(1))),
+                               lambda later: later["name"] == e["name"]),
+    )
     return F.map_from_arrays(
         F.transform(entries, lambda e: e["name"]), F.transform(entries, lambda e: e["value"])
     )

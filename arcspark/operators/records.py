@@ -68,12 +68,13 @@ def status_lines(records: DataFrame) -> DataFrame:
 
 
 def header_rows(records: DataFrame) -> DataFrame:
-    """One row per record and distinct header name; a repeated name keeps its last value."""
-    exploded = records.where(F.col("warc_type").isin(*HTTP_TYPES)).select(
-        "warc_file", "offset", F.explode(http.header_entries(F.col("payload"))).alias("h")
-    )
-    return exploded.groupBy("warc_file", "offset", F.col("h.name").alias("name")).agg(
-        F.max_by(F.col("h.value"), F.col("h.pos")).alias("value")
+    """One row per record and distinct header name; a repeated name keeps its last value.
+
+    The names of one record are made unique inside the row (a map built
+    with last-value-wins), so no shuffle is needed.
+    """
+    return records.where(F.col("warc_type").isin(*HTTP_TYPES)).select(
+        "warc_file", "offset", F.explode(http.headers_map(F.col("payload"))).alias("name", "value")
     )
 
 

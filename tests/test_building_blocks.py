@@ -200,3 +200,14 @@ def test_package_index_read_in_pieces(spark, tmp_path, chunk_bytes):
     entries = wacz.wacz_entries(spark.createDataFrame([(str(path),)], "wacz_path string"))
     got = sorted((r["line_no"], r["line"]) for r in wacz.index_lines(entries, chunk_bytes=chunk_bytes).collect())
     assert got == list(enumerate(text.split("\n")))
+
+
+def test_headers_map_needs_no_last_win_policy(spark):
+    key = "spark.sql.mapKeyDedupPolicy"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "EXCEPTION")
+    try:
+        df = _payload_df(spark, [b"HTTP/1.1 200 OK\r\nA: 1\r\nB: 2\r\nA: 3\r\n\r\n"])
+        assert df.select(http.headers_map(F.col("payload")).alias("h")).first()["h"] == {"A": "3", "B": "2"}
+    finally:
+        spark.conf.set(key, before)
