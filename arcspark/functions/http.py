@@ -106,11 +106,12 @@ def headers_map(payload: Column) -> Column:
     Earlier entries of a repeated name are dropped first, so the map never
     holds duplicate keys, whatever the session's map-key policy.
     """
-    entries = header_entries(payload)
-    entries = F.filter(
-        entries,
-        lambda e, i: ~F.exists(F.slice(entries, i + 2, F.greatest(F.size(entries) - i - 1, F.lit(1))),
-                               lambda later: later["name"] == e["name"]),
+    # one pass over the entries; the merge function only sees its own
+    # arguments, so the payload is parsed once per record, not per header
+    empty = F.array().cast("array<struct<pos:int,name:string,value:string>>")
+    entries = F.aggregate(
+        header_entries(payload), empty,
+        lambda acc, e: F.concat(F.filter(acc, lambda x: x["name"] != e["name"]), F.array(e)),
     )
     return F.map_from_arrays(
         F.transform(entries, lambda e: e["name"]), F.transform(entries, lambda e: e["value"])
