@@ -211,3 +211,36 @@ def test_headers_map_needs_no_last_win_policy(spark):
         assert df.select(http.headers_map(F.col("payload")).alias("h")).first()["h"] == {"A": "3", "B": "2"}
     finally:
         spark.conf.set(key, before)
+
+
+@pytest.mark.parametrize("before", [True, False])
+def test_asof_across_many_pieces(spark, before):
+    import datetime as dt
+    import random
+
+    from arcspark.operators import asof
+
+    rnd = random.Random(7)
+    base = dt.datetime(2024, 1, 1)
+    # made-up files and targets of one spider; equal times are frequent on purpose
+    files = [("s", f"f{i:03d}", base + dt.timedelta(days=rnd.randrange(60)), i) for i in range(40)]
+    targets = [(t, "s", base + dt.timedelta(days=rnd.randrange(-5, 66))) for t in range(300)]
+    fdf = spark.createDataFrame(files, "spider string, uri string, last_modified timestamp, listing_pos bigint")
+    tdf = spark.createDataFrame(targets, "target_id bigint, spider string, target_ts timestamp")
+
+    def brute(ts):
+        ok = [f for f in files if (f[2] <= ts if before else f[2] >= ts)]
+        if not ok:
+            return None
+        best = max(f[2] for f in ok) if before else min(f[2] for f in ok)
+        return min((f for f in ok if f[2] == best), key=lambda f: f[3])[1]
+
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "16")
+    try:
+        job = asof.asof_before if before else asof.asof_after
+        got = sorted((r["target_id"], r["uri"]) for r in job(fdf, tdf).collect())
+    finally:
+        spark.conf.set(key, old)
+    assert got == sorted((t, brute(ts)) for t, _, ts in targets)
