@@ -84,15 +84,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def local_path(uri: str) -> str:
-    """Plain file-system path of a ``file:`` URI (other URIs unchanged)."""
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    return uri
-
-
 def filesystem(uri: str):
     """``(pyarrow FileSystem, path)`` for a URI, a ``file:`` URI in any form, or a plain path."""
     from pyarrow import fs
