@@ -243,7 +243,7 @@ def record_ids(spark: SparkSession, d: str) -> DataFrame:
 
 
 def export_archive(spark: SparkSession, d: str) -> DataFrame:
-    """Fetch events -> WARC files per spider -> CDXJ of responses -> WACZ per spider; returns the records read back."""
+    """Fetch events -> WARC files per spider -> CDXJ of responses -> WACZ per spider; returns the records written."""
     return export_to(spark, d, work_dir(spark, "export_archive"))
 
 
@@ -257,19 +257,17 @@ def export_to(spark: SparkSession, d: str, out: str, max_file_bytes: int = warc_
             "collection", "new_offset", "gz_length")
     members.select(*keep).write.mode("overwrite").parquet(f"{out}/members")
     written = spark.read.parquet(f"{out}/members")
-    back = warc_files.read_warc(warc_files.list_files(spark, f"{out}/warc")).select(
-        basename(F.col("path")).alias("warc_file"), F.col("member_offset").alias("new_offset"),
-        F.col("warc_type").alias("read_type"), "payload",
+    # the index is built from the rendered HTTP blocks and the written locations,
+    # without reading the WARC files back
+    responses = members.where(F.col("warc_type") == "response").select(
+        "spider", "warc_type", "target_uri", F.col("event_ts").alias("warc_date"), F.col("block").alias("payload"),
+        "warc_file", "new_offset", "gz_length",
     )
-    checked = written.join(back, ["warc_file", "new_offset"], "left")
-    idx = cdxj_sink.index_rows(
-        checked.where(F.col("warc_type") == "response").withColumnRenamed("event_ts", "warc_date")
-    )
-    cdxj_sink.write_index(idx, f"{out}/indexes", "spider")
+    cdxj_sink.write_index(cdxj_sink.index_rows(responses), f"{out}/indexes", "spider")
     colls = _t(spark, d, "collections")
     files = export.spider_files(_events(spark, d), colls, host)
     package_spiders(spark, out, written, colls, files)
-    return checked.select(
+    return written.select(
         "spider", "seq", "warc_type", "target_uri", F.col("event_ts").alias("warc_date"), "status",
         (F.col("warc_type") == "response").alias("indexed"),
     )

@@ -19,7 +19,6 @@ from arcspark.plans import archive_jobs as jobs
 from arcspark.plans import archive_sql
 from conftest import assert_same_rows, duck, rows_of, sql_rows
 
-UTC = dt.timezone.utc
 
 
 @pytest.fixture(scope="module", params=["sf", "odd"])
