@@ -371,3 +371,56 @@ def test_replayed_bodies_match_their_digests(spark, folder):
     rows = with_bodies.select("body_sha256", F.sha2("body", 256).alias("sha"), "headers").collect()
     assert len(rows) == hits.count() > 0
     assert all(r["sha"] == r["body_sha256"] and r["headers"] is not None for r in rows)
+
+
+def _is_directory(text: str) -> bool:
+    return text.endswith("/") or "." not in text.rsplit("/", 1)[-1]
+
+
+def test_expand_uri_template(spark, folder, con):
+    colls = con.sql("SELECT collection, spider, export_uri FROM collections").fetchall()
+    stamps = con.sql(
+        "SELECT DISTINCT spider, CAST(event_ts AT TIME ZONE 'UTC' AS TIMESTAMP) FROM fetch_events"
+    ).fetchall()
+    want = []
+    for collection, spider, tpl in colls:
+        for s, ts in stamps:
+            if s != spider:
+                continue
+            text = (tpl.replace("{spider}", spider).replace("{year}", ts.strftime("%Y"))
+                    .replace("{month}", ts.strftime("%m")).replace("{day}", ts.strftime("%d"))
+                    .replace("{timestamp}", ts.strftime("%Y%m%d%H%M%S")))
+            if _is_directory(text):
+                want.append((spider, ts, text, f"{collection}-{ts.strftime('%Y%m%d%H%M%S')}.wacz"))
+            else:
+                cut = text.rfind("/") + 1
+                want.append((spider, ts, text[:cut], text[cut:]))
+    cols = ["spider", "event_ts", "dir", "file_name"]
+    assert sorted(rows_of(jobs.expand_uri_template(spark, folder), cols), key=repr) == sorted(want, key=repr)
+
+
+def test_warc_filename(spark, folder, con):
+    rows = con.sql(
+        "SELECT e.spider, CAST(min(e.event_ts) AT TIME ZONE 'UTC' AS TIMESTAMP), any_value(c.collection) "
+        "FROM fetch_events e LEFT JOIN collections c USING (spider) GROUP BY e.spider"
+    ).fetchall()
+    got = {r[0]: r for r in rows_of(jobs.warc_filename(spark, folder), ["spider", "start", "name"])}
+    assert set(got) == {r[0] for r in rows}
+    for spider, start, collection in rows:
+        name = got[spider][2]
+        prefix = f"{collection}-{start.strftime('%Y%m%d%H%M%S')}-00000-"
+        assert got[spider][1] == start and name.startswith(prefix) and name.endswith(".warc.gz")
+        assert len(name) > len(prefix) + len(".warc.gz")
+
+
+def test_manifest_defaults(spark, folder, con):
+    rows = con.sql("SELECT collection, title, description FROM collections").fetchall()
+    got = {r[0]: r for r in rows_of(jobs.manifest_defaults(spark, folder),
+                                    ["collection", "title", "description", "used_default"])}
+    for collection, title, description in rows:
+        _, t, d, used = got[collection]
+        assert t == (title if title else collection)
+        if description:
+            assert (d, used) == (description, False)
+        else:
+            assert used is True and collection in d
