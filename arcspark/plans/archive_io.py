@@ -25,6 +25,7 @@ from arcspark.sources import warc_files
 
 
 def basename(path):
+    """The file name of a path column."""
     return F.try_element_at(F.split(path, "/"), F.lit(-1))
 
 
@@ -49,6 +50,7 @@ def write_source_warcs(spark: SparkSession, d: str, out: str, types: tuple[str,
 
 
 def warc_roundtrip(spark: SparkSession, d: str) -> DataFrame:
+    """Write every WARC file back as gzip members in offset order and read the records again."""
     out = work_dir(spark, "warc_roundtrip")
     write_source_warcs(spark, d, out)
     back = warc_files.read_warc(warc_files.list_files(spark, f"{out}/warc"))
@@ -68,6 +70,7 @@ def _write_index(spark: SparkSession, members: DataFrame, out: str) -> DataFrame
 
 
 def write_cdxj(spark: SparkSession, d: str) -> DataFrame:
+    """Write WARC files of the response and revisit records, index them as CDXJ and parse the index back."""
     out = work_dir(spark, "write_cdxj")
     members = write_source_warcs(spark, d, out, ("response", "revisit"))
     caps = index.captures(_write_index(spark, members, out))
@@ -75,6 +78,7 @@ def write_cdxj(spark: SparkSession, d: str) -> DataFrame:
 
 
 def fetch_records(spark: SparkSession, d: str) -> DataFrame:
+    """Write the records as WARC files, index them, and read each indexed record alone by offset and length."""
     out = work_dir(spark, "fetch_records")
     members = write_source_warcs(spark, d, out)
     caps = index.captures(_write_index(spark, members, out))
@@ -134,6 +138,7 @@ def build_packages(spark: SparkSession, d: str, out: str) -> DataFrame:
 
 
 def package_resources(spark: SparkSession, d: str) -> DataFrame:
+    """Per archive the files of its WACZ package with their names, sizes and digests."""
     out = work_dir(spark, "package_resources")
     return build_packages(spark, d, out).select("archive_uri", "path", "name", "bytes", "hash")
 
@@ -163,6 +168,7 @@ def datapackage(spark: SparkSession, d: str) -> DataFrame:
 
 
 def wacz_entries(spark: SparkSession, d: str) -> DataFrame:
+    """The zip entries of each written package with offsets and sizes for ranged reads."""
     out = work_dir(spark, "wacz_entries")
     res = build_packages(spark, d, out)
     pk = res.select("archive_uri", "wacz_path").distinct()
@@ -171,6 +177,7 @@ def wacz_entries(spark: SparkSession, d: str) -> DataFrame:
 
 
 def read_wacz_records(spark: SparkSession, d: str) -> DataFrame:
+    """Every record of the WARC files inside the written packages, read without their index."""
     out = work_dir(spark, "read_wacz_records")
     res = build_packages(spark, d, out)
     pk = res.select("archive_uri", "wacz_path").distinct()
@@ -217,6 +224,7 @@ def _events(spark: SparkSession, d: str) -> DataFrame:
 
 
 def response_record(spark: SparkSession, d: str) -> DataFrame:
+    """Each fetch event rendered as a WARC response record."""
     recs = export.event_records(_events(spark, d)).where(F.col("warc_type") == "response")
     return recs.select(
         "event_id", "target_uri", times.format_iso(F.col("event_ts")).alias("warc_date"),
@@ -225,11 +233,13 @@ def response_record(spark: SparkSession, d: str) -> DataFrame:
 
 
 def request_record(spark: SparkSession, d: str) -> DataFrame:
+    """Each fetch event's request rendered as a WARC request record pointing at its response."""
     recs = export.event_records(_events(spark, d)).where(F.col("warc_type") == "request")
     return recs.select("event_id", F.col("http_line").alias("request_line"), "concurrent_to")
 
 
 def warcinfo_record(spark: SparkSession, d: str) -> DataFrame:
+    """The warcinfo record that opens each spider's WARC output."""
     files = export.spider_files(_events(spark, d), _t(spark, d, "collections"))
     return files.select(
         "spider", F.col("collection").alias("is_part_of"), "robots", F.lit(warc.WARC_FORMAT).alias("format")

@@ -27,6 +27,7 @@ def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
 # ---------------------------------------------------------------- index lines
 
 def index_lines(spark: SparkSession, d: str) -> DataFrame:
+    """The raw index lines table of the folder."""
     return _t(spark, d, "index_lines")
 
 
@@ -53,20 +54,24 @@ def index_ingest(spark: SparkSession, d: str) -> DataFrame:
 
 
 def invalid_index_lines(spark: SparkSession, d: str) -> DataFrame:
+    """Index lines that are not usable entries, each with the first reason it fails (empty, no_match, bad_json, no_url)."""
     return index.quarantine(index_lines(spark, d))
 
 
 def cdxj_fields(spark: SparkSession, d: str) -> DataFrame:
+    """SURT host, path and query and the calendar digits of every line with the index grammar, for inspecting keys and times."""
     e = index.entries(index_lines(spark, d))
     parts = cdxj.calendar_parts(F.col("datetime"))
     return e.select("archive_uri", "line_no", "host", "path", "query", *[c.alias(n) for n, c in parts.items()])
 
 
 def cdxj_data(spark: SparkSession, d: str) -> DataFrame:
+    """The JSON data of every index entry as key/value rows, unknown keys included, for finding what writers put in indexes."""
     return index.data_rows(index_lines(spark, d))
 
 
 def capture_time(spark: SparkSession, d: str) -> DataFrame:
+    """Capture time of every index entry as a UTC timestamp, and whether the line carried milliseconds."""
     e = index.entries(index_lines(spark, d))
     return e.select("archive_uri", "line_no", "datetime", "capture_ts",
                     (F.length("datetime") == 17).alias("has_millis"))
@@ -75,10 +80,12 @@ def capture_time(spark: SparkSession, d: str) -> DataFrame:
 # ------------------------------------------------------------------ captures
 
 def drop_revisits(spark: SparkSession, d: str) -> DataFrame:
+    """Captures that can be replayed on their own: revisit entries removed, entries without a mime kept."""
     return cap.drop_revisits(captures_of(spark, d)).select("archive_uri", "line_no", "url", "mime")
 
 
 def latest_capture(spark: SparkSession, d: str) -> DataFrame:
+    """Per archive and URL the capture a replay uses: the last usable one in index order."""
     return cap.latest_capture(
         captures_of(spark, d),
         columns=["line_no", "capture_ts", "filename", "offset", "length", "mime", "status"],
@@ -86,6 +93,7 @@ def latest_capture(spark: SparkSession, d: str) -> DataFrame:
 
 
 def index_by_url(spark: SparkSession, d: str) -> DataFrame:
+    """Per archive and URL how often it was captured (revisits counted apart) and its first and last positions and times."""
     return cap.index_by_url(captures_of(spark, d))
 
 
@@ -98,16 +106,19 @@ def iterate_index(spark: SparkSession, d: str) -> DataFrame:
 
 
 def source_uris(spark: SparkSession, d: str) -> DataFrame:
+    """Each configured source list split into archive URIs with their priority."""
     return asof.source_uris(_t(spark, d, "source_lists")).select("list_id", "pos", "uri")
 
 
 def union_archives(spark: SparkSession, d: str) -> DataFrame:
+    """The captures of each source list's archives as one index, tagged with each archive's priority."""
     src = asof.source_uris(_t(spark, d, "source_lists"))
     c = captures_of(spark, d).select("archive_uri", "line_no")
     return cap.union_archives(src, c).select("list_id", "archive_pos", "archive_uri", "line_no")
 
 
 def approx_distinct_urls(spark: SparkSession, d: str) -> DataFrame:
+    """Approximate distinct URLs per spider and month (HyperLogLog), to plan crawl capacity."""
     colls = _t(spark, d, "collections")
     roots = rules.storage_roots(colls)
     c = captures_of(spark, d)
@@ -115,6 +126,7 @@ def approx_distinct_urls(spark: SparkSession, d: str) -> DataFrame:
 
 
 def capture_timeline(spark: SparkSession, d: str) -> DataFrame:
+    """Usable captures, distinct URLs and archives per host and month: archive coverage over time."""
     return stats.capture_timeline(captures_of(spark, d))
 
 
@@ -126,6 +138,7 @@ def _ruled_captures(spark: SparkSession, d: str) -> DataFrame:
 
 
 def capture_rules(spark: SparkSession, d: str) -> DataFrame:
+    """The spider's off-site, pattern and blacklist rules evaluated for every capture."""
     return _ruled_captures(spark, d).select("archive_uri", "line_no", "host", "off_site", "filtered", "blacklisted")
 
 
@@ -135,28 +148,34 @@ def _classified_captures(spark: SparkSession, d: str) -> DataFrame:
 
 
 def classify_captures(spark: SparkSession, d: str) -> DataFrame:
+    """The index-crawl outcome of every non-revisit capture: off_site, filtered, blacklisted or start_request."""
     return _classified_captures(spark, d).select("archive_uri", "line_no", "outcome")
 
 
 def request_for_capture(spark: SparkSession, d: str) -> DataFrame:
+    """Crawl requests built from start-request captures, each carrying its capture."""
     starts = _classified_captures(spark, d).where(F.col("outcome") == "start_request")
     return rules.request_for_capture(starts)
 
 
 def crawl_stats(spark: SparkSession, d: str) -> DataFrame:
+    """Index-crawl counters per spider of the crawling spiders."""
     classified = _classified_captures(spark, d).where(F.coalesce(F.col("crawl_from_index"), F.lit(False)))
     return stats.crawl_stats(classified)
 
 
 def url_host(spark: SparkSession, d: str) -> DataFrame:
+    """The lower-case host of every crawl request URL."""
     return _t(spark, d, "crawl_requests").select("request_id", urls.url_host(F.col("url")).alias("host"))
 
 
 def request_skip(spark: SparkSession, d: str) -> DataFrame:
+    """Whether each crawl request carries the flag that keeps it from being answered from archives."""
     return _t(spark, d, "crawl_requests").select("request_id", rules.crawl_skip(F.col("flags")).alias("skip"))
 
 
 def classify_requests(spark: SparkSession, d: str) -> DataFrame:
+    """The admission outcome of every crawl request: crawl_skip, off_site, blacklisted or pass."""
     req = _t(spark, d, "crawl_requests").select("request_id", "spider", "url", "flags")
     return rules.classify_requests(req, _t(spark, d, "collections")).select("request_id", "outcome")
 
@@ -164,6 +183,7 @@ def classify_requests(spark: SparkSession, d: str) -> DataFrame:
 # ------------------------------------------------------------------- records
 
 def parsed_records(spark: SparkSession, d: str) -> DataFrame:
+    """The records table reduced to narrow facts (type, replayable, status, protocol, body digest); no payload."""
     return rec.parse_records(_t(spark, d, "warc_records"))
 
 
@@ -180,38 +200,46 @@ def warc_ingest(spark: SparkSession, d: str) -> DataFrame:
 
 
 def http_split(spark: SparkSession, d: str) -> DataFrame:
+    """Head and body sizes and body digest of every HTTP payload, split at the first blank line byte for byte."""
     return rec.split_payloads(_t(spark, d, "warc_records"))
 
 
 def http_status_line(spark: SparkSession, d: str) -> DataFrame:
+    """Protocol, status and reason of every response and revisit payload, and whether the line is recognised."""
     return rec.status_lines(_t(spark, d, "warc_records"))
 
 
 def http_headers(spark: SparkSession, d: str) -> DataFrame:
+    """The response headers of every HTTP payload as name/value rows, a repeated name keeping its last value."""
     return rec.header_rows(_t(spark, d, "warc_records"))
 
 
 def response_class(spark: SparkSession, d: str) -> DataFrame:
+    """Media type and response kind (html, xml, text, binary) of every replayable record."""
     return rec.response_classes(_t(spark, d, "warc_records"))
 
 
 def payload_digest(spark: SparkSession, d: str) -> DataFrame:
+    """Size and sha256/md5 digests of every record payload, as manifests list them."""
     return rec.payload_digests(_t(spark, d, "warc_records"))
 
 
 def resource_name(spark: SparkSession, d: str) -> DataFrame:
+    """Manifest resource names of the files a package holds."""
     files = _t(spark, d, "warc_records").select(F.concat(F.lit("archive/"), F.col("warc_file")).alias("path"))
     paths = files.unionByName(spark.range(1).select(F.lit("indexes/index.cdxj").alias("path"))).distinct()
     return paths.select("path", F.lower(F.try_element_at(F.split("path", "/"), F.lit(-1))).alias("name"))
 
 
 def warc_offsets(spark: SparkSession, d: str) -> DataFrame:
+    """Where each record starts when a file's records are appended in offset order."""
     from arcspark.operators.offsets import running_offsets
     r = _t(spark, d, "warc_records").select("warc_file", "offset", "length")
     return running_offsets(r, "warc_file", "offset", "length", "new_offset").select("warc_file", "offset", "new_offset")
 
 
 def main_page(spark: SparkSession, d: str) -> DataFrame:
+    """Per archive its main page: the first request record in file order."""
     from arcspark.operators.package import main_page as mp
     return mp(_t(spark, d, "warc_records"))
 
@@ -223,12 +251,14 @@ def _requests(spark: SparkSession, d: str) -> DataFrame:
 
 
 def lookup(spark: SparkSession, d: str) -> DataFrame:
+    """Each crawl request answered by exact URL from the archive with the most captures; misses kept."""
     c = captures_of(spark, d).select("archive_uri", "line_no", "url", "mime", "filename", "offset")
     req = _requests(spark, d).select("request_id", "url")
     return lk.lookup(req, c, lk.busiest_archive(c)).select("request_id", "url", "line_no", "filename", "offset")
 
 
 def lookup_multi(spark: SparkSession, d: str) -> DataFrame:
+    """Each crawl request answered from the archives in priority order: the first whose latest capture has its record."""
     c = captures_of(spark, d).select("archive_uri", "line_no", "url", "mime", "filename", "offset")
     req = _requests(spark, d).select("request_id", "url")
     recs = _t(spark, d, "warc_records")
@@ -236,12 +266,14 @@ def lookup_multi(spark: SparkSession, d: str) -> DataFrame:
 
 
 def fetch_by_capture(spark: SparkSession, d: str) -> DataFrame:
+    """Every capture with the record its index entry points to, or marked as missing."""
     c = captures_of(spark, d).select("archive_uri", "line_no", "filename", "offset")
     recs = _t(spark, d, "warc_records").select("archive_uri", "warc_file", "offset", "warc_type", "record_id")
     return lk.fetch_by_capture(c, recs).select("archive_uri", "line_no", "record_found", "warc_type", "record_id")
 
 
 def missing_records_audit(spark: SparkSession, d: str) -> DataFrame:
+    """Per archive the index entries that cannot be replayed: bad offsets, missing records, invalid lines."""
     lines = index_lines(spark, d)
     parsed = index.parse_lines(lines).drop("data")
     c = parsed.where(F.col("reason").isNull()).select("archive_uri", "line_no", "filename", "offset")
@@ -284,14 +316,17 @@ def replay_requests(spark: SparkSession, d: str) -> DataFrame:
 
 
 def replay_stats(spark: SparkSession, d: str) -> DataFrame:
+    """Replayed requests per spider and outcome."""
     return stats.replay_stats(replayed(spark, d))
 
 
 def replay_by_host(spark: SparkSession, d: str) -> DataFrame:
+    """Replay outcomes per request host with the hit ratio, to find sites the archives cover poorly."""
     return rp.replay_by_host(replayed(spark, d))
 
 
 def provenance(spark: SparkSession, d: str) -> DataFrame:
+    """Where each replayed hit came from: action 'read', record id and archive."""
     hits = replayed(spark, d).where(F.col("outcome") == "hit")
     return hits.select("request_id", "provenance.action", "provenance.record_id", "provenance.wacz_uri")
 
@@ -320,10 +355,12 @@ def index_crawl(spark: SparkSession, d: str) -> DataFrame:
 # -------------------------------------------------------------- archive files
 
 def list_archives(spark: SparkSession, d: str) -> DataFrame:
+    """Per spider the stored archive files whose path matches its export template."""
     return asof.list_archives(_t(spark, d, "archive_listing"), _t(spark, d, "collections"))
 
 
 def order_files(spark: SparkSession, d: str) -> DataFrame:
+    """Each spider's archive files ranked by modification time, ties in listing order."""
     return asof.order_files(list_archives(spark, d))
 
 
@@ -340,6 +377,7 @@ def archive_exists(spark: SparkSession, d: str) -> DataFrame:
 
 
 def parse_target(spark: SparkSession, d: str) -> DataFrame:
+    """Each configured lookup time parsed from ISO-8601 text (status ok, none or invalid)."""
     t = asof.parsed_targets(_t(spark, d, "lookup_targets"))
     return t.select("target_id", "target_ts", F.col("target_status").alias("status"))
 
@@ -350,18 +388,22 @@ def _ok_targets(spark: SparkSession, d: str) -> DataFrame:
 
 
 def asof_before(spark: SparkSession, d: str) -> DataFrame:
+    """Per lookup target the spider's archive file last modified at or before the target time."""
     return asof.asof_before(list_archives(spark, d), _ok_targets(spark, d))
 
 
 def asof_after(spark: SparkSession, d: str) -> DataFrame:
+    """Per lookup target the spider's archive file first modified at or after the target time."""
     return asof.asof_after(list_archives(spark, d), _ok_targets(spark, d))
 
 
 def asof_join(spark: SparkSession, d: str) -> DataFrame:
+    """Each lookup target resolved with its named strategy; unknown strategies and bad times are reported."""
     return asof.asof_join(list_archives(spark, d), _t(spark, d, "lookup_targets"), _t(spark, d, "collections"))
 
 
 def resolve_archives(spark: SparkSession, d: str) -> DataFrame:
+    """Per lookup target the archive a replay crawl reads: a fixed file, or the as-of choice."""
     return asof.resolve_archives(list_archives(spark, d), _t(spark, d, "lookup_targets"), _t(spark, d, "collections"))
 
 
@@ -378,15 +420,18 @@ def strategy_registry(spark: SparkSession, d: str) -> DataFrame:
 # -------------------------------------------------------------- URI templates
 
 def template_base(spark: SparkSession, d: str) -> DataFrame:
+    """The fixed prefix of each export template, before its first placeholder."""
     return _t(spark, d, "collections").select("collection", urls.template_base(F.col("export_uri")).alias("base"))
 
 
 def template_regex(spark: SparkSession, d: str) -> DataFrame:
+    """The pattern archive paths must fully match for each export template with placeholders."""
     c = _t(spark, d, "collections").where(urls.has_placeholder(F.col("export_uri")))
     return c.select("collection", urls.template_regex(F.col("export_uri"), F.col("spider")).alias("pattern"))
 
 
 def is_uri_directory(spark: SparkSession, d: str) -> DataFrame:
+    """Whether each export template and stored URI names a directory or a file."""
     a = _t(spark, d, "collections").select(F.col("export_uri").alias("uri"))
     b = _t(spark, d, "archive_listing").select("uri")
     u = a.unionByName(b).distinct()
@@ -394,6 +439,7 @@ def is_uri_directory(spark: SparkSession, d: str) -> DataFrame:
 
 
 def uri_scheme(spark: SparkSession, d: str) -> DataFrame:
+    """The scheme of each archive URI and whether its storage is supported."""
     a = asof.source_uris(_t(spark, d, "source_lists")).select("uri")
     b = _t(spark, d, "archive_listing").select("uri")
     u = a.unionByName(b).distinct()
@@ -406,6 +452,7 @@ def _spider_collection(spark: SparkSession, d: str) -> DataFrame:
 
 
 def expand_uri_template(spark: SparkSession, d: str) -> DataFrame:
+    """Each collection's export template filled for every event time: destination folder and file name."""
     ev = _t(spark, d, "fetch_events").select("spider", "event_ts").distinct()
     j = ev.join(_spider_collection(spark, d), "spider")
     text = urls.expand_template(F.col("export_uri"), F.col("spider"), F.col("event_ts"))
@@ -425,29 +472,34 @@ def _starts(spark: SparkSession, d: str) -> DataFrame:
 
 
 def warc_filename(spark: SparkSession, d: str) -> DataFrame:
+    """The WARC file name each spider writes for its crawl, from the crawl start."""
     from arcspark.functions.warc import warc_filename as name
     s = _starts(spark, d)
     return s.select("spider", "start", name(F.col("collection"), F.col("start")).alias("name"))
 
 
 def wacz_filename(spark: SparkSession, d: str) -> DataFrame:
+    """The WACZ package name of each spider's crawl, from the crawl start."""
     from arcspark.functions.warc import wacz_filename as name
     s = _starts(spark, d)
     return s.select("spider", "start", name(F.col("collection"), F.col("start")).alias("name"))
 
 
 def format_utc(spark: SparkSession, d: str) -> DataFrame:
+    """Event times in the two UTC text forms archive headers and names use."""
     ev = _t(spark, d, "fetch_events").select("event_ts").distinct()
     return ev.select("event_ts", times.format_iso(F.col("event_ts")).alias("iso"),
                      times.format_compact(F.col("event_ts")).alias("compact"))
 
 
 def manifest_defaults(spark: SparkSession, d: str) -> DataFrame:
+    """Each collection's package title and description, defaults filled in."""
     from arcspark.operators.package import manifest_defaults as md
     return md(_t(spark, d, "collections"))
 
 
 def export_stats(spark: SparkSession, d: str) -> DataFrame:
+    """What the exporter writes, counted per spider: responses, requests and responses per status."""
     from arcspark.operators.export import distinct_events
     return stats.export_stats(distinct_events(_t(spark, d, "fetch_events")))
 
@@ -478,6 +530,7 @@ def extract_items(spark: SparkSession, d: str) -> DataFrame:
 
 
 def extract_links(spark: SparkSession, d: str) -> DataFrame:
+    """The next-page link of every replayed HTML page, resolved to an absolute URL."""
     from arcspark.operators import extract
     links = extract.next_links(extract.html_pages(_t(spark, d, "warc_records")))
     return links.select("warc_file", "offset", "href", "next_url")

@@ -23,6 +23,7 @@ def _stream_of(spark: SparkSession, d: str, name: str, max_files: int | None = N
 
 
 def replay_stream(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+    """Crawl requests read as a stream and answered from the archives, batch by batch."""
     out = out or work_dir(spark, "replay_stream")
     c = captures_of(spark, d).select("archive_uri", "line_no", "url", "mime", "filename", "offset")
     answers = rp.answers_by_url(c, parsed_records(spark, d))
@@ -35,6 +36,7 @@ def replay_stream(spark: SparkSession, d: str, out: str | None = None) -> DataFr
 
 
 def index_ingest_stream(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+    """Index lines read as a stream and ingested into the captures and quarantine tables."""
     out = out or work_dir(spark, "index_ingest_stream")
     lines = _stream_of(spark, d, "index_lines")
     streams.run_available(streams.index_ingest_stream(lines, out, f"{out}/_checkpoint"))
@@ -42,6 +44,7 @@ def index_ingest_stream(spark: SparkSession, d: str, out: str | None = None) ->
 
 
 def export_stream(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+    """Fetch events read as a stream and archived; indexed and packaged when the stream ends."""
     out = out or work_dir(spark, "export_stream")
     events = _stream_of(spark, d, "fetch_events")
     colls = _t(spark, d, "collections")
