@@ -5,9 +5,12 @@ that filter on spider or date read only those folders (partition pruning).
 
 Writes use dynamic partition overwrite: a run replaces exactly the
 partitions it has rows for and leaves all others in place, so a day can be
-re-ingested without touching the rest of the table. Rows are sorted by the
-partition columns inside each task (no shuffle), so a task writes one file
-per partition it holds, and a hot spider or day is spread over all tasks.
+re-ingested without touching the rest of the table. Rows are range-
+partitioned on (spider, date, archive, line) before writing: each task
+holds a contiguous stretch, so it writes files into one or two partition
+folders instead of one per day it happens to hold (index lines come sorted
+by URL, so every input task holds nearly every day), and a day holding a
+large share of the captures is split over many tasks by the range sample.
 """
 
 from __future__ import annotations
@@ -33,8 +36,11 @@ def with_partitions(captures: DataFrame, spider: Column) -> DataFrame:
 
 def write_captures(partitioned: DataFrame, path: str) -> None:
     """Write captures (with the partition columns) below ``path``, replacing only the partitions written."""
+    n = max(int(partitioned.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")), 1)
+    order = [*PARTITION_COLUMNS, "archive_uri", "line_no"]
     (
-        partitioned.sortWithinPartitions(*PARTITION_COLUMNS)
+        partitioned.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
