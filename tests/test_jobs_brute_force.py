@@ -424,3 +424,34 @@ def test_manifest_defaults(spark, folder, con):
             assert (d, used) == (description, False)
         else:
             assert used is True and collection in d
+
+
+def test_strategy_registry_with_user_strategy(spark, folder, con):
+    from arcspark.operators.asof import default_registry
+
+    registry = default_registry()
+    with pytest.raises(ValueError, match="Unknown strategy"):
+        registry.get("closest")
+
+    files = _files(con)
+
+    def nearest(spider, ts):
+        before, after = _asof(files, spider, ts, True), _asof(files, spider, ts, False)
+        if before is None or after is None:
+            return before or after
+        mtime = {f[1]: f[2] for f in files if f[0] == spider}
+        return before if ts - mtime[before] <= mtime[after] - ts else after
+
+    want = []
+    for t in _targets(con):
+        status = {"invalid": "invalid_time", "none": "no_time"}.get(t["status"])
+        if status is None:
+            status = "ok" if t["strategy"] in ("before", "after", "nearest") else "unknown_strategy"
+        uri = None
+        if status == "ok":
+            uri = nearest(t["spider"], t["ts"]) if t["strategy"] == "nearest" else _asof(
+                files, t["spider"], t["ts"], t["strategy"] == "before")
+        want.append((t["tid"], t["strategy"], status, uri))
+    got = rows_of(jobs.strategy_registry(spark, folder), ["target_id", "strategy_used", "status", "uri"])
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+    assert any(w[1] == "nearest" and w[2] == "ok" for w in want)
