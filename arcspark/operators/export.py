@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arcspark.functions import times, warc
-from arcspark.operators.rules import broadcast_if_small
+from arcspark.operators.rules import broadcast_if_small, per_spider
 from arcspark.operators.sequence import sequence
 
 TYPE_ORDER = {"warcinfo": 0, "response": 1, "request": 2}
@@ -118,7 +118,7 @@ def warcinfo_records(spiders: DataFrame) -> DataFrame:
 def spider_files(events: DataFrame, collections: DataFrame, host: str | None = None) -> DataFrame:
     """Per spider of the events: collection, robots, crawl start and the WARC and WACZ file names."""
     starts = events.groupBy("spider").agg(F.min("event_ts").alias("start"))
-    conf = broadcast_if_small(collections.select("spider", "collection", "robots"))
+    conf = broadcast_if_small(per_spider(collections).select("spider", "collection", "robots"))
     j = starts.join(conf, "spider", "left").withColumn(
         "collection", F.coalesce(F.col("collection"), F.col("spider"))
     ).withColumn("robots", F.coalesce(F.col("robots"), F.lit("obey")))

@@ -35,9 +35,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_COLLECTIONS) -> DataFr
     return F.broadcast(df) if n <= max_rows else df
 
 
+def per_spider(collections: DataFrame) -> DataFrame:
+    """One settings row per spider, so joins on the spider never multiply rows.
+
+    Collection names are unique, spider names need not be; when several
+    collections name the same spider, the one with the smallest collection
+    name is used.
+    """
+    best = F.min_by(F.struct(*collections.columns), F.col("collection"))
+    return collections.groupBy("spider").agg(best.alias("_c")).select("_c.*")
+
+
 def settings(collections: DataFrame, columns=RULE_COLUMNS) -> DataFrame:
     """The per-spider rule columns, broadcast when the table has the size of configuration."""
-    return broadcast_if_small(collections.select(*columns))
+    return broadcast_if_small(per_spider(collections).select(*columns))
 
 
 def check_settings_size(collections: DataFrame) -> None:

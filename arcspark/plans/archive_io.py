@@ -92,7 +92,7 @@ def fetch_records(spark: SparkSession, d: str) -> DataFrame:
 def _collections_by_archive(spark: SparkSession, d: str, archives: DataFrame) -> DataFrame:
     colls = _t(spark, d, "collections")
     roots = rules.storage_roots(colls)
-    defaults = package.manifest_defaults(colls).join(colls.select("collection", "spider"), "collection")
+    defaults = package.manifest_defaults(rules.per_spider(colls)).join(colls.select("collection", "spider"), "collection")
     return archives.withColumn("spider", rules.spider_of(F.col("archive_uri"), roots)).join(
         rules.broadcast_if_small(defaults), "spider", "left"
     )

@@ -448,7 +448,8 @@ def uri_scheme(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _spider_collection(spark: SparkSession, d: str) -> DataFrame:
-    return rules.broadcast_if_small(_t(spark, d, "collections").select("spider", "collection", "export_uri", "robots"))
+    colls = rules.per_spider(_t(spark, d, "collections"))
+    return rules.broadcast_if_small(colls.select("spider", "collection", "export_uri", "robots"))
 
 
 def expand_uri_template(spark: SparkSession, d: str) -> DataFrame:

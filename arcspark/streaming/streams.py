@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from arcspark.functions import warc
 from arcspark.operators import export, replay as rp
-from arcspark.operators.rules import broadcast_if_small
+from arcspark.operators.rules import broadcast_if_small, per_spider
 from arcspark.sinks import cdxj as cdxj_sink
 from arcspark.sinks import warc as warc_sink
 from arcspark.sources import index
@@ -113,7 +113,7 @@ def export_stream(events: DataFrame, collections: DataFrame, out: str, checkpoin
         spark.conf.set(STATE_STORE, ROCKSDB_STATE_STORE)
     host = host or warc.short_hostname()
     unique = events.dropDuplicates(["event_id"])
-    conf = broadcast_if_small(collections.select("spider", "collection", "robots"))
+    conf = broadcast_if_small(per_spider(collections).select("spider", "collection", "robots"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         name = F.concat(

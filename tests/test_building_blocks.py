@@ -244,3 +244,20 @@ def test_asof_across_many_pieces(spark, before):
     finally:
         spark.conf.set(key, old)
     assert got == sorted((t, brute(ts)) for t, _, ts in targets)
+
+
+def test_two_collections_of_one_spider_do_not_multiply_rows(spark):
+    from arcspark.operators import rules
+
+    # made-up settings: two collections name the same spider
+    collections = spark.createDataFrame(
+        [("b_coll", "s", ["a.example"], None, "x", True), ("a_coll", "s", ["b.example"], None, None, True)],
+        "collection string, spider string, allowed_domains array<string>, archive_regexp string, "
+        "blacklist_regexp string, crawl_from_index boolean",
+    )
+    requests = spark.createDataFrame(
+        [(1, "s", "https://b.example/x", None), (2, "s", "https://a.example/", None)],
+        "request_id bigint, spider string, url string, flags array<string>",
+    )
+    got = sorted((r["request_id"], r["outcome"]) for r in rules.classify_requests(requests, collections).collect())
+    assert got == [(1, "pass"), (2, "off_site")]
