@@ -371,6 +371,10 @@ def test_replayed_bodies_match_their_digests(spark, folder):
     rows = with_bodies.select("body_sha256", F.sha2("body", 256).alias("sha"), "headers").collect()
     assert len(rows) == hits.count() > 0
     assert all(r["sha"] == r["body_sha256"] and r["headers"] is not None for r in rows)
+    everything = jobs.replayed(spark, folder)
+    whole = rp.attach_bodies(everything, spark.read.parquet(f"{folder}/warc_records.parquet"))
+    assert whole.count() == everything.count()
+    assert whole.where((F.col("outcome") != "hit") & F.col("body").isNotNull()).count() == 0
 
 
 def _is_directory(text: str) -> bool:
