@@ -7,7 +7,7 @@ stays inside whole-stage code generation.
 
 Regex flags: ``(?U)`` makes ``\\s`` and ``\\d`` Unicode-aware and ``(?d)``
 makes ``.`` stop at ``\\n`` only, so the Java regex engine reads lines the way
-the format's reference grammar does.
+the line grammar intends (Unicode white space and digits).
 """
 
 from __future__ import annotations
