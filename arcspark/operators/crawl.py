@@ -18,6 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arcspark.operators import replay as rp
+from arcspark.operators.rules import broadcast_if_small
+
+# New URLs of one round up to which they are broadcast against the URLs seen before.
+MAX_BROADCAST_URLS = 250_000
 
 
 def _replay_round(frontier: DataFrame, collections: DataFrame, answers: DataFrame, depth: int) -> DataFrame:
@@ -37,12 +41,17 @@ def _next_round(done: DataFrame, links: DataFrame, seen: DataFrame) -> DataFrame
         & (hits["record_offset"] == links["offset"])
     )
     targets = hits.join(links, cond).select(F.col("next_url").alias("url"), "spider", hits["url"].alias("_parent"))
-    fresh = (
+    candidates = (
         targets.where(F.col("url").isNotNull())
         .groupBy("url")
         .agg(F.min_by("spider", "_parent").alias("spider"))
-        .join(seen, "url", "left_anti")
     )
+    # the seen URLs grow with every round; a bounded set of candidates is
+    # broadcast to pick the few seen URLs that matter, so the seen set is
+    # scanned in place instead of shuffled each round
+    small = broadcast_if_small(candidates.select("url"), MAX_BROADCAST_URLS)
+    seen_now = seen.join(small, "url", "left_semi")
+    fresh = candidates.join(seen_now, "url", "left_anti")
     return fresh.select("url", "spider", F.lit(None).cast("array<string>").alias("flags"))
 
 
