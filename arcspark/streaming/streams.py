@@ -49,7 +49,7 @@ def run_available(query) -> None:
 
 
 # Distinct URLs of one micro-batch up to which they are broadcast to filter the answers.
-MAX_BATCH_URLS = 1_000_000
+MAX_BATCH_URLS = 250_000
 
 
 def replay_stream(requests: DataFrame, collections: DataFrame, answers: DataFrame, out: str, checkpoint: str):
