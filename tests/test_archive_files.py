@@ -372,3 +372,27 @@ def test_index_ingest_stream_survives_restart(spark, sf_dir, tmp_path):
     assert rows_of(spark.read.parquet(f"{out}/captures"), cols) == rows_of(jobs.index_ingest(spark, sf_dir), cols)
     quarantine = ["archive_uri", "line_no", "reason"]
     assert rows_of(spark.read.parquet(f"{out}/quarantine"), quarantine) == rows_of(jobs.invalid_index_lines(spark, sf_dir), quarantine)
+
+
+def test_written_packages_hold_what_their_manifest_lists(spark, sf_dir, tmp_path):
+    import json
+    import zipfile
+
+    resources = io_jobs.build_packages(spark, sf_dir, str(tmp_path / "pk")).collect()
+    by_package = {}
+    for r in resources:
+        by_package.setdefault(r["wacz_path"], []).append(r)
+    assert by_package
+    for path, rows in by_package.items():
+        with zipfile.ZipFile(path) as zf:
+            names = zf.namelist()
+            assert names[0] == "indexes/index.cdxj" and names[-1] == "datapackage.json"
+            assert all(n.startswith("archive/") for n in names[1:-1])
+            manifest = json.loads(zf.read("datapackage.json"))
+            assert manifest["profile"] == "data-package" and manifest["wacz_version"] == "1.1.1"
+            listed = {res["path"]: res for res in manifest["resources"]}
+            assert set(listed) == set(names[:-1]) == {r["path"] for r in rows}
+            for name in names[:-1]:
+                data = zf.read(name)
+                assert listed[name]["bytes"] == len(data)
+                assert listed[name]["hash"] == "sha256:" + hashlib.sha256(data).hexdigest()

@@ -261,3 +261,22 @@ def test_two_collections_of_one_spider_do_not_multiply_rows(spark):
     )
     got = sorted((r["request_id"], r["outcome"]) for r in rules.classify_requests(requests, collections).collect())
     assert got == [(1, "pass"), (2, "off_site")]
+
+
+@pytest.mark.parametrize("zip64", [False, True])
+def test_zip_entry_offsets_point_at_entry_bytes(spark, tmp_path, zip64):
+    import zipfile
+
+    from arcspark.sources import wacz
+
+    path = tmp_path / "p.wacz"
+    contents = {"indexes/index.cdxj": b"line\n" * 50, "archive/a.warc.gz": bytes(range(256)) * 9, "datapackage.json": b"{}"}
+    with zipfile.ZipFile(path, "w", compression=zipfile.ZIP_STORED, allowZip64=True) as zf:
+        for name, data in contents.items():
+            with zf.open(zipfile.ZipInfo(name), "w", force_zip64=zip64) as out:
+                out.write(data)
+    rows = wacz.wacz_entries(spark.createDataFrame([(str(path),)], "wacz_path string")).collect()
+    raw = path.read_bytes()
+    assert [r["name"] for r in rows] == list(contents)
+    for r in rows:
+        assert raw[r["data_offset"]: r["data_offset"] + r["compressed_size"]] == contents[r["name"]]
