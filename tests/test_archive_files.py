@@ -396,3 +396,39 @@ def test_written_packages_hold_what_their_manifest_lists(spark, sf_dir, tmp_path
                 data = zf.read(name)
                 assert listed[name]["bytes"] == len(data)
                 assert listed[name]["hash"] == "sha256:" + hashlib.sha256(data).hexdigest()
+
+
+def _members(data: bytes):
+    """The gzip members of a file, decompressed one by one."""
+    import zlib
+
+    pos = 0
+    while pos < len(data):
+        d = zlib.decompressobj(31)
+        out = d.decompress(data[pos:])
+        used = len(data) - pos - len(d.unused_data)
+        yield pos, used, out
+        pos += used
+
+
+def test_exported_warc_files_are_well_formed(spark, sf_dir, tmp_path):
+    out = tmp_path / "export"
+    io_jobs.export_to(spark, sf_dir, str(out), max_file_bytes=50_000).count()
+    ids, concurrent, types = set(), [], []
+    files = sorted((out / "warc").glob("*.warc.gz"))
+    assert files
+    for path in files:
+        for _, _, record in _members(path.read_bytes()):
+            head, _, rest = record.partition(b"\r\n\r\n")
+            lines = head.decode("utf-8").split("\r\n")
+            assert lines[0] == "WARC/1.1"
+            fields = dict(line.split(": ", 1) for line in lines[1:])
+            length = int(fields["Content-Length"])
+            assert len(rest) == length + 4 and rest.endswith(b"\r\n\r\n"), "one record per member"
+            assert fields["WARC-Record-ID"] not in ids
+            ids.add(fields["WARC-Record-ID"])
+            types.append(fields["WARC-Type"])
+            if "WARC-Concurrent-To" in fields:
+                concurrent.append(fields["WARC-Concurrent-To"])
+    assert all(c in ids for c in concurrent) and len(concurrent) == types.count("request")
+    assert types.count("response") == types.count("request") > 0
