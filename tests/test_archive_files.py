@@ -117,6 +117,8 @@ def test_wacz_roundtrip(spark, folder, con):
     assert got and len(got) == len({g[:3] for g in got})
     for g in got:
         assert want_by_key[g[:3]] == g
+    # every response that has a URL is indexed and comes back through its package
+    assert {g[:3] for g in got} == {w[:3] for w in want if w[3] is not None}
 
 
 def test_read_wacz_records(spark, folder, con):
