@@ -103,6 +103,8 @@ def test_fetch_records(spark, folder, con):
         by_sha.setdefault(hashlib.sha256(r["payload"]).hexdigest(), set()).add(r["target_uri"])
     for _, _, uri, sha in got:
         assert sha in by_sha and uri in by_sha[sha]
+    indexed = [r for r in source.values() if r["warc_type"] in ("response", "revisit") and r["target_uri"] is not None]
+    assert len(got) == len(indexed) == len({(f, o) for f, o, _, _ in got})
 
 
 def test_wacz_roundtrip(spark, folder, con):
