@@ -436,3 +436,12 @@ def test_exported_warc_files_are_well_formed(spark, sf_dir, tmp_path):
                 concurrent.append(fields["WARC-Concurrent-To"])
     assert all(c in ids for c in concurrent) and len(concurrent) == types.count("request")
     assert types.count("response") == types.count("request") > 0
+
+
+def test_request_lines(spark, folder, con):
+    from urllib.parse import urlsplit
+
+    events = con.sql("SELECT DISTINCT ON (event_id) event_id, method, url FROM fetch_events").fetchall()
+    want = [(eid, f"{method} {urlsplit(url).path or '/'} HTTP/1.0") for eid, method, url in events]
+    got = rows_of(io_jobs.request_record(spark, folder), ["event_id", "request_line"])
+    assert sorted(got) == sorted(want)
