@@ -280,3 +280,18 @@ def test_zip_entry_offsets_point_at_entry_bytes(spark, tmp_path, zip64):
     assert [r["name"] for r in rows] == list(contents)
     for r in rows:
         assert raw[r["data_offset"]: r["data_offset"] + r["compressed_size"]] == contents[r["name"]]
+
+
+def test_captures_table_prunes_partitions(spark, tmp_path):
+    path = str(tmp_path / "captures")
+    schema = "archive_uri string, line_no bigint, capture_ts timestamp"
+    rows = spark.createDataFrame(
+        [("s3://x/alpha/a.wacz", 0, None), ("s3://x/beta/b.wacz", 1, None)], schema
+    ).withColumn("capture_ts", F.to_timestamp(F.lit("2024-05-06 07:08:09")))
+    spider = F.regexp_extract("archive_uri", r"^s3://x/([^/]+)/", 1)
+    captures_sink.write_captures(captures_sink.with_partitions(rows, spider), path)
+    back = captures_sink.read_captures(spark, path, rows.schema)
+    picked = back.where((F.col("spider") == "alpha") & (F.col("year") == 2024))
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(spider" in plan and "(spider#" in plan
+    assert [r["line_no"] for r in picked.collect()] == [0]
