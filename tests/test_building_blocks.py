@@ -295,3 +295,30 @@ def test_captures_table_prunes_partitions(spark, tmp_path):
     plan = picked._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(spider" in plan and "(spider#" in plan
     assert [r["line_no"] for r in picked.collect()] == [0]
+
+
+def test_ranged_reads_of_a_handmade_warc_file(spark, tmp_path):
+    from arcspark.sources import warc_files
+
+    def record(uri: str, block: bytes, version: str = "WARC/1.1") -> bytes:
+        # made-up records for the test
+        head = (f"{version}\r\nWARC-Type: response\r\nWARC-Target-URI: {uri}\r\n"
+                f"WARC-Record-ID: <urn:uuid:{uri[-1] * 8}-0000-3000-8000-000000000000>\r\n"
+                f"Content-Type: application/http; msgtype=response\r\nContent-Length: {len(block)}\r\n\r\n")
+        return gzip.compress(head.encode() + block + b"\r\n\r\n", mtime=0)
+
+    first = record("https://ex.example/1", b"HTTP/1.1 200 OK\r\n\r\nbody one")
+    second = record("https://ex.example/2", b"HTTP/1.1 404\r\n\r\n")
+    odd = record("https://ex.example/3", b"x", version="WARC/0.9")
+    path = tmp_path / "f.warc.gz"
+    path.write_bytes(first + second + odd)
+    entries = spark.createDataFrame(
+        [(1, str(path), 0, len(first)), (2, str(path), len(first), len(second)), (3, str(path), 5, 40),
+         (4, str(path), len(first) + len(second), len(odd)), (5, str(tmp_path / "missing.warc.gz"), 0, 10)],
+        "id int, path string, offset bigint, length bigint",
+    )
+    got = {r["id"]: r for r in warc_files.fetch_records(entries, "path", "offset", "length").collect()}
+    assert got[1]["target_uri"] == "https://ex.example/1" and bytes(got[1]["payload"]).endswith(b"body one")
+    assert got[2]["target_uri"] == "https://ex.example/2" and got[2]["warc_type"] == "response"
+    for bad in (3, 4, 5):
+        assert got[bad]["payload"] is None and got[bad]["target_uri"] is None
