@@ -95,9 +95,17 @@ def split_record(raw: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
 
 
 def records_of_members(members) -> Iterator[tuple[int, int, int, str, list, bytes]]:
-    """Records of a member stream; one record per member (the archive's write convention)."""
+    """Records of a member stream; one record per member (the archive's write convention).
+
+    A member that is not a WARC/1.0 or WARC/1.1 record is not accepted and
+    gives no row; ``seq`` still counts it, so records keep their position
+    in the file. A truncated gzip member raises (the file is damaged).
+    """
     for seq, (offset, length, raw) in enumerate(members):
-        version, headers, block = split_record(raw)
+        try:
+            version, headers, block = split_record(raw)
+        except ValueError:
+            continue
         yield seq, offset, length, version, headers, block
 
 

@@ -322,3 +322,19 @@ def test_ranged_reads_of_a_handmade_warc_file(spark, tmp_path):
     assert got[2]["target_uri"] == "https://ex.example/2" and got[2]["warc_type"] == "response"
     for bad in (3, 4, 5):
         assert got[bad]["payload"] is None and got[bad]["target_uri"] is None
+
+
+def test_scan_skips_records_it_does_not_accept(spark, tmp_path):
+    from arcspark.sources import warc_files
+
+    def member(text: bytes) -> bytes:
+        return gzip.compress(text, mtime=0)
+
+    # made-up members: a good record, an unsupported version, junk, another good record
+    good = b"WARC/1.0\r\nWARC-Type: request\r\nContent-Length: 2\r\n\r\nab\r\n\r\n"
+    path = tmp_path / "s.warc.gz"
+    path.write_bytes(member(good) + member(b"WARC/2.0\r\nContent-Length: 0\r\n\r\n\r\n\r\n")
+                     + member(b"not a record") + member(good.replace(b"request", b"response")))
+    files = spark.createDataFrame([(str(path),)], "path string")
+    got = sorted((r["seq"], r["warc_type"], bytes(r["payload"])) for r in warc_files.read_warc(files).collect())
+    assert got == [(0, "request", b"ab"), (3, "response", b"ab")]
