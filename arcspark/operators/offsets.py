@@ -25,9 +25,8 @@ def running_offsets(df: DataFrame, file_col: str, order_col: str, size_col: str,
     """``df`` plus ``out_col``: exclusive running sum of ``size_col`` per file in ``order_col`` order."""
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = max(int(spark.conf.get("spark.sql.shuffle.partitions", "8")), 1)
     sorted_df = (
-        df.repartitionByRange(n, file_col, order_col)
+        df.repartitionByRange(file_col, order_col)
         .sortWithinPartitions(file_col, order_col)
         .withColumn("_part", F.spark_partition_id())
         .checkpoint(eager=True)

@@ -36,10 +36,9 @@ def with_partitions(captures: DataFrame, spider: Column) -> DataFrame:
 
 def write_captures(partitioned: DataFrame, path: str) -> None:
     """Write captures (with the partition columns) below ``path``, replacing only the partitions written."""
-    n = max(int(partitioned.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")), 1)
     order = [*PARTITION_COLUMNS, "archive_uri", "line_no"]
     (
-        partitioned.repartitionByRange(n, *order)
+        partitioned.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

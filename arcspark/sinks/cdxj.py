@@ -52,10 +52,9 @@ def line(surt: Column, ts14: Column, json: Column) -> Column:
 
 def write_index(entries: DataFrame, out_dir: str, archive_col: str) -> None:
     """Write the sorted index of each archive as text parts under ``out_dir/{archive_col}=…``."""
-    n = max(int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")), 1)
     (
         entries.select(archive_col, "surt", "ts14", line(F.col("surt"), F.col("ts14"), F.col("json")).alias("value"))
-        .repartitionByRange(n, archive_col, "surt", "ts14", "value")
+        .repartitionByRange(archive_col, "surt", "ts14", "value")
         .sortWithinPartitions(archive_col, "surt", "ts14", "value")
         .select(archive_col, "value")
         .write.mode("overwrite").partitionBy(archive_col).text(out_dir)

@@ -131,10 +131,9 @@ def _writer(out_dir: str, file_col: str):
 
 def write_files(members: DataFrame, out_dir: str, file_col: str = "warc_file", seq_col: str = "seq") -> DataFrame:
     """Write each file's members in ``seq_col`` order; returns one row per file (path, bytes, sha256)."""
-    n = max(int(members.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")), 1)
     ordered = (
         members.select(file_col, seq_col, "gz")
-        .repartition(n, file_col)
+        .repartition(file_col)
         .sortWithinPartitions(file_col, seq_col)
     )
     written = ordered.mapInPandas(_writer(out_dir, file_col), WRITE_SCHEMA)
