@@ -143,6 +143,16 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def with_known_language(docs: DataFrame, text: str = "text", label: str = "lang") -> DataFrame:
+    """The documents whose language can be told; those without a letter go. Learns from the labels at hand.
+
+    Where no document is labelled, nothing can be told apart and only texts without letters go.
+    """
+    model = fit(docs, text, label)
+    found = identify(F.col(text), model)["language"] != UNDETERMINED if model.languages else F.col(text).rlike(r"\p{L}")
+    return docs.where(found)
+
+
 def document_languages(spark, tables_dir: str) -> DataFrame:
     """Predict every document's language from its text; a quarter is held out from learning.
 

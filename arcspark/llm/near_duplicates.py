@@ -187,6 +187,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     return result.select(F.col("id").alias(key), "n_shingles", component.alias("component_id"), F.coalesce(F.col("id") == component, component.isNull()).alias("kept"))
 
 
+def without_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each group of near-duplicates, with all columns; the one with the smallest key stays.
+
+    Of rows that repeat a key one stays. Rows without a key can't be told apart by
+    it and stay once per text.
+    """
+    kept = near_duplicates(docs, key, text, shingle, percent).where(F.col("kept") & F.col(key).isNotNull()).select(key).distinct()
+    return docs.join(kept, key, "left_semi").dropDuplicates([key]).select(*docs.columns).union(docs.where(F.col(key).isNull()).dropDuplicates([text]))
+
+
 def duplicate_documents(spark, tables_dir: str) -> DataFrame:
     """Components of documents whose three-word shingles overlap by 85 percent or more."""
     return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"), shingle=3, percent=85)
