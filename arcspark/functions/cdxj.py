@@ -49,13 +49,16 @@ def group(text: Column, idx: int) -> Column:
 
 
 def data_map(json_text: Column) -> Column:
-    """JSON object text -> MAP<STRING,STRING>; null when it is not a JSON object.
+    """JSON object text -> MAP<STRING,STRING>; null when it is not exactly one JSON object.
+
+    The text is read as the only element of an array, since a JSON reader stops
+    after the first object and would not see text that follows it.
 
     Strings are decoded; numbers, booleans, objects and arrays stay JSON text;
     a key given twice keeps its last value.
     """
-    raw = F.from_json(json_text, "map<string,string>", JSON_OPTIONS)
-    return F.map_from_entries(F.map_entries(raw))
+    read = F.from_json(F.concat(F.lit("["), json_text, F.lit("]")), "array<map<string,string>>", JSON_OPTIONS)
+    return F.map_from_entries(F.map_entries(F.when(F.size(read) == 1, read[0])))
 
 
 def capture_ts(datetime_digits: Column) -> Column:
@@ -90,5 +93,7 @@ def surt_key(url: Column) -> Column:
     rest = F.regexp_replace(rest, r"\?$", "")
     # white space would end the key field of the line: percent-encode it
     rest = F.regexp_replace(F.regexp_replace(rest, "%", "%25"), r"(?U)\s", "%20")
+    # dns: and urn: records have no host; the whole URL is their key
+    host = F.when(host == "", F.regexp_replace(lowered, r"\)", "%29")).otherwise(host)
     host = F.regexp_replace(host, r"(?U)\s", "%20")
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(")"), rest)

@@ -109,5 +109,5 @@ def digest(data, algo: str):
         "md5": F.md5,
     }
     if algo not in fns:
-        raise ValueError(f"Unsupported hash type: {algo}")
+        raise ValueError(f"no digest named {algo!r}; choose one of {', '.join(fns)}")
     return F.concat(F.lit(f"{algo}:"), fns[algo](data))

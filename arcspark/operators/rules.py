@@ -51,28 +51,17 @@ def settings(collections: DataFrame, columns=RULE_COLUMNS) -> DataFrame:
     return broadcast_if_small(per_spider(collections).select(*columns))
 
 
-def check_settings_size(collections: DataFrame) -> None:
-    n = collections.count()
-    if n > MAX_COLLECTIONS:
-        raise ValueError(f"collections has {n} rows; a settings table of at most {MAX_COLLECTIONS} is expected")
-
-
 def storage_roots(collections: DataFrame) -> list[str]:
     """Storage roots below which the first folder names the spider.
 
     From each collection's export template: the text before ``{spider}``, or
-    before the spider's own name as a folder. The collections table is
-    configuration (size checked), so its templates are read on the driver.
+    before the spider's own name as a folder. Only the different roots reach the driver.
     """
-    check_settings_size(collections)
-    roots = set()
-    for row in collections.select("spider", "export_uri").collect():
-        tpl, spider = row["export_uri"] or "", row["spider"] or ""
-        if "{spider}" in tpl:
-            roots.add(tpl.split("{spider}", 1)[0])
-        elif spider and f"/{spider}/" in tpl:
-            roots.add(tpl.split(f"/{spider}/", 1)[0] + "/")
-    return sorted(roots, key=len, reverse=True)
+    template, name = F.coalesce("export_uri", F.lit("")), F.concat(F.lit("/"), F.nullif(F.col("spider"), F.lit("")), F.lit("/"))
+    before = lambda mark: F.substring(template, F.lit(1), F.call_function("instr", template, mark) - 1)
+    root = F.when(template.contains("{spider}"), before(F.lit("{spider}"))).when(F.contains(template, name), F.concat(before(name), F.lit("/")))
+    roots = [r["root"] for r in collections.select(root.alias("root")).where("root is not null").distinct().collect()]
+    return sorted(roots, key=lambda r: (-len(r), r))
 
 
 def spider_of(uri: Column, roots: list[str]) -> Column:

@@ -199,7 +199,7 @@ def wacz_roundtrip(spark: SparkSession, d: str) -> DataFrame:
     caps = index.captures(lines).where(~F.coalesce(F.col("mime") == "warc/revisit", F.lit(False)))
     warc_entries = ent.where(F.col("name").startswith("archive/")).select(
         F.col("wacz_path").alias("archive_uri"),
-        F.substring(F.col("name"), 9, 4096).alias("filename"),
+        F.expr("substring(name, 9)").alias("filename"),
         F.col("data_offset").alias("_base"),
     )
     located = caps.join(warc_entries, ["archive_uri", "filename"]).withColumn("_at", F.col("_base") + F.col("offset"))

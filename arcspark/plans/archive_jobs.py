@@ -408,13 +408,11 @@ def resolve_archives(spark: SparkSession, d: str) -> DataFrame:
 
 
 def strategy_registry(spark: SparkSession, d: str) -> DataFrame:
-    """Targets resolved through a registry holding the built-ins and a user-defined 'nearest'."""
-    from arcspark.operators.asof import default_registry, nearest_strategy
-    reg = default_registry()
-    reg.register("nearest", nearest_strategy)
+    """Targets resolved by the built-in strategies and a user-defined 'nearest'."""
+    strategies = asof.STRATEGIES | {"nearest": asof.nearest_strategy}
     files = list_archives(spark, d)
     targets = asof.targets_with_strategy(_t(spark, d, "lookup_targets"), _t(spark, d, "collections"))
-    return reg.resolve(files, targets)
+    return asof.resolve_targets(files, targets, strategies)
 
 
 # -------------------------------------------------------------- URI templates

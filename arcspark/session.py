@@ -17,6 +17,7 @@ made and set.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -95,6 +96,13 @@ def filesystem(uri: str):
         return fs.LocalFileSystem(), rest
     if "://" not in uri:
         return fs.LocalFileSystem(), uri
+    # Hadoop's names for S3
+    return _from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
+def _from_uri(uri: str):
+    from pyarrow import fs
+
     return fs.FileSystem.from_uri(uri)
 
 

@@ -94,19 +94,69 @@ def split_record(raw: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return version, headers, block
 
 
+def plain_records(stream, start: int = 0, end: int | None = None) -> Iterator[tuple[int, int, bytes]]:
+    """(offset, length, bytes) of each record of an uncompressed WARC file between ``start`` and ``end``."""
+    pos, data = start, b""
+    stream.seek(start)
+
+    def fill(size: int) -> bool:
+        nonlocal data
+        while len(data) < size:
+            want = CHUNK if end is None else min(CHUNK, end - pos - len(data))
+            more = stream.read(want) if want > 0 else b""
+            if not more:
+                return False
+            data += more
+        return True
+
+    while True:
+        head = data.find(b"\r\n\r\n")
+        while head < 0 and fill(len(data) + 1):
+            head = data.find(b"\r\n\r\n")
+        if head < 0:
+            if data.strip():
+                raise ValueError(f"WARC record at offset {pos} is cut off")
+            return
+        length = _content_length(data[:head])
+        size = head + 4 + (length or 0)
+        if not fill(size):
+            raise ValueError(f"WARC record at offset {pos} is cut off")
+        fill(size + 4)
+        size += 4 if data[size:size + 4] == b"\r\n\r\n" else 0
+        yield pos, size, data[:size]
+        pos, data = pos + size, data[size:]
+
+
+def _content_length(head: bytes) -> int | None:
+    for line in head.split(b"\r\n")[1:]:
+        name, _, value = line.partition(b":")
+        if name.strip().lower() == b"content-length":
+            return int(value) if value.strip().isdigit() else None
+    return None
+
+
 def records_of_members(members) -> Iterator[tuple[int, int, int, str, list, bytes]]:
-    """Records of a member stream; one record per member (the archive's write convention).
+    """Records of a member stream; a member usually holds one record, but may hold many.
 
-    A member that is not a WARC/1.0 or WARC/1.1 record is not accepted and
-    gives no row; ``seq`` still counts it, so records keep their position
-    in the file. A truncated gzip member raises (the file is damaged).
+    What is not a WARC/1.0 or WARC/1.1 record is not accepted and gives no
+    row; ``seq`` still counts it, so records keep their position in the
+    file. A truncated gzip member raises (the file is damaged).
     """
-    for seq, (offset, length, raw) in enumerate(members):
-        try:
-            version, headers, block = split_record(raw)
-        except ValueError:
-            continue
-        yield seq, offset, length, version, headers, block
+    seq = 0
+    for offset, length, raw in members:
+        while raw.strip(b"\r\n") or not raw:
+            head = raw.find(b"\r\n\r\n")
+            size = _content_length(raw[:head]) if head >= 0 else None
+            stop = len(raw) if size is None else head + 4 + size
+            try:
+                version, headers, block = split_record(raw[:stop])
+                yield seq, offset, length, version, headers, block
+            except ValueError:
+                pass
+            seq += 1
+            raw = raw[stop:].lstrip(b"\r\n")
+            if not raw:
+                break
 
 
 def _scan_files(batches):
@@ -118,7 +168,9 @@ def _scan_files(batches):
             with open_input(path) as f:
                 stop = None if pd.isna(end) else int(end)
                 first = 0 if pd.isna(start) else int(start)
-                for seq, off, length, version, headers, block in records_of_members(gzip_members(f, first, stop)):
+                f.seek(first)
+                split = gzip_members if f.read(2) == b"\x1f\x8b" else plain_records
+                for seq, off, length, version, headers, block in records_of_members(split(f, first, stop)):
                     rows.append((path, first, seq, off - first, length, version,
                                  [{"name": n, "value": v} for n, v in headers], block))
                     if len(rows) >= 256:
@@ -192,36 +244,40 @@ FETCH_SCHEMA = T.StructType([
 
 
 def _fetch(batches):
+    """Read one record per location; rows come sorted by file, so one file is open at a time.
+
+    A file that does not exist and bytes that are no record give null records;
+    any other input error fails the task, which is then tried again.
+    """
     import pandas as pd
 
-    handles: dict[str, object] = {}
+    path, f = None, None
     try:
         for pdf in batches:
             out = []
-            for path, off, length in zip(pdf["_path"], pdf["_off"], pdf["_len"]):
-                key = (path, off, length)
-                f = handles.get(path)
-                if f is None and path not in handles:
+            for key in zip(pdf["_path"], pdf["_off"], pdf["_len"]):
+                if key[0] != path:
+                    if f is not None:
+                        f.close()
+                    path, f = key[0], None
                     try:
                         f = open_input(path)
-                    except (FileNotFoundError, OSError):
-                        f = None
-                    handles[path] = f
-                if f is None:
-                    out.append((*key, None, None, None))
-                    continue
-                try:
-                    f.seek(int(off))
-                    raw = zlib.decompressobj(31).decompress(f.read(int(length)))
-                    version, headers, block = split_record(raw)
-                    out.append((*key, version, [{"name": n, "value": v} for n, v in headers], block))
-                except (ValueError, zlib.error, OSError):
-                    out.append((*key, None, None, None))
+                    except FileNotFoundError:
+                        pass
+                record = (None, None, None)
+                if f is not None:
+                    f.seek(int(key[1]))
+                    data = f.read(int(key[2]))
+                    try:
+                        version, headers, block = split_record(zlib.decompressobj(31).decompress(data))
+                        record = (version, [{"name": n, "value": v} for n, v in headers], block)
+                    except (ValueError, zlib.error):
+                        pass
+                out.append((*key, *record))
             yield pd.DataFrame(out, columns=FETCH_SCHEMA.fieldNames())
     finally:
-        for f in handles.values():
-            if f is not None:
-                f.close()
+        if f is not None:
+            f.close()
 
 
 def fetch_records(entries: DataFrame, path_col: str, offset_col: str, length_col: str) -> DataFrame:

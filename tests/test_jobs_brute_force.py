@@ -227,10 +227,8 @@ def _html_pages(con):
         values = [v for n, v in (_headers(payload) or []) if n.lower() == "content-type"]
         media = values[-1].split(";")[0].strip().lower() if values else None
         _, body = _split(payload)
-        head = (body or b"")[:5000].decode("latin-1").lower()
-        sniffed = "<html" in head or "<!doctype html" in head
         untyped = media is None or media == "application/octet-stream"
-        if body is not None and (media in ("text/html", "application/xhtml+xml") or (untyped and sniffed)):
+        if body is not None and (media in ("text/html", "application/xhtml+xml") or untyped):
             out.append((r, body.decode("utf-8", errors="replace")))
     return out
 
@@ -431,11 +429,11 @@ def test_manifest_defaults(spark, folder, con):
 
 
 def test_strategy_registry_with_user_strategy(spark, folder, con):
-    from arcspark.operators.asof import default_registry
+    from arcspark.operators.asof import STRATEGIES, strategy_named
 
-    registry = default_registry()
-    with pytest.raises(ValueError, match="Unknown strategy"):
-        registry.get("closest")
+    strategies = dict(STRATEGIES)
+    with pytest.raises(ValueError, match="closest"):
+        strategy_named(strategies, "closest")
 
     files = _files(con)
 
