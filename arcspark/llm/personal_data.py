@@ -91,15 +91,14 @@ def _labelled(kind: str) -> Callable[[Column], Column]:
     return lambda value: F.when(_valid(kind, value), F.lit(LABELS[kind])).otherwise(value)
 
 
-def masked(text: Column) -> Column:
-    """The text with every direct identifier replaced by the name of its kind."""
+def masked(docs: DataFrame, text: str) -> DataFrame:
+    """``docs`` with every direct identifier in ``text`` replaced by the name of its kind, one kind after the other."""
     for kind in ("email", "phone", "card", "ip"):
-        pattern = PATTERNS[kind]
-        found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-        shown = F.transform(found, _labelled(kind))
-        rebuilt = F.array_join(F.zip_with(F.split(text, pattern, -1), F.concat(shown, F.array(F.lit(""))), lambda gap, value: F.concat(gap, value)), "")
-        text = F.when(text.rlike(pattern), rebuilt).otherwise(text)
-    return text
+        pattern, body = PATTERNS[kind], F.col(text)
+        shown = F.transform(F.regexp_extract_all(body, F.lit(pattern), F.lit(0)), _labelled(kind))
+        rebuilt = F.array_join(F.zip_with(F.split(body, pattern, -1), F.concat(shown, F.array(F.lit(""))), lambda gap, value: F.concat(gap, value)), "")
+        docs = docs.withColumn(text, F.when(body.rlike(pattern), rebuilt).otherwise(body))
+    return docs
 
 
 def _near_terms(holding: DataFrame) -> DataFrame:
@@ -175,7 +174,7 @@ def sanitise(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold
     terms = disclosing_terms(docs, find(docs, key, text), text, threshold, contexts)
     columns = docs.columns
     if terms.isEmpty():
-        return docs.withColumn(text, masked(F.col(text))).select(*columns)
+        return masked(docs, text)
     spans = terms.groupBy("id", "text_hash").agg(F.array_sort(F.collect_list(F.struct("start", "stop", "shown"))).alias("spans"))
     body = F.col("row")[text]
 
@@ -187,7 +186,7 @@ def sanitise(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold
     rows = docs.select(F.struct("*").alias("row"))
     joined = rows.join(spans, F.col("row")[key].eqNullSafe(F.col("id")) & (F.xxhash64(body) == F.col("text_hash")), "left")
     changed = F.when(F.col("spans").isNotNull(), edited).otherwise(body)
-    return joined.withColumn("changed", changed).select(*[masked(F.col("changed")).alias(c) if c == text else F.col("row")[c].alias(c) for c in columns])
+    return masked(joined.select(*[changed.alias(c) if c == text else F.col("row")[c].alias(c) for c in columns]), text)
 
 
 def personal_data(spark, tables_dir: str) -> DataFrame:
