@@ -8,11 +8,13 @@ session's shared work folder and return what they read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arcspark.functions import cdxj, times, urls
-from arcspark.operators import asof, captures as cap, lookup as lk, records as rec, replay as rp, rules, stats
+from arcspark.operators import asof, captures as cap, history, lookup as lk, records as rec, replay as rp, rules, stats
 from arcspark.session import configure, work_dir
 from arcspark.sources import index
 from arcspark.tables import load
@@ -554,3 +556,45 @@ def iterative_crawl(spark: SparkSession, d: str) -> DataFrame:
         spark.read.parquet(f"{out}/answers"), spark.read.parquet(f"{out}/links"), out,
     )
     return reached.select("url", "depth", "outcome")
+
+
+def items_by_author(spark: SparkSession, d: str) -> DataFrame:
+    """Quote items and distinct tags per author over all replayed pages: which authors the archives cover."""
+    from arcspark.operators import extract
+    return extract.items_by_author(extract.quote_items(extract.html_pages(_t(spark, d, "warc_records"))))
+
+
+def uncaptured_links(spark: SparkSession, d: str) -> DataFrame:
+    """Links on archived pages that no archive can answer, with the pages that hold them: what to crawl next."""
+    from arcspark.operators import extract
+    return extract.uncaptured_links(extract.html_pages(_t(spark, d, "warc_records")), captures_of(spark, d))
+
+
+def follow_redirects(spark: SparkSession, d: str) -> DataFrame:
+    """The page each crawl request finally receives after archived redirects, and how many it took."""
+    from arcspark.operators import crawl
+    out = work_dir(spark, "follow_redirects")
+    c = captures_of(spark, d).select("archive_uri", "line_no", "url", "mime", "filename", "offset")
+    rp.answers_by_url(c, parsed_records(spark, d)).write.parquet(f"{out}/answers")
+    answers = spark.read.parquet(f"{out}/answers")
+    crawl.redirects(answers, _t(spark, d, "warc_records")).write.parquet(f"{out}/redirects")
+    return crawl.follow_redirects(spark, _requests(spark, d), _t(spark, d, "collections"), answers, spark.read.parquet(f"{out}/redirects"), out)
+
+
+# ------------------------------------------------------------ planning recrawls
+
+def revisit_chains(spark: SparkSession, d: str) -> DataFrame:
+    """Each revisit of the repeated crawls with the earlier capture that holds its payload, so that it can be replayed."""
+    return history.revisit_origins(index.captures(_t(spark, d, "recrawl_lines")))
+
+
+def page_changes(spark: SparkSession, d: str) -> DataFrame:
+    """How often each page's content changed between the repeated crawls, to set recrawl intervals."""
+    return history.page_changes(index.captures(_t(spark, d, "recrawl_lines")))
+
+
+def stale_archives(spark: SparkSession, d: str, as_of: dt.datetime = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc),
+                   age: dt.timedelta = dt.timedelta(days=365)) -> DataFrame:
+    """Archives whose newest capture is older than ``age`` at ``as_of``, with their spider, to plan recrawls."""
+    spider = rules.spider_of(F.col("archive_uri"), rules.storage_roots(_t(spark, d, "collections")))
+    return history.stale_archives(captures_of(spark, d), spider, as_of, age)

@@ -530,6 +530,34 @@ SELECT spider, 'exporter/request_written', count(*) FROM events GROUP BY spider
 UNION ALL
 SELECT spider, 'exporter/writer_status_count/' || status, count(*) FROM events GROUP BY spider, status"""
 
+_WITH_RECRAWLS = _WITH_CAPTURES.replace("FROM index_lines", "FROM recrawl_lines")
+
+REVISIT_CHAINS_SQL = _WITH_RECRAWLS + """,
+found AS (
+  SELECT r.archive_uri, r.line_no, arg_min(o, (-epoch_us(o.capture_ts), o.archive_uri, o.line_no)) AS o
+  FROM captures r JOIN usable o ON o.url = r.url AND o.digest = r.digest AND o.capture_ts < r.capture_ts
+  WHERE r.mime = 'warc/revisit' GROUP BY ALL
+)
+SELECT r.archive_uri, r.line_no, r.url, o.archive_uri AS ref_archive_uri, o.line_no AS ref_line_no,
+       o.capture_ts AS ref_ts, o.filename AS ref_filename, o."offset" AS ref_offset
+FROM captures r LEFT JOIN found USING (archive_uri, line_no) WHERE r.mime = 'warc/revisit'"""
+
+PAGE_CHANGES_SQL = _WITH_RECRAWLS + """,
+steps AS (
+  SELECT url, digest, capture_ts, lag(digest) OVER (PARTITION BY url ORDER BY capture_ts, archive_uri, line_no) AS previous
+  FROM captures WHERE digest IS NOT NULL AND capture_ts IS NOT NULL
+)
+SELECT url, count(*) AS n_captures, count(DISTINCT digest) AS n_versions,
+       count(*) FILTER (digest <> previous) AS n_changes, min(capture_ts) AS first_ts, max(capture_ts) AS last_ts,
+       max(capture_ts) FILTER (digest <> previous) AS last_change_ts
+FROM steps GROUP BY url"""
+
+STALE_ARCHIVES_SQL = _WITH_CAPTURES + "," + _SPIDERS + """
+SELECT spider, archive_uri, max(capture_ts) AS newest_ts,
+       date_sub('day', max(capture_ts), TIMESTAMP '2027-01-01') AS age_days
+FROM captures LEFT JOIN archive_spiders USING (archive_uri) GROUP BY spider, archive_uri
+HAVING max(capture_ts) < TIMESTAMP '2026-01-01'"""
+
 # Query name -> statement, for every job whose result the SQL above states.
 STATEMENTS = {
     "index_ingest": INDEX_INGEST_SQL,
@@ -575,4 +603,7 @@ STATEMENTS = {
     "format_utc": FORMAT_UTC_SQL,
     "wacz_filename": WACZ_FILENAME_SQL,
     "export_stats": EXPORT_STATS_SQL,
+    "revisit_chains": REVISIT_CHAINS_SQL,
+    "page_changes": PAGE_CHANGES_SQL,
+    "stale_archives": STALE_ARCHIVES_SQL,
 }

@@ -18,6 +18,7 @@ TABLES = (
     "fetch_events",
     "lookup_targets",
     "source_lists",
+    "recrawl_lines",
 )
 
 

@@ -18,7 +18,7 @@ time.tzset()
 
 ARCHIVE_TABLES = (
     "collections", "archive_listing", "index_lines", "warc_records",
-    "crawl_requests", "fetch_events", "lookup_targets", "source_lists",
+    "crawl_requests", "fetch_events", "lookup_targets", "source_lists", "recrawl_lines",
 )
 
 
