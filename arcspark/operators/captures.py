@@ -1,7 +1,7 @@
 """Capture selection: revisits, latest capture per URL, grouping and crawl order.
 
 "Latest" means last in index order (``line_no``), never capture time. All
-per-URL work is hash aggregation with map-side partial aggregates, so a URL
+per-URL work is aggregation with map-side partial aggregates, so a URL
 holding a large share of all captures is combined inside each map task
 before the shuffle instead of landing whole in one reducer.
 """
@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arcspark.operators.rules import broadcast_if_small
 from arcspark.operators.sequence import sequence
 
 REVISIT = "warc/revisit"
@@ -30,7 +29,7 @@ def latest_capture(captures: DataFrame, keys=("archive_uri", "url"), columns=Non
     """Per key the usable capture with the greatest ``line_no`` (revisits dropped).
 
     ``max_by`` on a narrow struct: partial aggregate per map task, final
-    aggregate per key; no sort of a URL's captures.
+    aggregate per key.
     """
     usable = drop_revisits(captures)
     columns = list(columns or [c for c in captures.columns if c not in keys])
@@ -73,11 +72,8 @@ def union_archives(sources: DataFrame, captures: DataFrame) -> DataFrame:
     """Captures of each source list's archives, tagged with the archive's priority ``pos``.
 
     ``sources`` rows are ``(list_id, pos, uri)``; an archive listed twice
-    contributes at each position. Source lists are configuration, so they are
-    broadcast (behind a row-count check) and the captures are not shuffled,
-    however many of them one archive holds.
+    contributes at each position.
     """
-    sources = broadcast_if_small(sources)
     return sources.join(captures, sources["uri"] == captures["archive_uri"]).select(
         "list_id", F.col("pos").alias("archive_pos"), captures["*"]
     )

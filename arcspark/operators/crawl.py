@@ -20,11 +20,6 @@ from pyspark.sql import functions as F
 
 from arcspark.functions import html, http
 from arcspark.operators import replay as rp
-from arcspark.operators.rules import broadcast_if_small
-
-# New URLs of one round up to which they are broadcast against the URLs seen before.
-MAX_BROADCAST_URLS = 250_000
-
 
 def _answered(requests: DataFrame, collections: DataFrame, answers: DataFrame) -> DataFrame:
     """Requests replayed against only the answers of their own URLs."""
@@ -53,12 +48,7 @@ def _next_round(done: DataFrame, links: DataFrame, seen: DataFrame) -> DataFrame
         .groupBy("url")
         .agg(F.min_by("spider", "_parent").alias("spider"))
     )
-    # the seen URLs grow with every round; a bounded set of candidates is
-    # broadcast to pick the few seen URLs that matter, so the seen set is
-    # scanned in place instead of shuffled each round
-    small = broadcast_if_small(candidates.select("url"), MAX_BROADCAST_URLS)
-    seen_now = seen.join(small, "url", "left_semi")
-    fresh = candidates.join(seen_now, "url", "left_anti")
+    fresh = candidates.join(seen, "url", "left_anti")
     return fresh.select("url", "spider", F.lit(None).cast("array<string>").alias("flags"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arcspark.functions import times, warc
-from arcspark.operators.rules import broadcast_if_small, per_spider
+from arcspark.operators.rules import per_spider
 from arcspark.operators.sequence import sequence
 
 TYPE_ORDER = {"warcinfo": 0, "response": 1, "request": 2}
@@ -118,7 +118,7 @@ def warcinfo_records(spiders: DataFrame) -> DataFrame:
 def spider_files(events: DataFrame, collections: DataFrame, host: str | None = None) -> DataFrame:
     """Per spider of the events: collection, robots, crawl start and the WARC and WACZ file names."""
     starts = events.groupBy("spider").agg(F.min("event_ts").alias("start"))
-    conf = broadcast_if_small(per_spider(collections).select("spider", "collection", "robots"))
+    conf = per_spider(collections).select("spider", "collection", "robots")
     j = starts.join(conf, "spider", "left").withColumn(
         "collection", F.coalesce(F.col("collection"), F.col("spider"))
     ).withColumn("robots", F.coalesce(F.col("robots"), F.lit("obey")))
@@ -134,12 +134,13 @@ def export_rows(events: DataFrame, collections: DataFrame, host: str | None = No
     """All records to write, with ``seq`` per spider from 0 (warcinfo, then events in time order)."""
     ev = distinct_events(events)
     files = spider_files(ev, collections, host)
-    recs = event_records(ev).unionByName(warcinfo_records(files).drop("warc_file"))
-    numbered = sequence(recs, [F.col("spider"), F.col("type_order") > 0, F.col("event_ts"), F.col("event_id"),
-                               F.col("type_order")], name="_g")
+    # events are numbered by their keys; each then takes two places after the warcinfo
+    numbered = sequence(ev.select("spider", "event_ts", "event_id"), ["spider", "event_ts", "event_id"], name="_g")
     first = numbered.groupBy("spider").agg(F.min("_g").alias("_first"))
-    out = numbered.join(first, "spider").withColumn("seq", (F.col("_g") - F.col("_first")).cast("bigint"))
-    return out.drop("_g", "_first").join(files.select("spider", "warc_file", "wacz_file", "collection"), "spider")
+    place = numbered.join(first, "spider").select("event_id", (2 * (F.col("_g") - F.col("_first"))).alias("_place"))
+    recs = event_records(ev).join(place, "event_id").withColumn("seq", (F.col("_place") + F.col("type_order")).cast("bigint"))
+    info = warcinfo_records(files).drop("warc_file").withColumn("seq", F.lit(0).cast("bigint"))
+    return recs.drop("_place").unionByName(info).join(files.select("spider", "warc_file", "wacz_file", "collection"), "spider")
 
 
 def source_records(records: DataFrame) -> DataFrame:

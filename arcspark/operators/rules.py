@@ -4,10 +4,6 @@ A collection row holds a spider's rules: ``allowed_domains`` (exact host
 names), ``archive_regexp`` (captures must contain a match, index crawl only)
 and ``blacklist_regexp`` (requests and captures must not contain a match).
 Null or empty rules mean "no rule".
-
-The collections table is crawl configuration (one row per collection), so
-it is broadcast to the rule joins; the guard in :func:`settings` refuses a
-table too large to be configuration.
 """
 
 from __future__ import annotations
@@ -19,21 +15,10 @@ from arcspark.functions.urls import url_host
 
 SKIP_FLAG = "wacz_crawl_skip"
 START_FLAG = "wacz_start_request"
-MAX_COLLECTIONS = 100_000
 
 RULE_COLUMNS = ("spider", "allowed_domains", "archive_regexp", "blacklist_regexp", "crawl_from_index")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_COLLECTIONS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    Counting stops after ``max_rows + 1`` rows. A larger table is returned
-    unmarked, so its joins fall back to shuffle joins (AQE may still
-    broadcast it when the runtime size allows).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def per_spider(collections: DataFrame) -> DataFrame:
     """One settings row per spider, so joins on the spider never multiply rows.
@@ -47,8 +32,8 @@ def per_spider(collections: DataFrame) -> DataFrame:
 
 
 def settings(collections: DataFrame, columns=RULE_COLUMNS) -> DataFrame:
-    """The per-spider rule columns, broadcast when the table has the size of configuration."""
-    return broadcast_if_small(per_spider(collections).select(*columns))
+    """The per-spider rule columns."""
+    return per_spider(collections).select(*columns)
 
 
 def storage_roots(collections: DataFrame) -> list[str]:
@@ -100,7 +85,7 @@ def crawl_skip(flags: Column) -> Column:
 
 
 def with_rules(df: DataFrame, collections: DataFrame, spider_col: str = "spider") -> DataFrame:
-    """Attach the spider's rule columns (broadcast left join on the spider name)."""
+    """Attach the spider's rule columns (left join on the spider name)."""
     rules = settings(collections).withColumnRenamed("spider", "_rule_spider")
     return df.join(rules, df[spider_col] == rules["_rule_spider"], "left").drop("_rule_spider")
 

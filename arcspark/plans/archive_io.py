@@ -34,18 +34,17 @@ def basename(path):
 def write_source_warcs(spark: SparkSession, d: str, out: str, types: tuple[str, ...] | None = None) -> DataFrame:
     """Write warc_records back as gzip WARC files (one member per record, file order = offset order).
 
-    Returns the member table: source keys, record metadata, payload, new
+    Returns the member table: source keys, record metadata, index fields, new
     location (new_offset, gz_length). The WARC files land in ``{out}/warc``.
     """
     records = _t(spark, d, "warc_records")
     if types:
         records = records.where(F.col("warc_type").isin(*types))
-    rendered = export.source_records(records).select(
-        "archive_uri", "warc_file", "offset", "warc_type", "target_uri", "record_id", "warc_date", "payload", "record"
+    rendered = cdxj_sink.with_index_fields(export.source_records(records)).select(
+        "archive_uri", "warc_file", "offset", "warc_type", "target_uri", "record_id", "warc_date",
+        "index_mime", "index_status", "index_digest", "record",
     )
-    members = warc_sink.with_offsets(warc_sink.compress(rendered), "warc_file", "offset")
-    warc_sink.write_files(members, f"{out}/warc", "warc_file", "offset").write.mode("overwrite").parquet(f"{out}/files")
-    members.drop("gz", "record").write.mode("overwrite").parquet(f"{out}/members")
+    warc_sink.write_records(rendered, out, "offset").write.mode("overwrite").parquet(f"{out}/members")
     return spark.read.parquet(f"{out}/members")
 
 
@@ -63,9 +62,7 @@ def warc_roundtrip(spark: SparkSession, d: str) -> DataFrame:
 
 def _write_index(spark: SparkSession, members: DataFrame, out: str) -> DataFrame:
     """CDXJ index per archive of the written members; returns its lines read back."""
-    entries = cdxj_sink.index_rows(members)
-    cdxj_sink.write_index(entries.withColumn("archive", F.regexp_replace("archive_uri", r"[^A-Za-z0-9_.-]", "_")),
-                          f"{out}/indexes", "archive")
+    cdxj_sink.write_index(cdxj_sink.index_rows(members), f"{out}/indexes", "archive_uri")
     return index.read_cdxj(spark, f"{out}/indexes", archive_of=lambda path: F.regexp_extract(path, r"^(.*)/[^/]*$", 1))
 
 
@@ -94,36 +91,31 @@ def _collections_by_archive(spark: SparkSession, d: str, archives: DataFrame) ->
     roots = rules.storage_roots(colls)
     defaults = package.manifest_defaults(rules.per_spider(colls)).join(colls.select("collection", "spider"), "collection")
     return archives.withColumn("spider", rules.spider_of(F.col("archive_uri"), roots)).join(
-        rules.broadcast_if_small(defaults), "spider", "left"
+        defaults, "spider", "left"
     )
 
 
+def _is_indexed():
+    """Whether a record has a line in its archive's index."""
+    return F.col("warc_type").isin("response", "revisit") & F.col("target_uri").isNotNull()
+
+
 def build_packages(spark: SparkSession, d: str, out: str) -> DataFrame:
     """WARC files, per-archive index and one WACZ per archive; returns the resource rows."""
     members = write_source_warcs(spark, d, out)
-    entries = cdxj_sink.index_rows(members).withColumn(
-        "archive", F.regexp_replace("archive_uri", r"[^A-Za-z0-9_.-]", "_")
-    )
-    cdxj_sink.write_index(entries, f"{out}/indexes", "archive")
+    cdxj_sink.write_index(cdxj_sink.index_rows(members), f"{out}/indexes", "archive_uri")
     files = spark.read.parquet(f"{out}/files")
-    per_archive = members.select("archive_uri", "warc_file").distinct().join(files.select("warc_file", "path"), "warc_file")
-    warcs = per_archive.groupBy("archive_uri").agg(
-        F.sort_array(F.collect_list(F.struct("warc_file", "path"))).alias("w")
+    per_archive = members.groupBy("archive_uri", "warc_file").agg(F.max(_is_indexed()).alias("indexed"))
+    warcs = per_archive.join(files.select("warc_file", "path"), "warc_file").groupBy("archive_uri").agg(
+        F.sort_array(F.collect_list(F.struct("warc_file", "path"))).alias("w"), F.max("indexed").alias("indexed")
     )
-    index_files = warc_files.list_files(spark, f"{out}/indexes", "*.txt").select(
-        F.regexp_extract("path", r"/archive=([^/]+)/", 1).alias("archive"), "path"
-    ).groupBy("archive").agg(F.sort_array(F.collect_list("path")).alias("index_files"))
     main = package.main_page(_t(spark, d, "warc_records"))
     created = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    pk = (
-        warcs.withColumn("archive", F.regexp_replace("archive_uri", r"[^A-Za-z0-9_.-]", "_"))
-        .join(index_files, "archive", "left")
-        .join(main, "archive_uri", "left")
-    )
+    pk = cdxj_sink.with_index_files(warcs, f"{out}/indexes", "archive_uri", F.col("indexed")).join(main, "archive_uri", "left")
     pk = _collections_by_archive(spark, d, pk).select(
         "archive_uri",
-        F.concat(F.lit(f"{out}/packages/"), F.col("archive"), F.lit(".wacz")).alias("wacz_path"),
-        F.coalesce(F.col("index_files"), F.array().cast("array<string>")).alias("index_files"),
+        F.concat(F.lit(f"{out}/packages/"), cdxj_sink.folder(F.col("archive_uri")), F.lit(".wacz")).alias("wacz_path"),
+        "index_files",
         F.transform("w", lambda x: x["warc_file"]).alias("warc_names"),
         F.transform("w", lambda x: x["path"]).alias("warc_paths"),
         F.coalesce(F.col("title"), F.col("archive_uri")).alias("title"),
@@ -261,19 +253,13 @@ def export_to(spark: SparkSession, d: str, out: str, max_file_bytes: int = warc_
     """The export into folder ``out``; a spider's WARC output rolls over to a new file every ``max_file_bytes``."""
     host = warc.short_hostname()
     rows = export.export_rows(_t(spark, d, "fetch_events"), _t(spark, d, "collections"), host)
-    members = warc_sink.roll_files(warc_sink.with_offsets(warc_sink.compress(rows), "warc_file", "seq"), max_file_bytes)
-    warc_sink.write_files(members, f"{out}/warc", "warc_file", "seq").write.mode("overwrite").parquet(f"{out}/files")
-    keep = ("spider", "seq", "warc_type", "target_uri", "event_ts", "status", "record_id", "warc_file", "wacz_file",
-            "collection", "new_offset", "gz_length")
-    members.select(*keep).write.mode("overwrite").parquet(f"{out}/members")
-    written = spark.read.parquet(f"{out}/members")
-    # the index is built from the rendered HTTP blocks and the written locations,
-    # without reading the WARC files back
-    responses = members.where(F.col("warc_type") == "response").select(
-        "spider", "warc_type", "target_uri", F.col("event_ts").alias("warc_date"), F.col("block").alias("payload"),
-        "warc_file", "new_offset", "gz_length",
+    rows = cdxj_sink.with_index_fields(rows.withColumnRenamed("block", "payload")).select(
+        "spider", "seq", "warc_type", "target_uri", "event_ts", "status", "warc_file",
+        "index_mime", "index_status", "index_digest", "record",
     )
-    cdxj_sink.write_index(cdxj_sink.index_rows(responses), f"{out}/indexes", "spider")
+    warc_sink.write_records(rows, out, "seq", max_file_bytes).write.mode("overwrite").parquet(f"{out}/members")
+    written = spark.read.parquet(f"{out}/members")
+    cdxj_sink.write_index(cdxj_sink.index_rows(written.withColumnRenamed("event_ts", "warc_date")), f"{out}/indexes", "spider")
     colls = _t(spark, d, "collections")
     files = export.spider_files(_events(spark, d), colls, host)
     package_spiders(spark, out, written, colls, files)
@@ -290,27 +276,24 @@ def package_spiders(spark: SparkSession, out: str, written: DataFrame, collectio
     event_ts, warc_file); ``files`` the per-spider names (collection, wacz_file).
     """
     paths = spark.read.parquet(f"{out}/files").select("warc_file", "path")
-    per = written.select("spider", "warc_file").distinct().join(paths, "warc_file").groupBy("spider").agg(
-        F.sort_array(F.collect_list(F.struct("warc_file", "path"))).alias("w")
+    per = written.groupBy("spider", "warc_file").agg(F.max(_is_indexed()).alias("indexed")).join(paths, "warc_file").groupBy("spider").agg(
+        F.sort_array(F.collect_list(F.struct("warc_file", "path"))).alias("w"), F.max("indexed").alias("indexed")
     )
-    index_files = warc_files.list_files(spark, f"{out}/indexes", "*.txt").select(
-        F.regexp_extract("path", r"/spider=([^/]+)/", 1).alias("spider"), "path"
-    ).groupBy("spider").agg(F.sort_array(F.collect_list("path")).alias("index_files"))
     defaults = package.manifest_defaults(collections)
     main = written.where(F.col("warc_type") == "request").groupBy("spider").agg(
         F.min_by(F.struct("target_uri", "event_ts"), F.col("seq")).alias("m")
     )
     created = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     pk = (
-        per.join(files.select("spider", "collection", "wacz_file"), "spider")
-        .join(index_files, "spider", "left")
-        .join(rules.broadcast_if_small(defaults), "collection", "left")
+        cdxj_sink.with_index_files(per, f"{out}/indexes", "spider", F.col("indexed"))
+        .join(files.select("spider", "collection", "wacz_file"), "spider")
+        .join(defaults, "collection", "left")
         .join(main, "spider", "left")
     )
     pk = pk.select(
         F.col("spider").alias("archive_uri"),
         F.concat(F.lit(f"{out}/packages/"), F.col("wacz_file")).alias("wacz_path"),
-        F.coalesce(F.col("index_files"), F.array().cast("array<string>")).alias("index_files"),
+        "index_files",
         F.transform("w", lambda x: x["warc_file"]).alias("warc_names"),
         F.transform("w", lambda x: x["path"]).alias("warc_paths"),
         F.coalesce(F.col("title"), F.col("collection")).alias("title"),

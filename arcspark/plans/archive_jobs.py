@@ -261,8 +261,8 @@ def lookup(spark: SparkSession, d: str) -> DataFrame:
 
 def lookup_multi(spark: SparkSession, d: str) -> DataFrame:
     """Each crawl request answered from the archives in priority order: the first whose latest capture has its record."""
-    c = captures_of(spark, d).select("archive_uri", "line_no", "url", "mime", "filename", "offset")
     req = _requests(spark, d).select("request_id", "url")
+    c = captures_of(spark, d).select("archive_uri", "line_no", "url", "mime", "filename", "offset").join(req.select("url"), "url", "left_semi")
     recs = _t(spark, d, "warc_records")
     return lk.lookup_multi(req, c, recs).select("request_id", "archive_uri", "line_no", "n_candidates")
 
@@ -300,10 +300,13 @@ def missing_records_audit(spark: SparkSession, d: str) -> DataFrame:
 REPLAY_COLUMNS = ("request_id", "outcome", "status", "protocol", "body_sha256", "record_id", "wacz_uri")
 
 
-def replayed(spark: SparkSession, d: str) -> DataFrame:
-    """Replay of all crawl requests (narrow: no bytes)."""
+def replayed(spark: SparkSession, d: str, digests: bool = True) -> DataFrame:
+    """Replay of all crawl requests (narrow: no bytes); counters can do without body ``digests``."""
     c = captures_of(spark, d).select("archive_uri", "line_no", "url", "mime", "filename", "offset")
-    return rp.replay_requests(_requests(spark, d), _t(spark, d, "collections"), c, parsed_records(spark, d))
+    records = parsed_records(spark, d)
+    if not digests:
+        records = records.withColumn("body_sha256", F.lit(None).cast("string"))
+    return rp.replay_requests(_requests(spark, d), _t(spark, d, "collections"), c, records)
 
 
 def replay_requests(spark: SparkSession, d: str) -> DataFrame:
@@ -319,17 +322,17 @@ def replay_requests(spark: SparkSession, d: str) -> DataFrame:
 
 def replay_stats(spark: SparkSession, d: str) -> DataFrame:
     """Replayed requests per spider and outcome."""
-    return stats.replay_stats(replayed(spark, d))
+    return stats.replay_stats(replayed(spark, d, digests=False))
 
 
 def replay_by_host(spark: SparkSession, d: str) -> DataFrame:
     """Replay outcomes per request host with the hit ratio, to find sites the archives cover poorly."""
-    return rp.replay_by_host(replayed(spark, d))
+    return rp.replay_by_host(replayed(spark, d, digests=False))
 
 
 def provenance(spark: SparkSession, d: str) -> DataFrame:
     """Where each replayed hit came from: action 'read', record id and archive."""
-    hits = replayed(spark, d).where(F.col("outcome") == "hit")
+    hits = replayed(spark, d, digests=False).where(F.col("outcome") == "hit")
     return hits.select("request_id", "provenance.action", "provenance.record_id", "provenance.wacz_uri")
 
 
@@ -449,7 +452,7 @@ def uri_scheme(spark: SparkSession, d: str) -> DataFrame:
 
 def _spider_collection(spark: SparkSession, d: str) -> DataFrame:
     colls = rules.per_spider(_t(spark, d, "collections"))
-    return rules.broadcast_if_small(colls.select("spider", "collection", "export_uri", "robots"))
+    return colls.select("spider", "collection", "export_uri", "robots")
 
 
 def expand_uri_template(spark: SparkSession, d: str) -> DataFrame:

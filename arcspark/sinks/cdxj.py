@@ -14,26 +14,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arcspark.functions import cdxj, http, times
+from arcspark.sources.warc_files import list_files
 
 
-def index_rows(records: DataFrame) -> DataFrame:
-    """Index entries of response and revisit records that have a target URI.
+def with_index_fields(records: DataFrame) -> DataFrame:
+    """Add what an index says about a record's ``payload``: ``index_mime``, ``index_status`` and ``index_digest``.
 
-    A record without a target URI has no SURT key to be found by, so it is
-    left out of the index (it stays in its WARC file). ``records`` carries target_uri, warc_date, warc_type, payload and the
-    written location (``warc_file``, ``new_offset``, ``gz_length``).
     mime is 'warc/revisit' for revisits, else the HTTP media type.
     """
-    fields = http.status_fields(F.col("payload"))
     media = http.media_type(http.last_header(F.col("payload"), "Content-Type"))
-    mime = F.when(F.col("warc_type") == "revisit", F.lit("warc/revisit")).otherwise(media)
     body = http.body_bytes(F.col("payload"))
-    digest = F.concat(F.lit("sha256:"), F.sha2(F.coalesce(body, F.col("payload")), 256))
+    indexed = F.col("warc_type").isin("response", "revisit")
+    return records.withColumns({
+        "index_mime": F.when(F.col("warc_type") == "revisit", F.lit("warc/revisit")).when(indexed, media),
+        "index_status": F.when(indexed, http.status_fields(F.col("payload"))["status"].cast("string")),
+        "index_digest": F.when(indexed, F.concat(F.lit("sha256:"), F.sha2(F.coalesce(body, F.col("payload")), 256))),
+    })
+
+
+def index_rows(records: DataFrame) -> DataFrame:
+    """Index entries of response and revisit records that have a target URI.
+
+    A record without a target URI has no SURT key to be found by, so it is
+    left out of the index (it stays in its WARC file). ``records`` carries
+    target_uri, warc_date, warc_type, the fields of :func:`with_index_fields`
+    and the written location (``warc_file``, ``new_offset``, ``gz_length``).
+    """
     data = F.struct(
         F.col("target_uri").alias("url"),
-        mime.alias("mime"),
-        fields["status"].cast("string").alias("status"),
-        digest.alias("digest"),
+        F.col("index_mime").alias("mime"),
+        F.col("index_status").alias("status"),
+        F.col("index_digest").alias("digest"),
         F.col("gz_length").cast("string").alias("length"),
         F.col("new_offset").cast("string").alias("offset"),
         F.col("warc_file").alias("filename"),
@@ -50,12 +61,32 @@ def line(surt: Column, ts14: Column, json: Column) -> Column:
     return F.concat_ws(" ", surt, ts14, json)
 
 
-def write_index(entries: DataFrame, out_dir: str, archive_col: str) -> None:
-    """Write the sorted index of each archive as text parts under ``out_dir/{archive_col}=…``."""
+def folder(owner: Column) -> Column:
+    """Folder name of an index: a digest, as owners may hold characters that paths escape or share."""
+    return F.sha2(owner, 256)
+
+
+def write_index(entries: DataFrame, out_dir: str, owner: str) -> None:
+    """Write the sorted index of each ``owner`` (an archive or spider) as text parts under ``out_dir/owner=…``."""
+    order = ("owner", "surt", "ts14", "value")
     (
-        entries.select(archive_col, "surt", "ts14", line(F.col("surt"), F.col("ts14"), F.col("json")).alias("value"))
-        .repartitionByRange(archive_col, "surt", "ts14", "value")
-        .sortWithinPartitions(archive_col, "surt", "ts14", "value")
-        .select(archive_col, "value")
-        .write.mode("overwrite").partitionBy(archive_col).text(out_dir)
+        entries.select(folder(F.col(owner)).alias("owner"), "surt", "ts14", line(F.col("surt"), F.col("ts14"), F.col("json")).alias("value"))
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .select("owner", "value")
+        .write.mode("overwrite").partitionBy("owner").text(out_dir)
     )
+
+
+def with_index_files(packages: DataFrame, out_dir: str, owner: str, indexed: Column) -> DataFrame:
+    """Add ``index_files``, the index parts of each package's ``owner`` in order.
+
+    A package whose records are ``indexed`` must have some, or the job fails.
+    """
+    parts = list_files(packages.sparkSession, out_dir, "*.txt").select(
+        F.regexp_extract("path", "/owner=([^/]+)/", 1).alias("_owner"), "path"
+    ).groupBy("_owner").agg(F.sort_array(F.collect_list("path")).alias("_parts"))
+    none = F.when(~indexed, F.array().cast("array<string>")).otherwise(
+        F.raise_error(F.concat(F.lit("no index was written for "), F.col(owner))).cast("array<string>"))
+    return packages.join(parts, folder(F.col(owner)) == F.col("_owner"), "left") \
+        .withColumn("index_files", F.coalesce("_parts", none)).drop("_owner", "_parts")

@@ -3,8 +3,9 @@
 1. Records are rendered to bytes by Spark expressions (:mod:`arcspark.functions.warc`).
 2. Each record is compressed on its own (a vectorised pandas UDF; gzip header
    time fixed to 0 so a retry produces identical bytes).
-3. Member offsets are the distributed running sum of member lengths in file
-   order (:func:`arcspark.operators.offsets.running_offsets`).
+3. The members are stored once. Their offsets are the distributed running sum of
+   member lengths in file order (:func:`arcspark.operators.offsets.running_offsets`),
+   computed on lengths only: no record bytes take part.
 4. Files are written by executor tasks, clustered by file and sorted by
    sequence; each file is written under a temporary name and renamed when
    complete, so a retried or speculative task never leaves a partial file.
@@ -23,7 +24,6 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from arcspark.operators.offsets import running_offsets
-from arcspark.operators.rules import broadcast_if_small
 
 
 @pandas_udf(T.BinaryType())
@@ -66,7 +66,7 @@ def roll_files(members: DataFrame, max_bytes: int = MAX_FILE_BYTES, file_col: st
     serial = F.floor(F.col("new_offset") / F.lit(max_bytes)).cast("int")
     m = members.withColumn("_serial", serial)
     starts = m.groupBy(file_col, "_serial").agg(F.min("new_offset").alias("_start"))
-    rolled = m.join(broadcast_if_small(starts), [file_col, "_serial"])
+    rolled = m.join(starts, [file_col, "_serial"])
     return rolled.withColumn(
         file_col, F.when(F.col("_serial") == 0, F.col(file_col)).otherwise(_serial_name(F.col(file_col), F.col("_serial")))
     ).withColumn("new_offset", (F.col("new_offset") - F.col("_start")).cast("bigint")).drop("_serial", "_start")
@@ -140,3 +140,25 @@ def write_files(members: DataFrame, out_dir: str, file_col: str = "warc_file", s
     if file_col != "warc_file":
         written = written.withColumnRenamed("warc_file", file_col)
     return written
+
+
+def write_records(records: DataFrame, out: str, seq_col: str = "seq", max_file_bytes: int | None = None, part: str = "") -> DataFrame:
+    """Write rendered ``record`` bytes as WARC files below ``{out}/warc``, in ``seq_col`` order per ``warc_file``.
+
+    Files are rolled over at ``max_file_bytes`` if it is given. ``{out}/files``
+    gets one row per file. ``part`` (such as ``/batch_id=7``) names a part of
+    both that this call writes. Returns the records without their bytes, with
+    the file, ``new_offset`` and ``gz_length`` of each.
+    """
+    spark = records.sparkSession
+    compress(records).drop("record").withColumn("_row", F.monotonically_increasing_id()) \
+        .write.mode("overwrite").parquet(f"{out}/compressed{part}")
+    stored = spark.read.parquet(f"{out}/compressed{part}")
+    places = with_offsets(stored.select("_row", "warc_file", seq_col, "gz_length"), "warc_file", seq_col)
+    if max_file_bytes:
+        places = roll_files(places, max_file_bytes)
+    places.select("_row", "warc_file", "new_offset").write.mode("overwrite").parquet(f"{out}/places{part}")
+    places = spark.read.parquet(f"{out}/places{part}")
+    write_files(stored.select("_row", "gz").join(places, "_row"), f"{out}/warc{part}", "warc_file", "new_offset") \
+        .write.mode("overwrite").parquet(f"{out}/files{part}")
+    return stored.drop("gz", "warc_file").join(places, "_row").drop("_row")

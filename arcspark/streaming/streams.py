@@ -13,7 +13,7 @@ row twice:
   overwrites its own folder);
 * export: redelivered events are dropped by streaming deduplication on
   ``event_id`` (state in the checkpoint, so late copies are caught across
-  batches and restarts); each batch writes its own WARC file per spider,
+  batches and restarts); each batch writes its own WARC files per spider,
   named by the batch id; indexing and packaging run once, when the stream
   has ended, over the committed batches only.
 """
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from arcspark.functions import warc
 from arcspark.operators import export, replay as rp
-from arcspark.operators.rules import broadcast_if_small, per_spider
+from arcspark.operators.rules import per_spider
 from arcspark.sinks import cdxj as cdxj_sink
 from arcspark.sinks import warc as warc_sink
 from arcspark.sources import index
@@ -48,22 +48,15 @@ def run_available(query) -> None:
         raise query.exception()
 
 
-# Distinct URLs of one micro-batch up to which they are broadcast to filter the answers.
-MAX_BATCH_URLS = 250_000
-
-
 def replay_stream(requests: DataFrame, collections: DataFrame, answers: DataFrame, out: str, checkpoint: str):
     """Start the replay of a request stream into Parquet at ``out``; returns the streaming query.
 
-    Each micro-batch first picks the answers of its own URLs: the batch's
-    distinct URLs are broadcast (when at most ``MAX_BATCH_URLS``) and filter
-    the scan of the answers table, so the large static side is never
-    shuffled per batch. The batch is written to its own ``batch_id`` folder;
+    Each micro-batch first picks the answers of its own URLs. The batch is written to its own ``batch_id`` folder;
     a batch replayed after a failure overwrites its folder.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        urls = broadcast_if_small(batch.select("url").distinct(), MAX_BATCH_URLS)
+        urls = batch.select("url").distinct()
         needed = answers.join(urls, "url", "left_semi")
         rp.replay_against(batch, collections, needed).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
@@ -100,8 +93,9 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def export_stream(events: DataFrame, collections: DataFrame, out: str, checkpoint: str, host: str | None = None):
-    """Start archiving a stream of fetch events: one WARC file per spider and batch.
+def export_stream(events: DataFrame, collections: DataFrame, out: str, checkpoint: str, host: str | None = None,
+                  max_file_bytes: int = warc_sink.MAX_FILE_BYTES):
+    """Start archiving a stream of fetch events: WARC files of about ``max_file_bytes`` per spider and batch.
 
     Redelivered events are dropped exactly: the state keeps every event id
     seen (no watermark, so an event however late is never lost). That state
@@ -113,7 +107,7 @@ def export_stream(events: DataFrame, collections: DataFrame, out: str, checkpoin
         spark.conf.set(STATE_STORE, ROCKSDB_STATE_STORE)
     host = host or warc.short_hostname()
     unique = events.dropDuplicates(["event_id"])
-    conf = broadcast_if_small(per_spider(collections).select("spider", "collection", "robots"))
+    conf = per_spider(collections).select("spider", "collection", "robots")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         name = F.concat(
@@ -125,15 +119,12 @@ def export_stream(events: DataFrame, collections: DataFrame, out: str, checkpoin
             .withColumn("warc_file", name)
             .withColumn("_order", F.struct("event_ts", "event_id", "type_order"))
         )
-        members = warc_sink.with_offsets(warc_sink.compress(recs), "warc_file", "_order")
-        warc_sink.write_files(members, f"{out}/warc/batch_id={batch_id}", "warc_file", "_order") \
-            .write.mode("overwrite").parquet(f"{out}/files/batch_id={batch_id}")
-        indexed = members.withColumn("indexed", F.col("warc_type") == "response")
-        entries = cdxj_sink.index_rows(
-            indexed.withColumnRenamed("event_ts", "warc_date").withColumn("payload", F.col("block"))
-        ).select("warc_file", "new_offset", "surt", "ts14", "json")
-        indexed.join(entries, ["warc_file", "new_offset"], "left").select(*MEMBER_COLUMNS) \
-            .write.mode("overwrite").parquet(f"{out}/members/batch_id={batch_id}")
+        part = f"/batch_id={batch_id}"
+        recs = cdxj_sink.with_index_fields(recs.withColumnRenamed("block", "payload")).drop("payload")
+        members = warc_sink.write_records(recs, out, "_order", max_file_bytes, part).withColumn("indexed", F.col("warc_type") == "response")
+        entries = cdxj_sink.index_rows(members.withColumnRenamed("event_ts", "warc_date")).select("warc_file", "new_offset", "surt", "ts14", "json")
+        members.join(entries, ["warc_file", "new_offset"], "left").select(*MEMBER_COLUMNS) \
+            .write.mode("overwrite").parquet(f"{out}/members{part}")
 
     return (
         unique.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
@@ -156,11 +147,8 @@ def finish_export(spark: SparkSession, out: str, collections: DataFrame, host: s
         "warc_file",
         F.concat(F.concat_ws("-", F.col("collection"), F.lit("00000"), F.lit(host)), F.lit(".warc.gz")),
     )
-    info = warc_sink.with_offsets(warc_sink.compress(export.warcinfo_records(files)), "warc_file", "type_order")
-    # The warcinfo files sit beside the batches' files as one more partition
-    # of the same layout, so ``{out}/files`` reads as one table.
-    warc_sink.write_files(info, f"{out}/warc/batch_id=info", "warc_file", "type_order") \
-        .write.mode("overwrite").parquet(f"{out}/files/batch_id=info")
+    # one more part of the batches' layout, so ``{out}/files`` reads as one table
+    info = warc_sink.write_records(export.warcinfo_records(files).drop("block"), out, "type_order", part="/batch_id=info")
     cols = ["spider", "event_id", "event_ts", "type_order", "warc_type", "target_uri", "status", "warc_file"]
     rows = members.select(*cols, "indexed").unionByName(
         info.select(*cols).withColumn("indexed", F.lit(False))
