@@ -157,8 +157,7 @@ def write_records(records: DataFrame, out: str, seq_col: str = "seq", max_file_b
     places = with_offsets(stored.select("_row", "warc_file", seq_col, "gz_length"), "warc_file", seq_col)
     if max_file_bytes:
         places = roll_files(places, max_file_bytes)
-    places.select("_row", "warc_file", "new_offset").write.mode("overwrite").parquet(f"{out}/places{part}")
-    places = spark.read.parquet(f"{out}/places{part}")
+    places = places.select("_row", "warc_file", "new_offset")
     write_files(stored.select("_row", "gz").join(places, "_row"), f"{out}/warc{part}", "warc_file", "new_offset") \
         .write.mode("overwrite").parquet(f"{out}/files{part}")
     return stored.drop("gz", "warc_file").join(places, "_row").drop("_row")

@@ -160,18 +160,22 @@ def records_of_members(members) -> Iterator[tuple[int, int, int, str, list, byte
 
 
 def _scan_files(batches):
+    import zipfile
+
     import pandas as pd
 
     for pdf in batches:
-        for path, start, end in zip(pdf["path"], pdf["start"], pdf["end"]):
+        for path, start, end, entry in zip(pdf["path"], pdf["start"], pdf["end"], pdf["deflated_entry"]):
             rows = []
             with open_input(path) as f:
                 stop = None if pd.isna(end) else int(end)
-                first = 0 if pd.isna(start) else int(start)
+                range_start = first = 0 if pd.isna(start) else int(start)
+                if not pd.isna(entry):
+                    f, first, stop = zipfile.ZipFile(f).open(entry), 0, None
                 f.seek(first)
                 split = gzip_members if f.read(2) == b"\x1f\x8b" else plain_records
                 for seq, off, length, version, headers, block in records_of_members(split(f, first, stop)):
-                    rows.append((path, first, seq, off - first, length, version,
+                    rows.append((path, range_start, seq, off - first, length, version,
                                  [{"name": n, "value": v} for n, v in headers], block))
                     if len(rows) >= 256:
                         yield pd.DataFrame(rows, columns=RECORD_SCHEMA.fieldNames())
@@ -210,7 +214,8 @@ def read_warc(files: DataFrame) -> DataFrame:
     """All records of WARC files: one task per file (or per byte range).
 
     ``files`` has a ``path`` column and optional ``start``/``end`` byte
-    bounds (a WARC stored inside a package). Output: path, range_start, seq,
+    bounds (a WARC stored inside a package); ``deflated_entry`` names the
+    package entry to inflate where the WARC is not stored as it is. Output: path, range_start, seq,
     member offset and length (relative to ``start``), version, header
     fields, payload, plus the promoted header columns.
     """
@@ -219,6 +224,7 @@ def read_warc(files: DataFrame) -> DataFrame:
         "path",
         (F.col("start") if "start" in cols else F.lit(None)).cast("long").alias("start"),
         (F.col("end") if "end" in cols else F.lit(None)).cast("long").alias("end"),
+        (F.col("deflated_entry") if "deflated_entry" in cols else F.lit(None)).cast("string").alias("deflated_entry"),
     )
     n = max(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")), 1)
     raw = spec.repartition(n, "path", "start").mapInPandas(_scan_files, RECORD_SCHEMA)

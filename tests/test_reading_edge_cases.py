@@ -59,3 +59,49 @@ def test_s3a_is_s3(monkeypatch):
     monkeypatch.setattr(session, "_from_uri", asked.append)
     session.filesystem("s3a://bucket/key")
     assert asked == ["s3://bucket/key"]
+
+
+def test_deflated_warc_entries_of_a_package(spark, tmp_path):
+    import zipfile
+
+    from arcspark.sources import wacz
+
+    with zipfile.ZipFile(tmp_path / "p.wacz", "w") as package:
+        package.writestr("archive/a.warc.gz", gzip.compress(_record(1, b"one")), zipfile.ZIP_DEFLATED)
+        package.writestr("archive/b.warc", _record(2, b"two") + _record(3, b"three"), zipfile.ZIP_DEFLATED)
+        package.writestr("archive/c.warc", _record(4, b"four"), zipfile.ZIP_STORED)
+    entries = wacz.wacz_entries(spark.createDataFrame([(str(tmp_path / "p.wacz"),)], "wacz_path string"))
+    got = {(r.warc_file, r.seq, bytes(r.payload)) for r in wacz.read_records(entries).collect()}
+    assert got == {("a.warc.gz", 0, b"one"), ("b.warc", 0, b"two"), ("b.warc", 1, b"three"), ("c.warc", 0, b"four")}
+
+
+def test_iso_forms_of_lookup_times(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from arcspark.functions.times import parse_target
+
+    good = ["2024-01-01", "20240101", "20240101T101112", "2024-W01-1", "2024W017", "2024-W52", "2020-W53-7", "2024-01-01T12",
+            "2024-01-01 12:30", "2024-01-01T12:30:15.25+05:30", "20240101T1230-0100", "2024-01-01T00:00:00,123456789Z", "2024-01-01T12+02"]
+    bad = ["2024-13-01", "2024-W54-1", "2023-W53-1", "2024-1-1", " 2024-01-01", "2024-01-01T", "2024-01-01T25:00", "2024-01-01T12.5", "now", "2024-01-01T12:3"]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "t string").select("t", parse_target(F.col("t")).cast("string").alias("ts")).collect()
+
+    def utc(text):
+        time = dt.datetime.fromisoformat(text)
+        return time.astimezone(dt.timezone.utc).replace(tzinfo=None) if time.tzinfo else time
+
+    assert {r.t: r.ts and dt.datetime.fromisoformat(r.ts) for r in rows} == {t: utc(t) for t in good} | dict.fromkeys(bad)
+
+
+def test_spider_names_that_paths_escape_keep_their_index(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from arcspark.plans import archive_io
+
+    for table in ("fetch_events", "collections"):
+        renamed = spark.read.parquet(f"{small_dir}/{table}.parquet").withColumn("spider", F.concat("spider", F.lit(":=%41")))
+        renamed.write.parquet(f"{tmp_path}/{table}.parquet")
+    archive_io.export_to(spark, str(tmp_path), f"{tmp_path}/out").count()
+    indexes = spark.read.parquet(f"{tmp_path}/out/resources").where("path like 'indexes/%'").collect()
+    assert indexes and all(r["bytes"] > 0 for r in indexes)
