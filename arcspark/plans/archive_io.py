@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arcspark.functions import times, warc
-from arcspark.operators import export, package, records as rec, rules
-from arcspark.plans.archive_jobs import _t
+from arcspark.operators import export, package, records as rec, replay as rp, rules
+from arcspark.operators.captures import drop_revisits
+from arcspark.plans.archive_jobs import REPLAY_COLUMNS, _t
 from arcspark.session import work_dir
 from arcspark.sinks import cdxj as cdxj_sink
 from arcspark.sinks import wacz as wacz_sink
@@ -209,6 +210,43 @@ def wacz_roundtrip(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def replay_from(spark: SparkSession, packages: DataFrame, requests: DataFrame, collections: DataFrame, out: str) -> DataFrame:
+    """Requests answered from WACZ files alone: ``packages`` has ``archive_uri`` and ``wacz_path``.
+
+    Packages are asked in ``archive_uri`` order; each answers with its latest
+    response of the URL, found in its index and read by range. Packages that
+    cannot be used are written with the reason to ``{out}/unusable``.
+    """
+    wacz_source.unusable_packages(packages).write.parquet(f"{out}/unusable")
+    usable = packages.join(spark.read.parquet(f"{out}/unusable"), "wacz_path", "left_anti")
+    wacz_source.wacz_entries(usable).write.parquet(f"{out}/usable_entries")
+    entries = spark.read.parquet(f"{out}/usable_entries")
+    lines = wacz_source.index_lines(entries).withColumnRenamed("wacz_path", "archive_uri")
+    caps = drop_revisits(index.captures(lines)).join(requests.select("url"), "url", "left_semi").withColumnRenamed("archive_uri", "wacz_path")
+    latest = caps.groupBy("url", "wacz_path").agg(
+        F.max_by(F.struct("filename", "offset", "length"), F.struct("capture_ts", "filename", "offset")).alias("r")
+    )
+    first = latest.join(usable, "wacz_path").groupBy("url").agg(F.min_by(F.struct("archive_uri", "wacz_path", "r"), "archive_uri").alias("a"))
+    warcs = entries.select("wacz_path", F.col("name").alias("_entry"), "data_offset")
+    located = first.select("url", "a.archive_uri", "a.wacz_path", "a.r.*").join(warcs.withColumn("filename", F.expr("substring(_entry, 9)")).where(
+        F.col("_entry").startswith("archive/")), ["wacz_path", "filename"]).withColumn("_at", F.col("data_offset") + F.col("offset"))
+    got = warc_files.fetch_records(located, "wacz_path", "_at", "length").withColumnRenamed("filename", "warc_file")
+    read = rec.parse_records(got, extra=("url",))
+    answers = read.select(
+        "url", "archive_uri", F.col("warc_file").alias("filename"), "offset",
+        F.col("archive_uri").alias("_ra"), *[F.col(c).alias(f"_r_{c}") for c in rp.RECORD_FACTS],
+    )
+    return rp.replay_against(requests, collections, answers)
+
+
+def replay_packages(spark: SparkSession, d: str) -> DataFrame:
+    """Package each archive, then answer the crawl requests straight from the packages."""
+    out = work_dir(spark, "replay_packages")
+    packages = build_packages(spark, d, out).select("archive_uri", "wacz_path").distinct()
+    requests = _t(spark, d, "crawl_requests").select("request_id", "spider", "url", "flags")
+    return replay_from(spark, packages, requests, _t(spark, d, "collections"), out).select(*REPLAY_COLUMNS)
+
+
 # -------------------------------------------------------------------- export
 
 def _events(spark: SparkSession, d: str) -> DataFrame:

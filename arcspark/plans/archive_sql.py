@@ -558,6 +558,22 @@ SELECT spider, archive_uri, max(capture_ts) AS newest_ts,
 FROM captures LEFT JOIN archive_spiders USING (archive_uri) GROUP BY spider, archive_uri
 HAVING max(capture_ts) < TIMESTAMP '2026-01-01'"""
 
+REPLAY_PACKAGES_SQL = "WITH" + _RECORDS + "," + _CLASSIFIED_REQUESTS + """,
+answers AS (
+  SELECT * FROM records WHERE warc_type = 'response' AND target_uri IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY target_uri
+    ORDER BY archive_uri, date_trunc('second', warc_date) DESC, warc_file DESC, "offset" DESC) = 1
+),
+outcomes AS (
+  SELECT q.request_id, a.*, CASE WHEN q.outcome <> 'pass' THEN q.outcome WHEN a.target_uri IS NULL THEN 'response_not_found'
+    WHEN NOT a.replayable OR a.status IS NULL THEN 'response_not_recognized' ELSE 'hit' END AS outcome
+  FROM classified_requests q LEFT JOIN answers a ON a.target_uri = q.url AND q.outcome = 'pass'
+)
+SELECT request_id, outcome, CASE outcome WHEN 'response_not_found' THEN 404 ELSE status END AS status, protocol,
+  CASE outcome WHEN 'hit' THEN body_sha256 END AS body_sha256, CASE outcome WHEN 'hit' THEN record_id END AS record_id,
+  CASE outcome WHEN 'hit' THEN archive_uri END AS wacz_uri
+FROM outcomes"""
+
 # Query name -> statement, for every job whose result the SQL above states.
 STATEMENTS = {
     "index_ingest": INDEX_INGEST_SQL,

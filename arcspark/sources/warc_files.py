@@ -275,7 +275,7 @@ def _fetch(batches):
                     f.seek(int(key[1]))
                     data = f.read(int(key[2]))
                     try:
-                        version, headers, block = split_record(zlib.decompressobj(31).decompress(data))
+                        version, headers, block = split_record(zlib.decompressobj(31).decompress(data) if data[:2] == b"\x1f\x8b" else data)
                         record = (version, [{"name": n, "value": v} for n, v in headers], block)
                     except (ValueError, zlib.error):
                         pass

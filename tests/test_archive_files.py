@@ -445,3 +445,24 @@ def test_request_lines(spark, folder, con):
     want = [(eid, f"{method} {urlsplit(url).path or '/'} HTTP/1.0") for eid, method, url in events]
     got = rows_of(io_jobs.request_record(spark, folder), ["event_id", "request_line"])
     assert sorted(got) == sorted(want)
+
+
+def test_replay_packages(spark, folder, con):
+    from arcspark.plans.archive_sql import REPLAY_PACKAGES_SQL
+    from conftest import sql_rows
+
+    got = io_jobs.replay_packages(spark, folder)
+    assert_same_rows(rows_of(got, got.columns), sql_rows(con, REPLAY_PACKAGES_SQL, got.columns), got.columns)
+
+
+def test_unusable_packages_are_reported(spark, tmp_path):
+    import zipfile
+
+    from arcspark.sources import wacz
+
+    (tmp_path / "broken").write_bytes(b"no zip")
+    zipfile.ZipFile(tmp_path / "bare", "w").close()
+    with zipfile.ZipFile(tmp_path / "good", "w") as package:
+        package.writestr("indexes/index.cdxj", "")
+    paths = spark.createDataFrame([(str(tmp_path / n),) for n in ("broken", "bare", "good", "absent")], "wacz_path string")
+    assert {r.wacz_path.rsplit("/", 1)[1] for r in wacz.unusable_packages(paths).collect()} == {"broken", "bare", "absent"}
