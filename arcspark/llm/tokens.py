@@ -1,9 +1,14 @@
 """Encode texts with a SentencePiece byte-pair model, and decode them.
 
-A text is cut into words where no piece can span the cut. Each distinct word of
-a task is encoded once: the neighbouring pieces of all words form one table,
-which is joined with the model's table of merges; every word carries out its best
-merge, and so on until none is left. This gives the model's own encoding.
+A text is cut into words where no piece can span the cut. The distinct words of a
+task are encoded together, each once, in a lattice: all substrings are joined with
+the piece table, which gives the edges, and a Viterbi fold over the edges' ends keeps
+the best path to each character.
+
+In a byte-pair model, the order of merges decides which path is best. A piece may
+follow another if no merge over their border comes before the merges that build the
+two. Exactly one path of such pieces reaches each character, and it is the model's
+own encoding.
 
 Characters that the model lacks become byte pieces, as does U+2581, which
 the model would read as a blank; so decoding returns every text exactly.
@@ -12,7 +17,6 @@ the model would read as a blank; so decoding returns every text exactly.
 from __future__ import annotations
 
 import hashlib
-import heapq
 import os
 from dataclasses import dataclass
 
@@ -24,133 +28,172 @@ from pyspark.sql import functions as F
 from arcspark.llm.text_arrays import bound_batches, row_blocks, span_hashes, text_bytes
 
 BLANK = "▁"
-#: Words of more characters are merged one by one with a queue.
-LONG_WORD = 48
 #: Distinct words whose encoding a Python worker remembers.
 REMEMBERED = 2_000_000
+_NEVER = np.iinfo(np.int32).max
 
 
 @dataclass(frozen=True)
 class PieceTable:
-    """The model's pieces as bytes, the piece of each character and byte, and all merges of two pieces.
+    """The model's pieces as bytes, the piece of each character and byte, and two tables for the lattice.
+
+    Prefixes of pieces are numbered. ``longer`` has, sorted, ``prefix * len(pieces) + piece of the
+    next character`` for each prefix that can grow, ``grown`` the prefix that results, and
+    ``complete`` the piece that a prefix is, or -1.
 
-    A merge is found by ``left * len(pieces) + right``; ``rank`` orders merges, lower first.
+    ``pairs`` has, sorted, ``left * len(pieces) + right`` for all pieces that merge, ``rank`` the place
+    of that merge in the order of merges. ``built`` is the merge that builds a piece, 0 for
+    characters, and ``left`` and ``right`` are what it merges.
     """
 
     pieces: list[bytes]
     char_piece: np.ndarray
     byte_piece: np.ndarray
+    longer: np.ndarray
+    grown: np.ndarray
+    complete: np.ndarray
     pairs: np.ndarray
-    merged: np.ndarray
     rank: np.ndarray
+    built: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+
+
+def _last_merge(name: str, ranks: dict[str, int]) -> int:
+    """Where the last merge that builds a piece joins its two parts; 0 if merges never build it."""
+    cuts = list(range(len(name) + 1))
+    while len(cuts) > 3:
+        rank, k = min((ranks.get(name[cuts[k - 1]:cuts[k + 1]], _NEVER), k) for k in range(1, len(cuts) - 1))
+        if rank == _NEVER:
+            return 0
+        del cuts[k]
+    return cuts[1]
 
 
 def load_pieces(model_file: str) -> PieceTable:
-    """Read the piece table of a byte-pair model with byte fallback and no text normalisation."""
+    """Read a byte-pair model with byte fallback and no text normalisation; all characters in its pieces must be pieces."""
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     n = model.get_piece_size()
-    names = [model.id_to_piece(i) for i in range(n)]
+    names = [model.id_to_piece(i).replace(BLANK, " ") for i in range(n)]
     plain = {name: i for i, name in enumerate(names) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))}
-    byte_piece = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int32)
+    order = {score: k for k, score in enumerate(sorted({model.get_score(i) for i in plain.values()}, reverse=True), 1)}
+    ranks = {name: order[model.get_score(i)] for name, i in plain.items()}
+
     char_piece = np.full(0x110000, -1, np.int32)
-    scores = np.array([model.get_score(i) for i in range(n)])
-    ranks = np.unique(-scores, return_inverse=True)[1]
-    rows = []
+    built, left, right = np.zeros(n, np.int32), np.full(n, -1, np.int32), np.full(n, -1, np.int32)
+    prefixes, complete, longer, pairs = {"": 0}, [-1], {}, {}
     for name, i in plain.items():
-        if len(name) == 1:
-            char_piece[ord(" " if name == BLANK else name)] = i
         for cut in range(1, len(name)):
-            left, right = plain.get(name[:cut]), plain.get(name[cut:])
-            if left is not None and right is not None:
-                rows.append((left * n + right, i, ranks[i]))
-    table = np.array(sorted(rows), np.int64).reshape(-1, 3)
-    data = [name.replace(BLANK, " ").encode() if name in plain else b"" for name in names]
+            if name[:cut] in plain and name[cut:] in plain:
+                pairs[plain[name[:cut]] * n + plain[name[cut:]]] = ranks[name]
+        if len(name) == 1:
+            char_piece[ord(name)] = i
+        elif cut := _last_merge(name, ranks):
+            built[i], left[i], right[i] = ranks[name], plain[name[:cut]], plain[name[cut:]]
+        else:  # never in an encoding
+            continue
+        for size in range(1, len(name) + 1):
+            if name[:size] not in prefixes:
+                longer[prefixes[name[:size - 1]] * n + plain[name[size - 1]]] = prefixes[name[:size]] = len(prefixes)
+                complete.append(-1)
+        complete[prefixes[name]] = i
+
+    byte_piece = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int32)
+    data = [name.encode() if name in plain else b"" for name in names]
     for b, i in enumerate(byte_piece):
         data[i] = bytes([b])
-    return PieceTable(data, char_piece, byte_piece, table[:, 0].copy(), table[:, 1].copy(), table[:, 2].copy())
-
-
-def _join(table: PieceTable, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The merge of each pair and its rank; no merge has the highest rank."""
-    key = np.where((left >= 0) & (right >= 0), left.astype(np.int64) * len(table.pieces) + right, -1)
-    at = np.minimum(np.searchsorted(table.pairs, key), len(table.pairs) - 1)
-    found = table.pairs[at] == key
-    return np.where(found, table.merged[at], -1), np.where(found, table.rank[at], np.iinfo(np.int32).max)
-
-
-def _merge_long(table: PieceTable, symbols: list[int]) -> list[tuple[int, int]]:
-    """``(piece, first character)`` of one word after all merges, best first."""
-    n = len(table.pieces)
-    before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
-    queue: list[tuple[int, int, int, int, int]] = []
-
-    def look(lefts: list[int]) -> None:
-        pairs = [(i, after[i]) for i in lefts if 0 <= i and after[i] < len(symbols)]
-        if pairs:
-            merged, rank = _join(table, np.array([symbols[i] for i, _ in pairs]), np.array([symbols[j] for _, j in pairs]))
-            for (i, j), piece, r in zip(pairs, merged.tolist(), rank.tolist()):
-                if piece >= 0:
-                    heapq.heappush(queue, (r, i, symbols[i], symbols[j], piece))
-
-    look(list(range(len(symbols) - 1)))
-    gone = [False] * len(symbols)
-    while queue:
-        _, i, left, right, piece = heapq.heappop(queue)
-        j = after[i]
-        if gone[i] or j >= len(symbols) or symbols[i] != left or symbols[j] != right:
-            continue
-        symbols[i], gone[j], after[i] = piece, True, after[j]
-        if after[j] < len(symbols):
-            before[after[j]] = i
-        look([before[i], i])
-    return [(s, i) for i, s in enumerate(symbols) if not gone[i]]
+    columns = lambda table: (np.array(sorted(table), np.int64), np.array([table[k] for k in sorted(table)], np.int32))
+    return PieceTable(data, char_piece, byte_piece, *columns(longer), np.array(complete, np.int32), *columns(pairs), built, left, right)
+
+
+def _look_up(keys: np.ndarray, values: np.ndarray, key: np.ndarray, missing: int) -> np.ndarray:
+    at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+    return np.where(keys[at] == key, values[at], np.int32(missing))
+
+
+def _edges(table: PieceTable, chars: np.ndarray, word_end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All pieces in all words: ``(start, stop, piece)``; a character without a piece is an edge with piece -1."""
+    start = np.arange(len(chars))
+    lacking = start[chars < 0]
+    found = [(lacking, lacking + 1, chars[lacking])]
+    start, prefix, size = start[chars >= 0], np.zeros((chars >= 0).sum(), np.int64), 0
+    while len(start):
+        prefix = _look_up(table.longer, table.grown, prefix * len(table.pieces) + chars[start + size], -1)
+        size += 1
+        start, prefix = start[prefix >= 0], prefix[prefix >= 0].astype(np.int64)
+        piece = table.complete[prefix]
+        found.append((start[piece >= 0], start[piece >= 0] + size, piece[piece >= 0]))
+        more = start + size < word_end[start]
+        start, prefix = start[more], prefix[more]
+        more = chars[start + size] >= 0
+        start, prefix = start[more], prefix[more]
+    return tuple(np.concatenate(column) for column in zip(*found))
+
+
+def _may_follow(table: PieceTable, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Whether each ``right`` piece may follow its ``left`` one.
+
+    The merges that build the two are undone, latest first. Whatever then meets at the
+    border must not merge before the next of them is due; of equal merges, the left comes first.
+    """
+    may = np.ones(len(left), bool)
+    at = np.flatnonzero((left >= 0) & (right >= 0))
+    left, right = left[at], right[at]
+    left_due = right_due = np.full(len(at), _NEVER, np.int32)
+    while len(at):
+        left_built, right_built = table.built[left], table.built[right]
+        merge = _look_up(table.pairs, table.rank, left.astype(np.int64) * len(table.pieces) + right, _NEVER)
+        merge = np.maximum(merge, np.maximum(left_built, right_built))  # not before both are built
+        crossed = (merge < left_due) & (merge <= right_due)
+        may[at[crossed]] = False
+        undo_right = right_built >= left_built
+        left_due, right_due = np.where(undo_right, left_due, left_built), np.where(undo_right, right_built, right_due)
+        left, right = np.where(undo_right, left, table.right[left]), np.where(undo_right, table.left[right], right)
+        on = ~crossed & (left >= 0) & (right >= 0)
+        at, left, right, left_due, right_due = at[on], left[on], right[on], left_due[on], right_due[on]
+    return may
 
 
 def encode_words(table: PieceTable, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pieces of each word ``data[start:end]``: ``(pieces, bounds)``."""
     size = ends - starts
-    place = np.arange(size.sum()) + np.repeat(starts - np.cumsum(size) + size, size)
-    text = data[place]
-    word = np.repeat(np.arange(len(starts)), size)
+    text = data[_ranges(starts, size)]
     head = np.flatnonzero((text & 0xC0) != 0x80)
-    codes = np.frombuffer(text.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
-    symbols, word_of = table.char_piece[codes].astype(np.int64), word[head]
-    length = np.bincount(word_of, minlength=len(starts))
-    first = np.cumsum(length) - length
-    alive = np.ones(len(symbols), bool)
-
-    for w in np.flatnonzero(length > LONG_WORD):
-        part = slice(first[w], first[w] + length[w])
-        merged = _merge_long(table, symbols[part].tolist())
-        alive[part] = False
-        at = first[w] + np.array([i for _, i in merged])
-        symbols[at], alive[at] = [s for s, _ in merged], True
-
-    at = np.flatnonzero(length[word_of] <= LONG_WORD)
-    while len(at) > 1:
-        piece, rank = _join(table, symbols[at[:-1]], symbols[at[1:]])
-        rank = np.where(word_of[at[:-1]] == word_of[at[1:]], rank, np.iinfo(np.int32).max)
-        # the best merge of each word, the first of equals
-        group = np.flatnonzero(np.concatenate(([True], word_of[at[1:]] != word_of[at[:-1]])))
-        order = np.append(rank, np.iinfo(np.int32).max).astype(np.int64) * (len(at) + 1) + np.arange(len(at))
-        best = np.minimum.reduceat(order, group)
-        best = best[best < np.int64(np.iinfo(np.int32).max) * (len(at) + 1)] % (len(at) + 1)
-        symbols[at[best]] = piece[best]
-        alive[at[best + 1]] = False
-        active = np.zeros(len(starts), bool)
-        active[word_of[at[best]]] = True
-        at = at[alive[at] & active[word_of[at]]]
+    chars = table.char_piece[np.frombuffer(text.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)]
+    word_stop = np.searchsorted(head, np.cumsum(size))
+    start, stop, piece = _edges(table, chars, np.repeat(word_stop, np.diff(word_stop, prepend=0)))
+
+    # where no edge spans a border, paths begin anew
+    spans = np.cumsum(np.bincount(start + 1, minlength=len(chars) + 2) - np.bincount(stop, minlength=len(chars) + 2))
+    border = np.flatnonzero(spans[:len(chars)] == 0)
+    origin = border[np.searchsorted(border, start, "right") - 1]
+
+    # the fold: all edges that end at the same distance from their origin, for all words at once
+    last, came_from = np.full(len(chars) + 1, -1, np.int32), np.zeros(len(chars) + 1, np.int64)
+    order = np.argsort(stop - origin, kind="stable")
+    for edges in np.split(order, np.cumsum(np.bincount(stop - origin))[:-1]):
+        before = np.where(start[edges] == origin[edges], -1, last[start[edges]])
+        kept = edges[_may_follow(table, before, piece[edges])]
+        last[stop[kept]], came_from[stop[kept]] = piece[kept], start[kept]
+
+    # back along the paths, from the ends of all at once
+    on_path = np.zeros(len(chars) + 1, bool)
+    at = np.append(border[1:], len(chars)) if len(chars) else border
+    while len(at):
+        on_path[at] = True
+        at = came_from[at]
+        at = at[spans[at] > 0]
+    stops = np.flatnonzero(on_path)
+    path, first = last[stops], came_from[stops]
 
     # characters without a piece become their bytes
-    left = np.flatnonzero(alive)
-    head_end = np.append(head[1:], len(text))
-    count = np.where(symbols[left] < 0, head_end[left] - head[left], 1)
-    owner = np.repeat(np.arange(len(left)), count)
-    step = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-    ids = np.where(symbols[left][owner] < 0, table.byte_piece[text[np.minimum(head[left][owner] + step, max(len(text) - 1, 0))]], symbols[left][owner])
-    return ids.astype(np.int32), np.searchsorted(word_of[left][owner], np.arange(len(starts) + 1))
+    head = np.append(head, len(text))
+    count = np.where(path < 0, head[stops] - head[first], 1)
+    ids = np.repeat(path, count)
+    ids[ids < 0] = table.byte_piece[text[_ranges(head[first[path < 0]], count[path < 0])]]
+    return ids, np.concatenate(([0], np.cumsum(count)))[np.searchsorted(stops, np.concatenate(([0], word_stop)), "right")]
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
