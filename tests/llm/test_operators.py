@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 
 import pytest
@@ -17,6 +18,12 @@ def _text(start: int, n: int) -> str:
     return " ".join(f"{WORDS[(start * 7 + k * k) % 16]}{(start + k) % 23}" for k in range(n))
 
 
+def _letters(n: int) -> list[str]:
+    """Made-up words of few different letters, in which very many pieces overlap."""
+    chance = random.Random(5)
+    return ["".join(chance.choices("aeinorst", k=60)) for _ in range(n)]
+
+
 def _docs(spark, texts):
     """Made-up documents with repeated rows, nulls and columns whose names operators use themselves."""
     rows = [(i, t, "x", 1) for i, t in enumerate(texts)]
@@ -90,7 +97,7 @@ def test_tokens_are_the_models_and_decode_exactly(spark):
     sentencepiece = pytest.importorskip("sentencepiece")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
-    texts = ["Hello  world", " a\n\nb\tc  ", "é ü😀", "", "ab" * 500 + " 漢字かな" * 50, _text(4, 200)]
+    texts = ["Hello  world", " a\n\nb\tc  ", "é ü😀", "", "ab" * 500 + " 漢字かな" * 50, _text(4, 200), "a" * 700, "    " * 9 + "==" * 40, *_letters(40)]
     table = spark.sparkContext.broadcast(tokens.load_pieces(path))
     rows = tokens.tokenise(_docs(spark, [*texts, "a ▁ b"]), path).withColumn("back", tokens.decode(F.col("token_ids"), table)).collect()
     for r in rows:
