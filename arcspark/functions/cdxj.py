@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 # that count as blanks when lines are stripped.
 _WS = r"[\s\x{1c}-\x{1f}]"
 
-# The grammar of one stripped line; groups: 1 surt, 2 host, 3 path, 4 query,
-# 5 datetime, 6 JSON data.
+# The grammar of one stripped line: surt (host, path, query), datetime, JSON data.
 LINE_PATTERN = (
     r"(?Ud)^(([^)\s]+)\)([^?\s]+)?(?:\?(\S+))?)"
     r"\s(\d{14}(?:\d{3})?)"
@@ -43,9 +42,17 @@ def matches(text: Column) -> Column:
     return F.coalesce(text.rlike(LINE_PATTERN), F.lit(False))
 
 
-def group(text: Column, idx: int) -> Column:
-    """Group ``idx`` of the line grammar; '' when the group is absent."""
-    return F.regexp_extract(text, LINE_PATTERN, idx)
+def fields(text: Column) -> Column:
+    """``[surt, datetime, JSON data]`` of a line that has the grammar: only the data may hold blanks."""
+    return F.split(text, r"(?U)\s", 3)
+
+
+def surt_parts(surt: Column) -> dict[str, Column]:
+    """host, path and query of a SURT key ``host)path?query``; '' for an absent part."""
+    host = F.substring_index(surt, ")", 1)
+    rest = F.substring(surt, F.length(host) + 2, F.length(surt))
+    path = F.substring_index(rest, "?", 1)
+    return {"host": host, "path": path, "query": F.substring(rest, F.length(path) + 2, F.length(rest))}
 
 
 def data_map(json_text: Column) -> Column:

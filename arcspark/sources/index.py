@@ -37,7 +37,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         cdxj.matches(F.col("_text")).alias("_match"),
     ).select(
         "*",
-        F.when(F.col("_match"), cdxj.data_map(cdxj.group(F.col("_text"), 6))).alias("data"),
+        F.when(F.col("_match"), cdxj.fields(F.col("_text"))).alias("_fields"),
+    ).select(
+        "*",
+        F.coalesce(F.col("_fields")[0], F.lit("")).alias("surt"),
+        F.coalesce(F.col("_fields")[1], F.lit("")).alias("datetime"),
+        cdxj.data_map(F.col("_fields")[2]).alias("data"),
     )
     data = F.col("data")
     reason = (
@@ -46,16 +51,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(data.isNull(), F.lit("bad_json"))
         .when(~F.map_contains_key(data, "url"), F.lit("no_url"))
     )
-    dt = cdxj.group(F.col("_text"), 5)
     return parsed.select(
         *[c for c in lines.columns],
         reason.alias("reason"),
-        cdxj.group(F.col("_text"), 1).alias("surt"),
-        cdxj.group(F.col("_text"), 2).alias("host"),
-        cdxj.group(F.col("_text"), 3).alias("path"),
-        cdxj.group(F.col("_text"), 4).alias("query"),
-        dt.alias("datetime"),
-        cdxj.capture_ts(dt).alias("capture_ts"),
+        "surt",
+        *[part.alias(name) for name, part in cdxj.surt_parts(F.col("surt")).items()],
+        "datetime",
+        cdxj.capture_ts(F.col("datetime")).alias("capture_ts"),
         data["url"].alias("url"),
         data["mime"].alias("mime"),
         data["status"].alias("status"),
