@@ -6,6 +6,10 @@ A text's language is the codeword with the least total loss, each position
 weighing as much as its classifier is sure, so some wrong positions are
 outvoted. When the two best codewords are nearly as good, the text is ambiguous.
 
+One codeword always comes out best, also for letter noise and for languages the
+model never saw. So each text also gets a fit: how usual its trigrams are in the
+language found, 1 for that language's own texts and 0 for evenly drawn letters.
+
 The classifiers are log-odds of smoothed trigram rates. The rates come from one
 count over all labelled texts: each task adds up its own table first, and the
 tables that meet in the shuffle have ``languages x buckets`` rows at most.
@@ -25,16 +29,17 @@ from pyspark.sql import functions as F
 from arcspark.llm.text_arrays import ascii_lower, bound_batches, per_row, row_blocks, text_bytes
 
 UNDETERMINED = "und"
-RESULT = "struct<language: string, score: double, ambiguous: boolean>"
+RESULT = "struct<language: string, score: double, ambiguous: boolean, fit: double>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``codewords``: languages x positions of +-1; ``weights``: positions x buckets of log-odds."""
+    """``codewords``: languages x positions of +-1; ``weights``: positions x buckets of log-odds; ``usual``: languages x buckets, what a trigram adds to the fit."""
 
     languages: tuple[str, ...]
     codewords: np.ndarray
     weights: np.ndarray
+    usual: np.ndarray
 
 
 def codewords(n: int) -> np.ndarray:
@@ -102,37 +107,42 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "lang", buckets: i
     rates = (counts + 0.5) / (counts.sum(axis=1, keepdims=True) + 0.5 * buckets)
     code = codewords(len(languages))
     weights = [np.log(rates[sign > 0].mean(axis=0)) - np.log(rates[sign < 0].mean(axis=0)) for sign in code.T]
-    return LanguageModel(languages, code, np.array(weights, np.float32).reshape(code.shape[1], buckets))
+    heights = np.log(rates)
+    even, own = heights.mean(axis=1, keepdims=True), (rates * heights).sum(axis=1, keepdims=True)
+    return LanguageModel(languages, code, np.array(weights, np.float32).reshape(code.shape[1], buckets), ((heights - even) / (own - even)).astype(np.float32))
 
 
 def identify(text: Column, model: LanguageModel, tie: float = 0.05) -> Column:
-    """Struct of ``language``, ``score`` (0 to 1) and ``ambiguous`` for a text column.
+    """Struct of ``language``, ``score`` (0 to 1), ``ambiguous`` and ``fit`` for a text column.
 
-    Null texts and texts without a letter are ``und`` with score 0. A text is
+    Null texts and texts without a letter are ``und`` with score and fit 0. A text is
     ambiguous when the second-best codeword's share is within ``tie`` of the best.
     """
     names = pa.array(model.languages, pa.string())
     buckets = model.weights.shape[1]
 
     def decode(texts: pa.Array) -> pa.Array:
-        margins = np.zeros((len(texts), len(model.weights)))
+        loss, fits = np.zeros((len(texts), len(names))), np.zeros(len(texts))
         for a, b in row_blocks(texts):
             bucket, bounds = _trigrams(texts[a:b], buckets)
             # evidence grows with the root of the length, as neighbouring trigrams are not independent
-            scale = np.sqrt(np.maximum(np.diff(bounds), 1))
+            length = np.maximum(np.diff(bounds), 1)
+            margins = np.zeros((b - a, len(model.weights)))
             for k, weights in enumerate(model.weights):
-                margins[a:b, k] = per_row(np.add, weights[bucket], bounds, 0) / scale
-        loss = np.stack([np.logaddexp(0, -margins * word).sum(axis=1) for word in model.codewords], axis=1)
+                margins[:, k] = per_row(np.add, weights[bucket], bounds, 0) / np.sqrt(length)
+            loss[a:b] = np.stack([np.logaddexp(0, -margins * word).sum(axis=1) for word in model.codewords], axis=1)
+            best = np.repeat(loss[a:b].argmin(axis=1), np.diff(bounds))
+            fits[a:b] = per_row(np.add, model.usual[best, bucket], bounds, 0) / length
         share = np.exp(loss.min(axis=1, keepdims=True) - loss)
         share /= share.sum(axis=1, keepdims=True)
         ranked = np.sort(share, axis=1)
         close = ranked[:, -1] - ranked[:, -2] < tie if share.shape[1] > 1 else np.zeros(len(share), bool)
         return pa.StructArray.from_arrays(
-            [names.take(pa.array(share.argmax(axis=1))), pa.array(share.max(axis=1)), pa.array(close)],
-            names=["language", "score", "ambiguous"],
+            [names.take(pa.array(loss.argmin(axis=1))), pa.array(share.max(axis=1)), pa.array(close), pa.array(fits)],
+            names=["language", "score", "ambiguous", "fit"],
         )
 
-    unknown = F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"), F.lit(True).alias("ambiguous"))
+    unknown = F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"), F.lit(True).alias("ambiguous"), F.lit(0.0).alias("fit"))
     if not model.languages:
         return unknown
     return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), F.arrow_udf(decode, RESULT)(text)).otherwise(unknown)
@@ -143,14 +153,18 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def with_known_language(docs: DataFrame, text: str = "text", label: str = "lang") -> DataFrame:
-    """The documents whose language can be told; those without a letter go. Learns from the labels at hand.
+def with_known_language(docs: DataFrame, text: str = "text", label: str = "lang", least_fit: float = 0.6) -> DataFrame:
+    """The documents whose language can be told. Learns from the labels at hand.
 
-    Where no document is labelled, nothing can be told apart and only texts without letters go.
+    Texts without a letter go, and so do those that are ambiguous or whose fit is
+    under ``least_fit``: letter noise and languages that no label names. Where no
+    document is labelled, nothing can be told apart and only texts without letters go.
     """
     model = fit(docs, text, label)
-    found = identify(F.col(text), model)["language"] != UNDETERMINED if model.languages else F.col(text).rlike(r"\p{L}")
-    return docs.where(found)
+    if not model.languages:
+        return docs.where(F.col(text).rlike(r"\p{L}"))
+    found = identify(F.col(text), model)
+    return docs.where((found["language"] != UNDETERMINED) & ~found["ambiguous"] & (found["fit"] >= least_fit))
 
 
 def document_languages(spark, tables_dir: str) -> DataFrame:

@@ -93,6 +93,18 @@ def test_languages_of_held_out_texts(spark):
     assert language_id.with_known_language(docs.limit(0)).count() == 0
 
 
+def test_only_texts_in_a_known_language_stay(spark):
+    made = {"aa": "lorem ipsum dolor sit amet", "bb": "kweq zzyx vrrp qwop jjik", "cc": "ona muna tolo keli sewi"}
+    said = lambda lang, k: " ".join(made[lang].split()[(k + j * j) % 5] for j in range(6))
+    labelled = [(k, said(lang, k), lang) for k in range(30) for lang in made]
+    # clean texts without a label, then made-up ones in no known language, of letter noise, and without letters
+    clean = [(100 + k, said(lang, k + 3) + ".", None) for k, lang in enumerate(made)]
+    odd = ["hyvää huomenta ystävä, tänään paistaa", "xkcd fjgh bnvm tyru ghfj dkslw", "Это другой язык", "12 !"]
+    docs = spark.createDataFrame([*labelled, *clean, *[(200 + k, t, None) for k, t in enumerate(odd)]], "doc_id long, text string, lang string")
+    left = [r["doc_id"] for r in language_id.with_known_language(docs).where("lang is null").collect()]
+    assert sorted(left) == [100, 101, 102]
+
+
 def test_tokens_are_the_models_and_decode_exactly(spark):
     sentencepiece = pytest.importorskip("sentencepiece")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
