@@ -1,7 +1,8 @@
 """Recognise licences in texts by their sentences.
 
-Sentences are normalised and looked up among known licence sentences, each of
-which has an identifier. Ordered rules then read the sequence of identifiers:
+Texts are normalised to words and the places where sentences or lines end. Known
+licence sentences, each of which has an identifier, are found from one such
+place to another; a colon or an abbreviation within them may look like an end too. Ordered rules then read the sequence of identifiers:
 the first rule that finds its sequence names the licence and uses it up, so a
 longer licence is not reported again as a shorter one that it contains.
 """
@@ -73,18 +74,23 @@ def _normal(sentence: str) -> str:
     return re.sub("[^a-z0-9]+", " ", sentence.lower()).strip()
 
 
+def _pattern(sentences: list[str]) -> str:
+    """Matches whole sentences in a text of words, with a line end wherever a sentence or a line may end."""
+    return f"(?<![^\\n])(?:{'|'.join(_normal(s).replace(' ', '[ \\n]') for s in sentences)})(?![^\\n])"
+
+
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known licence sentences in a text, in order.
 
     Single lines count as sentences too, as notices often stand without a full stop.
     """
-    pairs = [x for name, known in SENTENCES.items() for one in known for x in (F.lit(_normal(one)), F.lit(name))]
-    table = F.create_map(*pairs)
-    normal = lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " "))
-    known = lambda s: F.element_at(table, normal(s))
-    read = lambda s: F.when(known(s).isNotNull(), F.array(known(s))).otherwise(F.filter(F.transform(F.split(s, "\n"), known), lambda x: x.isNotNull()))
-    likely = F.filter(F.split(text, _BREAK), lambda s: s.rlike(HINT))
-    return F.when(text.rlike(HINT), F.flatten(F.transform(likely, read))).otherwise(F.array().cast("array<string>"))
+    known = {one: name for name, sentences in SENTENCES.items() for one in sentences}
+    table = F.create_map(*[F.lit(x) for one, name in known.items() for x in (_normal(one), name)])
+    words = F.regexp_replace(F.regexp_replace(F.lower(text), _BREAK, "\n"), "[^a-z0-9\n]+", " ")
+    lines = F.trim(F.regexp_replace(words, " ?\n[ \n]*", "\n"))
+    found = F.regexp_extract_all(lines, F.lit(_pattern(sorted(known, key=len, reverse=True))), F.lit(0))
+    read = F.transform(found, lambda s: F.element_at(table, F.translate(s, "\n", " ")))
+    return F.when(text.rlike(HINT), read).otherwise(F.array().cast("array<string>"))
 
 
 def licences(ids: Column) -> Column:

@@ -149,6 +149,15 @@ def test_licence_rules_take_the_most_specific(spark):
     assert got == {0: ["BSD-3-Clause"], 1: ["MIT"], 2: [], None: []}
 
 
+def test_every_licence_sentence_is_found(spark):
+    known = [(name, one) for name, sentences in licences.SENTENCES.items() for one in sentences]
+    texts = [f"Some words before. {one} Some words after." if one[-1] in ".:;" else f"Some words before\n{one}\nSome words after" for _, one in known]
+    wrapped = "# Copyright (C) A. Person\n# This program is free software: you can\n# " + licences.SENTENCES["gpl-3-name"][2].split("you can ")[1].replace(" the ", "\n# the ")
+    got = {r["doc_id"]: (r["sentences"], r["licences"]) for r in licences.scan(_docs(spark, [*texts, wrapped, "This program is free software: read on."])).collect()}
+    assert [got[k][0] for k in range(len(known))] == [[name] for name, _ in known]
+    assert got[len(known)][1] == ["GPL-3.0"] and got[len(known) + 1] == ([], [])
+
+
 @pytest.mark.parametrize("range_bytes", [300, 1 << 20])
 def test_archives_read_in_ranges(spark, tmp_path, range_bytes):
     long = "<p>é</p>" * 40
