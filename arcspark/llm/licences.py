@@ -48,6 +48,8 @@ SENTENCES = {
     "cc-by-sa-4-name": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "cc-by-4-name": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
 }
+#: Stands for any name in the known sentences, as publishers put their own there.
+HOLDER = "the copyright holder"
 #: Licences by the sequence of sentences that makes them, most specific first.
 RULES = (
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")),
@@ -76,7 +78,10 @@ def _normal(sentence: str) -> str:
 
 def _pattern(sentences: list[str]) -> str:
     """Matches whole sentences in a text of words, with a line end wherever a sentence or a line may end."""
-    return f"(?<![^\\n])(?:{'|'.join(_normal(s).replace(' ', '[ \\n]') for s in sentences)})(?![^\\n])"
+    # a name ends before the sentence could begin again, so that repeated beginnings are read once
+    name = "(?:(?!neither[ \\n]the)[a-z0-9 \\n])*?"
+    known = "|".join(_normal(s).replace(f" {HOLDER} ", " HOLDER ").replace(" ", "[ \\n]").replace("HOLDER[ \\n]", name) for s in sentences)
+    return f"(?<![^\\n])(?:{known})(?![^\\n])"
 
 
 def sentence_ids(text: Column) -> Column:
@@ -89,7 +94,8 @@ def sentence_ids(text: Column) -> Column:
     words = F.regexp_replace(F.regexp_replace(F.lower(text), _BREAK, "\n"), "[^a-z0-9\n]+", " ")
     lines = F.trim(F.regexp_replace(words, " ?\n[ \n]*", "\n"))
     found = F.regexp_extract_all(lines, F.lit(_pattern(sorted(known, key=len, reverse=True))), F.lit(0))
-    read = F.transform(found, lambda s: F.element_at(table, F.translate(s, "\n", " ")))
+    named = [(_pattern([one]), name) for one, name in known.items() if HOLDER in one]
+    read = F.transform(found, lambda s: F.coalesce(F.element_at(table, F.translate(s, "\n", " ")), *[F.when(s.rlike(pattern), name) for pattern, name in named]))
     return F.when(text.rlike(HINT), read).otherwise(F.array().cast("array<string>"))
 
 

@@ -149,6 +149,14 @@ def test_licence_rules_take_the_most_specific(spark):
     assert got == {0: ["BSD-3-Clause"], 1: ["MIT"], 2: [], None: []}
 
 
+@pytest.mark.parametrize("holder", ["the University", "Example Inc.", "the Institute of Rivers,\n   its departments", "東京"])
+def test_the_endorsement_clause_may_name_anyone(spark, holder):
+    bsd = [licences.SENTENCES[k][0] for k in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")]
+    text = "\n* ".join(bsd).replace("the copyright holder", holder)
+    got = {r["doc_id"]: r["licences"] for r in licences.scan(_docs(spark, [text, "\n".join(bsd[:3]) + "\nNeither the name of the river nor the sea."])).collect()}
+    assert got == {0: ["BSD-3-Clause"], 1: ["BSD-2-Clause"], None: []}
+
+
 def test_every_licence_sentence_is_found(spark):
     known = [(name, one) for name, sentences in licences.SENTENCES.items() for one in sentences]
     texts = [f"Some words before. {one} Some words after." if one[-1] in ".:;" else f"Some words before\n{one}\nSome words after" for _, one in known]
