@@ -9,7 +9,8 @@ the share of the identifier's information that the term carries,
     PMI(term, identifier) / IC(identifier) = 1 - log p(identifier | term) / log p(identifier),
 
 which is 1 if the term occurs nowhere else. Terms over a threshold are
-generalised to their initial, or removed where the initial discloses too much.
+generalised to their initial, or removed where the initial discloses too much,
+wherever they stand in a text that holds the identifier.
 
 All of it is DataFrame expressions; positions are code points, ends exclusive.
 """
@@ -122,6 +123,24 @@ def _word_counts(docs: DataFrame, text: str) -> DataFrame:
     return tokens.select(F.lower(F.regexp_extract("token", TERM, 0)).alias("term"), "n").where("term <> ''").groupBy("term").agg(F.sum("n").alias("n"))
 
 
+def _places(found: DataFrame, near: DataFrame, disclosing: DataFrame) -> DataFrame:
+    """Every place of a disclosing term in the texts that hold its identifier: ``id, text_hash, start, stop, shown``.
+
+    Only texts with such a pair are searched. Terms that touch an identifier are
+    no words of the whole text; their places are those in ``near``.
+    """
+    texts = found.where("body is not null")
+    held = texts.select("id", "text_hash", F.explode(F.array_distinct(F.transform(F.concat(*KINDS), lambda s: F.lower(s["value"])))).alias("identifier"))
+    terms = held.join(disclosing, "identifier").groupBy(F.col("id").alias("of_id"), F.col("text_hash").alias("of_hash"), "term").agg(F.min("shown").alias("shown")).checkpoint()
+    same = F.col("id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_hash"))
+    lists = terms.groupBy("of_id", "of_hash").agg(F.map_from_entries(F.collect_list(F.struct("term", "shown"))).alias("terms"))
+    words = texts.select("id", "text_hash", "body").join(lists, same).withColumn("words", matches(F.col("body"), TERM))
+    hits = words.select("id", "text_hash", "terms", F.explode(F.filter("words", lambda s: F.map_contains_key("terms", F.lower(s["value"])))).alias("s"))
+    anywhere = hits.select("id", "text_hash", "s.start", "s.stop", F.element_at("terms", F.lower("s.value")).alias("shown"))
+    touching = near.withColumnRenamed("term", "near_term").join(terms, same & (F.col("near_term") == F.col("term")))
+    return anywhere.union(touching.select("id", "text_hash", "start", "stop", "shown")).distinct()
+
+
 def find(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Direct identifiers per row: ``id``, ``text_hash``, one array of spans per kind, and ``body`` where there are any.
 
@@ -134,7 +153,7 @@ def find(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def disclosing_terms(docs: DataFrame, found: DataFrame, text: str = "text", threshold: float = 0.8, contexts: int = 3) -> DataFrame:
-    """Places where a term near an identifier of ``found`` discloses it: ``id, text_hash, start, stop, shown``.
+    """Places of terms that disclose an identifier of ``found`` in the same text: ``id, text_hash, start, stop, shown``.
 
     A term counts if it stands near the same identifier in at least ``contexts``
     different contexts (copies of a text are one) and carries at least
@@ -163,7 +182,7 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, text: str = "text", thre
         .where(share(F.col("together"), F.col("n")) >= threshold)
         .select("identifier", "term", F.when(share(F.col("together_initial"), F.col("n_initial")) < threshold, F.concat(F.upper("initial"), F.lit("."))).otherwise("").alias("shown"))
     )
-    return near.join(disclosing, ["identifier", "term"]).select("id", "text_hash", "start", "stop", "shown").distinct().checkpoint()
+    return _places(found, near, disclosing).checkpoint()
 
 
 def sanitise(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8, contexts: int = 3) -> DataFrame:

@@ -72,6 +72,18 @@ def test_personal_data_and_what_discloses_it(spark):
     assert got[5] == "call [PHONE] or [IP], not 1.2.3.999"
 
 
+def test_disclosing_terms_go_from_the_whole_text(spark):
+    # made-up names and addresses
+    address, far = "marta.q@mail.example", "one two three four five six seven"
+    texts = [f"{g} Marta wrote from {address} {'abcd'[k] * 5}" for k, g in enumerate(["Hello", "Dear", "Thanks", "Regards"])]
+    texts += [f"{texts[0]} {far} and Marta, again", f"Marta said {far} {address}", f"Marta said {far}", "moon mill many " * 3000, "they wrote from home " * 60]
+    docs = _docs(spark, texts)
+    got = {r["doc_id"]: r["text"] for r in personal_data.sanitise(docs).collect()}
+    assert got[4] == f"Hello M. wrote from [EMAIL] aaaaa {far} and M., again"
+    assert got[5] == f"M. said {far} [EMAIL]"
+    assert got[6] == texts[6]
+
+
 def test_identifier_positions_match_plain_patterns(spark):
     texts = ["a@b.c_d@e.f x@y", "1.2.3.4.5.6.7.8 é 9.9.9.9", "4539 1488 0343 6467 4539148803436467 1", "@@a@b.com.x@y.z"]
     plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+){3}"}
