@@ -1,10 +1,11 @@
 """Write pages as WARC files, and read WARC files in byte ranges.
 
-Every record is a gzip member of its own, so a reader can start anywhere: a task
+Every record is written as a gzip member of its own, so a reader can start anywhere: a task
 scans its byte range for the gzip magic number, takes a candidate for real once
 it decodes to a WARC header, and from then on goes from member to member. It owns
-the records that start inside its range, wherever they end. Large files are
-thus read by many tasks without an index.
+the members that start inside its range, wherever they end, with all records in
+them. Large files are thus read by many tasks without an index; only a member of
+many records is read by one.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -112,17 +113,51 @@ def _next_member(file, start: int, stop: int, size: int) -> int | None:
     return None
 
 
-def _read_member(file, offset: int) -> tuple[bytes, int]:
-    """The decoded member at ``offset``, and where it ends."""
+def _record_end(data: bytearray) -> int | None:
+    """Where the record at the start of ``data`` ends; None if its head is cut off or states no length."""
+    head = data.find(b"\r\n\r\n")
+    length = _fields(bytes(data[:head])).get("content-length") if head >= 0 else None
+    return None if length is None else head + 4 + int(length)
+
+
+def _member_records(file, offset: int) -> Generator[tuple[int, bytes], None, int]:
+    """All decoded records of the member at ``offset``, each with that offset; returns where the member ends.
+
+    Records are given out as they are decoded, so a file that is one member is never held whole.
+    """
     file.seek(offset)
-    unpack, parts, read = zlib.decompressobj(31), [], 0
+    unpack, data, read, inside = zlib.decompressobj(31), bytearray(), 0, True
     while not unpack.eof:
-        data = file.read(1 << 16)
-        if not data:
+        packed = file.read(1 << 16)
+        if not packed:
             raise EOFError(f"the gzip member at {offset} is cut off")
-        parts.append(unpack.decompress(data))
-        read += len(data)
-    return b"".join(parts), offset + read - len(unpack.unused_data)
+        data += unpack.decompress(packed)
+        read += len(packed)
+        while True:
+            if not inside:
+                start = data.find(b"\nWARC/1.") + 1
+                if not start:
+                    del data[:-7]
+                    break
+                del data[:start]
+                inside = True
+            end = _record_end(data)
+            if end is None or len(data) < end:
+                break
+            yield offset, bytes(data[:end])
+            del data[:end]
+            inside = False
+    if inside:
+        yield offset, bytes(data)
+    return offset + read - len(unpack.unused_data)
+
+
+def _range_records(file, start: int, stop: int, size: int) -> Iterator[tuple[int, bytes]]:
+    """The records of all members that start in ``[start, stop)``."""
+    at = _next_member(file, start, stop, size)
+    while at is not None:
+        end = yield from _member_records(file, at)
+        at = _next_member(file, end, stop, size)
 
 
 def _fields(head: bytes) -> dict[str, str]:
@@ -151,7 +186,8 @@ def parse_record(record: bytes) -> tuple:
 def read_records(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """All records of the given gzip WARC files (``path, bytes``), one row each, read in byte ranges.
 
-    Bytes between records that are no WARC member are passed over; a record that is cut off fails the job.
+    ``offset`` is that of the gzip member, which may hold several records. Bytes between
+    records that are no WARC member are passed over; a member that is cut off fails the job.
     """
     bound_batches(files.sparkSession)
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(range_bytes).cast("long")))
@@ -166,16 +202,12 @@ def read_records(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
             for path, size, start in zip(*(column.to_pylist() for column in batch.columns)):
                 system, local = filesystem(path)
                 with system.open_input_file(local) as file:
-                    stop = min(start + range_bytes, size)
-                    at = _next_member(file, start, stop, size)
-                    while at is not None:
-                        record, end = _read_member(file, at)
+                    for at, record in _range_records(file, start, min(start + range_bytes, size), size):
                         rows.append((path, at, *parse_record(record)))
                         held += len(record)
                         if held >= _BATCH:
                             yield pa.RecordBatch.from_pydict(dict(zip(names, zip(*rows))), schema)
                             rows, held = [], 0
-                        at = _next_member(file, end, stop, size)
         if rows:
             yield pa.RecordBatch.from_pydict(dict(zip(names, zip(*rows))), schema)
 

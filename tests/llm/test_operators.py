@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import random
 import re
@@ -189,6 +190,17 @@ def test_archives_read_in_ranges(spark, tmp_path, range_bytes):
     assert got["2"]["payload_length"] == len(long.encode()) and got["3"]["payload_length"] == 0
 
 
+@pytest.mark.parametrize("range_bytes", [50_000, 1 << 20])
+def test_members_of_several_records(spark, tmp_path, range_bytes):
+    record = lambda k, block: f"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <{k}>\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    blocks = [b"one\r\n\r\nWARC/1.1 in a text", b"", random.Random(3).randbytes(200_000), b"four"]
+    path = tmp_path / "several.warc.gz"
+    path.write_bytes(gzip.compress(b"".join(record(k, b) for k, b in enumerate(blocks[:3]))) + gzip.compress(record(3, blocks[3])))
+    files = spark.createDataFrame([(str(path), path.stat().st_size)], "path string, bytes long")
+    got = {r["record_id"]: bytes(r["payload"]) for r in warc_archive.read_records(files, range_bytes).collect()}
+    assert got == {str(k): b for k, b in enumerate(blocks)}
+
+
 def test_fingerprints_see_a_short_text_in_a_long_one(spark):
     long, other = _text(8, 3000), " ".join(f"w{k * 7919}" for k in range(3000))
     rows = spark.createDataFrame([(long, long[500:2500]), (long, other), (long, long), (None, ""), ("", "a")], "a string, b string")
