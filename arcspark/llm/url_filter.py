@@ -62,11 +62,12 @@ def host_links(pages: DataFrame) -> DataFrame:
     return hyperlinks.unionByName(kin).where("source <> target and source <> '' and target <> ''").groupBy("source", "target").agg(F.sum("n").alias("n"))
 
 
-def propagate(links: DataFrame, seeds: DataFrame, rounds: int = 8, damping: float = 0.85) -> DataFrame:
+def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, settled: float = 1e-6) -> DataFrame:
     """Trust and distrust per host: ``host, trust, distrust``, each adding up to at most 1.
 
     ``seeds`` has ``host, trust, distrust`` weights. Both run in one table, trust
-    along the links and distrust against them, in a fixed number of rounds.
+    along the links and distrust against them. Rounds go on until four of them reach
+    no further host and change all values together by ``settled`` at most.
     """
     checkpoint_root(links.sparkSession)
     ways = links.select(F.lit(True).alias("good"), "source", "target", "n").union(links.select(F.lit(False), "target", "source", "n"))
@@ -77,11 +78,16 @@ def propagate(links: DataFrame, seeds: DataFrame, rounds: int = 8, damping: floa
         seeds.select(F.lit(False), "host", F.col("distrust") / (total["distrust"] or 1))
     ).where("value > 0").checkpoint()
     rank = start
-    for k in range(rounds):
-        passed = ways.join(rank.withColumnRenamed("host", "source"), ["good", "source"]).select("good", F.col("target").alias("host"), (F.col("value") * F.col("share") * damping).alias("value"))
-        rank = passed.union(start.withColumn("value", F.col("value") * (1 - damping))).groupBy("good", "host").agg(F.sum("value").alias("value"))
-        if k % 4 == 3:
-            rank = rank.checkpoint()
+    moving = True
+    while moving:
+        before = rank.select("good", "host", F.col("value").alias("old"))
+        for _ in range(4):
+            passed = ways.join(rank.withColumnRenamed("host", "source"), ["good", "source"]).select("good", F.col("target").alias("host"), (F.col("value") * F.col("share") * damping).alias("value"))
+            rank = passed.union(start.withColumn("value", F.col("value") * (1 - damping))).groupBy("good", "host").agg(F.sum("value").alias("value"))
+        rank = rank.checkpoint()
+        change = F.sum(F.abs(F.col("value") - F.coalesce("old", F.lit(0.0))))
+        moved = rank.join(before, ["good", "host"], "left").agg(change.alias("change"), F.count_if(F.col("old").isNull()).alias("reached")).first()
+        moving = moved["reached"] > 0 or (moved["change"] or 0) > settled
     value = lambda good: F.coalesce(F.sum(F.when(F.col("good") == F.lit(good), F.col("value"))), F.lit(0.0))
     return rank.groupBy("host").agg(value(True).alias("trust"), value(False).alias("distrust"))
 

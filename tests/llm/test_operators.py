@@ -156,6 +156,12 @@ def test_url_rules_and_tainted_domains(spark):
     assert got[5][3] == "block" and got[6] == ("clean.test", "/", None, "allow")
 
 
+def test_distrust_reaches_hosts_many_links_away(spark):
+    chain = [(k, f"http://h{k}.test/", f'<a href="http://h{k - 1}.test/">x</a>' if k else '<a href="http://a.net/">x</a>') for k in range(14)]
+    pages = spark.createDataFrame([*chain, (99, "http://a.net/", "")], "page_id long, url string, html string")
+    assert {r["verdict"] for r in url_filter.judge(pages).collect()} == {"block"}
+
+
 def test_licence_rules_take_the_most_specific(spark):
     bsd = " ".join(licences.SENTENCES[k][0] for k in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"))
     got = {r["doc_id"]: r["licences"] for r in licences.scan(_docs(spark, [bsd, "text\nReleased under the MIT License.\nmore", "no licence"])).collect()}
