@@ -21,39 +21,28 @@ CAPTURE_COLUMNS = (
 )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every input line with its parse: validity, reason and all capture fields.
-
-    reason: 'empty' (nothing left after stripping), 'no_match' (not the line
-    grammar), 'bad_json' (data is not a JSON object), 'no_url' (object without
-    url), null for valid lines. The first failing check gives the reason.
-    """
-    text = cdxj.stripped(F.col("line"))
-    parsed = lines.select(
-        "*",
-        text.alias("_text"),
-    ).select(
-        "*",
-        cdxj.matches(F.col("_text")).alias("_match"),
-    ).select(
-        "*",
-        F.when(F.col("_match"), cdxj.fields(F.col("_text"))).alias("_fields"),
-    ).select(
-        "*",
-        F.coalesce(F.col("_fields")[0], F.lit("")).alias("surt"),
-        F.coalesce(F.col("_fields")[1], F.lit("")).alias("datetime"),
-        cdxj.data_map(F.col("_fields")[2]).alias("data"),
-    )
-    data = F.col("data")
+def _split_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` with the ``reason`` for rejecting each, its ``_fields`` and its JSON ``data``."""
+    split = lines.withColumn("_text", cdxj.stripped(F.col("line")))
+    split = split.withColumn("_match", cdxj.matches(F.col("_text")))
+    split = split.withColumn("_fields", F.when(F.col("_match"), cdxj.fields(F.col("_text"))))
+    split = split.withColumn("data", cdxj.data_map(F.col("_fields")[2]))
     reason = (
-        F.when(F.col("_text") == "", F.lit("empty"))
+        F.when(F.col("line").isNull(), F.lit("unreadable"))
+        .when(F.col("_text") == "", F.lit("empty"))
         .when(~F.col("_match"), F.lit("no_match"))
-        .when(data.isNull(), F.lit("bad_json"))
-        .when(~F.map_contains_key(data, "url"), F.lit("no_url"))
+        .when(F.col("data").isNull(), F.lit("bad_json"))
+        .when(~F.map_contains_key("data", F.lit("url")), F.lit("no_url"))
     )
-    return parsed.select(
-        *[c for c in lines.columns],
-        reason.alias("reason"),
+    return split.select(*lines.columns, reason.alias("reason"), "_fields", "data")
+
+
+def _capture_fields(split: DataFrame, *others: str) -> DataFrame:
+    """The columns ``others`` and all capture fields of split lines."""
+    data = F.col("data")
+    named = split.withColumn("surt", F.coalesce(F.col("_fields")[0], F.lit(""))).withColumn("datetime", F.coalesce(F.col("_fields")[1], F.lit("")))
+    return named.select(
+        *others,
         "surt",
         *[part.alias(name) for name, part in cdxj.surt_parts(F.col("surt")).items()],
         "datetime",
@@ -66,10 +55,21 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         F.coalesce(data["method"], F.lit("GET")).alias("method"),
         cdxj.integer_text(data["offset"]).alias("offset"),
         cdxj.integer_text(data["length"]).alias("length"),
-        data.alias("data"),
+        "data",
     )
 
 
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Every input line with its parse: validity, reason and all capture fields.
+
+    reason: 'unreadable' (null, where an index file is damaged), 'empty' (nothing left
+    after stripping), 'no_match' (not the line grammar), 'bad_json' (data is not a JSON
+    object), 'no_url' (object without url), null for valid lines. The first failing check
+    gives the reason.
+    """
+    return _capture_fields(_split_lines(lines), *lines.columns, "reason")
+
+
 def is_entry(parsed: DataFrame) -> Column:
     """Lines with the grammar and a JSON object, with or without url."""
     return F.col("reason").isNull() | (F.col("reason") == "no_url")
@@ -77,9 +77,10 @@ def is_entry(parsed: DataFrame) -> Column:
 
 def captures(lines: DataFrame, keep_data: bool = False) -> DataFrame:
     """Typed captures: one row per valid line (repeated lines stay repeated)."""
-    parsed = parse_lines(lines)
-    cols = list(CAPTURE_COLUMNS) + (["data"] if keep_data else [])
-    return parsed.where(F.col("reason").isNull()).select(*cols)
+    # a filter would move below the split and repeat it; rows made from arrays stay above
+    valid = F.when(F.col("reason").isNull(), F.array(F.struct("_fields", "data")))
+    split = _split_lines(lines).select(*lines.columns, F.inline(valid))
+    return _capture_fields(split, "archive_uri", "line_no").select(*CAPTURE_COLUMNS, *(["data"] if keep_data else []))
 
 
 def entries(lines: DataFrame) -> DataFrame:
