@@ -180,6 +180,20 @@ def read_wacz_records(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def _located(captures: DataFrame, entries: DataFrame) -> DataFrame:
+    """Captures (``wacz_path, filename, offset``) with the place ``_at`` of their record in the package.
+
+    ``_deflated`` names the entry where a WARC file is deflated; the place then
+    counts in the inflated file.
+    """
+    stored = F.col("compress_type") == 0
+    files = wacz_source.warc_entries(entries).select(
+        "wacz_path", F.col("warc_file").alias("filename"),
+        F.when(stored, F.col("data_offset")).otherwise(0).alias("_base"), F.when(~stored, F.col("name")).alias("_deflated"),
+    )
+    return captures.join(files, ["wacz_path", "filename"]).withColumn("_at", F.col("_base") + F.col("offset")).drop("_base")
+
+
 def wacz_roundtrip(spark: SparkSession, d: str) -> DataFrame:
     """Package each archive, read the index inside each package and fetch every indexed response through it."""
     out = work_dir(spark, "wacz_roundtrip")
@@ -190,13 +204,8 @@ def wacz_roundtrip(spark: SparkSession, d: str) -> DataFrame:
     ent = spark.read.parquet(f"{out}/entries")
     lines = wacz_source.index_lines(ent).withColumnRenamed("wacz_path", "archive_uri")
     caps = index.captures(lines).where(~F.coalesce(F.col("mime") == "warc/revisit", F.lit(False)))
-    warc_entries = ent.where(F.col("name").startswith("archive/")).select(
-        F.col("wacz_path").alias("archive_uri"),
-        F.expr("substring(name, 9)").alias("filename"),
-        F.col("data_offset").alias("_base"),
-    )
-    located = caps.join(warc_entries, ["archive_uri", "filename"]).withColumn("_at", F.col("_base") + F.col("offset"))
-    got = warc_files.fetch_records(located, "archive_uri", "_at", "length")
+    located = _located(caps.withColumnRenamed("archive_uri", "wacz_path"), ent)
+    got = warc_files.fetch_records(located, "wacz_path", "_at", "length", "_deflated").withColumnRenamed("wacz_path", "archive_uri")
     parsed = rec.parse_records(
         got.select(F.col("archive_uri").alias("_pkg"), F.col("filename").alias("warc_file"), "offset",
                    F.col("length"), "warc_type", "target_uri", "warc_date", "record_id", "content_type", "payload",
@@ -227,10 +236,8 @@ def replay_from(spark: SparkSession, packages: DataFrame, requests: DataFrame, c
         F.max_by(F.struct("filename", "offset", "length"), F.struct("capture_ts", "filename", "offset")).alias("r")
     )
     first = latest.join(usable, "wacz_path").groupBy("url").agg(F.min_by(F.struct("archive_uri", "wacz_path", "r"), "archive_uri").alias("a"))
-    warcs = entries.select("wacz_path", F.col("name").alias("_entry"), "data_offset")
-    located = first.select("url", "a.archive_uri", "a.wacz_path", "a.r.*").join(warcs.withColumn("filename", F.expr("substring(_entry, 9)")).where(
-        F.col("_entry").startswith("archive/")), ["wacz_path", "filename"]).withColumn("_at", F.col("data_offset") + F.col("offset"))
-    got = warc_files.fetch_records(located, "wacz_path", "_at", "length").withColumnRenamed("filename", "warc_file")
+    located = _located(first.select("url", "a.archive_uri", "a.wacz_path", "a.r.*"), entries)
+    got = warc_files.fetch_records(located, "wacz_path", "_at", "length", "_deflated").withColumnRenamed("filename", "warc_file")
     read = rec.parse_records(got, extra=("url",))
     answers = read.select(
         "url", "archive_uri", F.col("warc_file").alias("filename"), "offset",

@@ -1,187 +1,84 @@
 """Reading WARC files: whole-file scans and ranged reads of single records.
 
 Files are opened on executors through ``pyarrow.fs`` (local, HDFS, S3 and
-other Hadoop-style URIs alike). A ``.warc.gz`` file is a series of gzip
-members, normally one per record; members are split with a streaming
-decompressor fed in bounded chunks, so memory stays flat for any file size.
-
-The Python here only cuts bytes into records (version line, header fields,
-block); every interpretation of the fields (dates, HTTP parsing, digests)
-happens afterwards in Spark expressions.
+other Hadoop-style URIs alike). The Python here only cuts bytes into records
+(:mod:`arcspark.sources.warc_records`); every interpretation of the fields
+(dates, HTTP parsing, digests) happens afterwards in Spark expressions.
 """
 
 from __future__ import annotations
 
-import zlib
+import zipfile
 from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CHUNK = 1 << 20
-ACCEPTED_VERSIONS = ("WARC/1.0", "WARC/1.1")
+from arcspark.session import filesystem
+from arcspark.sources.warc_records import Record, Source, parse_record, read_records
 
-HEADER_TYPE = T.ArrayType(T.StructType([T.StructField("name", T.StringType()), T.StructField("value", T.StringType())]))
+#: Batches of records that leave a task hold about this many bytes, or one record.
+BATCH_BYTES = 8 << 20
+BATCH_ROWS = 1000
+#: Records that lie this close together are read from storage at once.
+GAP_BYTES = 64 << 10
 
-RECORD_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("range_start", T.LongType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("member_offset", T.LongType()),
-    T.StructField("member_length", T.LongType()),
+HEADER_TYPE = T.ArrayType(T.StructType([T.StructField("name", T.StringType()), T.StructField("value", T.StringType())]))
+RECORD_FIELDS = [
     T.StructField("warc_version", T.StringType()),
     T.StructField("warc_headers", HEADER_TYPE),
     T.StructField("payload", T.BinaryType()),
-])
+]
+PLACE_FIELDS = [
+    T.StructField("seq", T.LongType()),
+    T.StructField("member_offset", T.LongType()),
+    T.StructField("member_length", T.LongType()),
+]
+_RECORD = {"warc_version": pa.string(), "warc_headers": pa.list_(pa.struct([("name", pa.string()), ("value", pa.string())])), "payload": pa.binary()}
+_SCANNED = {"seq": pa.int64(), "member_offset": pa.int64(), "member_length": pa.int64(), **_RECORD, "fault": pa.string()}
 
 
 def open_input(path: str):
     """Random-access input file for a URI or local path."""
-    from arcspark.session import filesystem
-
     filesystem_, inner = filesystem(path)
     return filesystem_.open_input_file(inner)
 
 
-def gzip_members(stream, start: int = 0, end: int | None = None) -> Iterator[tuple[int, int, bytes]]:
-    """(offset, length, inflated bytes) of each gzip member in ``stream`` between ``start`` and ``end``."""
-    pos = start
-    stream.seek(start)
-    pending = b""
-    while end is None or pos < end:
-        d = zlib.decompressobj(31)
-        out = []
-        used = 0
-        data = pending
-        pending = b""
-        while not d.eof:
-            if not data:
-                want = CHUNK if end is None else min(CHUNK, end - pos - used)
-                data = stream.read(want) if want > 0 else b""
-                if not data:
-                    break
-            out.append(d.decompress(data))
-            consumed = len(data) - len(d.unused_data)
-            used += consumed
-            data = d.unused_data if d.eof else b""
-        if not d.eof:
-            if used:
-                raise ValueError(f"truncated gzip member at offset {pos}")
-            return
-        yield pos, used, b"".join(out)
-        pos += used
-        pending = data
-
-
-def split_record(raw: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
-    """Version, header fields in file order, and the block (Content-Length bytes) of one record."""
-    head_end = raw.find(b"\r\n\r\n")
-    if head_end < 0:
-        raise ValueError("WARC record without end of header block")
-    lines = raw[:head_end].decode("utf-8", "replace").split("\r\n")
-    version = lines[0].strip()
-    if version not in ACCEPTED_VERSIONS:
-        raise ValueError(f"unsupported WARC version: {version!r}")
-    headers = []
-    for line in lines[1:]:
-        name, sep, value = line.partition(":")
-        if sep:
-            headers.append((name.strip(), value.strip()))
-    length = next((int(v) for n, v in headers if n.lower() == "content-length"), None)
-    start = head_end + 4
-    block = raw[start:] if length is None else raw[start:start + length]
-    return version, headers, block
-
-
-def plain_records(stream, start: int = 0, end: int | None = None) -> Iterator[tuple[int, int, bytes]]:
-    """(offset, length, bytes) of each record of an uncompressed WARC file between ``start`` and ``end``."""
-    pos, data = start, b""
-    stream.seek(start)
-
-    def fill(size: int) -> bool:
-        nonlocal data
-        while len(data) < size:
-            want = CHUNK if end is None else min(CHUNK, end - pos - len(data))
-            more = stream.read(want) if want > 0 else b""
-            if not more:
-                return False
-            data += more
-        return True
-
-    while True:
-        head = data.find(b"\r\n\r\n")
-        while head < 0 and fill(len(data) + 1):
-            head = data.find(b"\r\n\r\n")
-        if head < 0:
-            if data.strip():
-                raise ValueError(f"WARC record at offset {pos} is cut off")
-            return
-        length = _content_length(data[:head])
-        size = head + 4 + (length or 0)
-        if not fill(size):
-            raise ValueError(f"WARC record at offset {pos} is cut off")
-        fill(size + 4)
-        size += 4 if data[size:size + 4] == b"\r\n\r\n" else 0
-        yield pos, size, data[:size]
-        pos, data = pos + size, data[size:]
-
-
-def _content_length(head: bytes) -> int | None:
-    for line in head.split(b"\r\n")[1:]:
-        name, _, value = line.partition(b":")
-        if name.strip().lower() == b"content-length":
-            return int(value) if value.strip().isdigit() else None
-    return None
-
-
-def records_of_members(members) -> Iterator[tuple[int, int, int, str, list, bytes]]:
-    """Records of a member stream; a member usually holds one record, but may hold many.
-
-    What is not a WARC/1.0 or WARC/1.1 record is not accepted and gives no
-    row; ``seq`` still counts it, so records keep their position in the
-    file. A truncated gzip member raises (the file is damaged).
-    """
-    seq = 0
-    for offset, length, raw in members:
-        while raw.strip(b"\r\n") or not raw:
-            head = raw.find(b"\r\n\r\n")
-            size = _content_length(raw[:head]) if head >= 0 else None
-            stop = len(raw) if size is None else head + 4 + size
-            try:
-                version, headers, block = split_record(raw[:stop])
-                yield seq, offset, length, version, headers, block
-            except ValueError:
-                pass
-            seq += 1
-            raw = raw[stop:].lstrip(b"\r\n")
-            if not raw:
-                break
-
-
-def _scan_files(batches):
-    import zipfile
-
-    import pandas as pd
-
-    for pdf in batches:
-        for path, start, end, entry in zip(pdf["path"], pdf["start"], pdf["end"], pdf["deflated_entry"]):
-            rows = []
-            with open_input(path) as f:
-                stop = None if pd.isna(end) else int(end)
-                range_start = first = 0 if pd.isna(start) else int(start)
-                if not pd.isna(entry):
-                    f, first, stop = zipfile.ZipFile(f).open(entry), 0, None
-                f.seek(first)
-                split = gzip_members if f.read(2) == b"\x1f\x8b" else plain_records
-                for seq, off, length, version, headers, block in records_of_members(split(f, first, stop)):
-                    rows.append((path, range_start, seq, off - first, length, version,
-                                 [{"name": n, "value": v} for n, v in headers], block))
-                    if len(rows) >= 256:
-                        yield pd.DataFrame(rows, columns=RECORD_SCHEMA.fieldNames())
-                        rows = []
+def open_source(file, start: int | None = None, end: int | None = None, deflated_entry: str | None = None) -> Source:
+    """A WARC file that is an open file, a byte range of it, or a deflated entry of the package it is."""
+    if deflated_entry is None:
+        return Source(file, start or 0, file.size() if end is None else end)
+    package = zipfile.ZipFile(file)
+    return Source(package.open(deflated_entry), 0, package.getinfo(deflated_entry).file_size)
+
+
+def _headers(record: Record) -> list[dict[str, str]] | None:
+    return None if record.headers is None else [{"name": n, "value": v} for n, v in record.headers]
+
+
+def _with_columns(given: pa.RecordBatch, rows: list[tuple], types: dict[str, pa.DataType]) -> pa.RecordBatch:
+    """``given`` with one more column for each field of ``rows``."""
+    added = [pa.array(column, kind) for column, kind in zip(zip(*rows), types.values())]
+    return pa.RecordBatch.from_arrays([*given.columns, *added], names=[*given.schema.names, *types])
+
+
+def _scan_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for k, file_row in enumerate(batch.to_pylist()):
+            given = lambda n: batch.take(pa.array([k] * n))
+            rows, held = [], 0
+            with open_input(file_row["path"]) as file:
+                entry = file_row["entry"] if file_row.get("deflated") else None
+                for seq, r in enumerate(read_records(open_source(file, file_row.get("start"), file_row.get("end"), entry))):
+                    rows.append((seq, r.offset, r.length, r.version, _headers(r), r.block, r.fault))
+                    held += len(r.block or b"")
+                    if held >= BATCH_BYTES or len(rows) >= BATCH_ROWS:
+                        yield _with_columns(given(len(rows)), rows, _SCANNED)
+                        rows, held = [], 0
             if rows:
-                yield pd.DataFrame(rows, columns=RECORD_SCHEMA.fieldNames())
+                yield _with_columns(given(len(rows)), rows, _SCANNED)
 
 
 def header_value(name: str):
@@ -211,24 +108,21 @@ def typed_records(raw: DataFrame) -> DataFrame:
 
 
 def read_warc(files: DataFrame) -> DataFrame:
-    """All records of WARC files: one task per file (or per byte range).
+    """All records of WARC files in any form, damaged places included: one task per file.
 
     ``files`` has a ``path`` column and optional ``start``/``end`` byte
-    bounds (a WARC stored inside a package); ``deflated_entry`` names the
-    package entry to inflate where the WARC is not stored as it is. Output: path, range_start, seq,
-    member offset and length (relative to ``start``), version, header
-    fields, payload, plus the promoted header columns.
+    bounds (a WARC stored inside a package); ``entry`` names the package entry,
+    which is inflated if ``deflated`` is true.
+
+    Output: the columns of ``files``, seq (the position in the file), member offset and
+    length (relative to ``start``; the length is null for one of several records in a
+    gzip member), version, header fields, payload, plus the promoted header columns.
+    Where a record can't be read, ``fault`` says why and the other fields are null.
     """
-    cols = files.columns
-    spec = files.select(
-        "path",
-        (F.col("start") if "start" in cols else F.lit(None)).cast("long").alias("start"),
-        (F.col("end") if "end" in cols else F.lit(None)).cast("long").alias("end"),
-        (F.col("deflated_entry") if "deflated_entry" in cols else F.lit(None)).cast("string").alias("deflated_entry"),
-    )
     n = max(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")), 1)
-    raw = spec.repartition(n, "path", "start").mapInPandas(_scan_files, RECORD_SCHEMA)
-    return typed_records(raw)
+    schema = T.StructType([*files.schema.fields, *PLACE_FIELDS, *RECORD_FIELDS, T.StructField("fault", T.StringType())])
+    own = [c for c in ("path", "start") if c in files.columns]
+    return typed_records(files.repartition(n, *own).mapInArrow(_scan_files, schema))
 
 
 def list_files(spark: SparkSession, folder: str, glob: str = "*.warc.gz") -> DataFrame:
@@ -239,73 +133,77 @@ def list_files(spark: SparkSession, folder: str, glob: str = "*.warc.gz") -> Dat
     )
 
 
-FETCH_SCHEMA = T.StructType([
-    T.StructField("_path", T.StringType()),
-    T.StructField("_off", T.LongType()),
-    T.StructField("_len", T.LongType()),
-    T.StructField("warc_version", T.StringType()),
-    T.StructField("warc_headers", HEADER_TYPE),
-    T.StructField("payload", T.BinaryType()),
-])
-
-
-def _fetch(batches):
-    """Read one record per location; rows come sorted by file, so one file is open at a time.
-
-    A file that does not exist and bytes that are no record give null records;
-    any other input error fails the task, which is then tried again.
-    """
-    import pandas as pd
-
-    path, f = None, None
-    try:
-        for pdf in batches:
-            out = []
-            for key in zip(pdf["_path"], pdf["_off"], pdf["_len"]):
-                if key[0] != path:
-                    if f is not None:
-                        f.close()
-                    path, f = key[0], None
-                    try:
-                        f = open_input(path)
-                    except FileNotFoundError:
-                        pass
-                record = (None, None, None)
-                if f is not None:
-                    f.seek(int(key[1]))
-                    data = f.read(int(key[2]))
-                    try:
-                        version, headers, block = split_record(zlib.decompressobj(31).decompress(data) if data[:2] == b"\x1f\x8b" else data)
-                        record = (version, [{"name": n, "value": v} for n, v in headers], block)
-                    except (ValueError, zlib.error):
-                        pass
-                out.append((*key, *record))
-            yield pd.DataFrame(out, columns=FETCH_SCHEMA.fieldNames())
-    finally:
-        if f is not None:
-            f.close()
-
-
-def fetch_records(entries: DataFrame, path_col: str, offset_col: str, length_col: str) -> DataFrame:
-    """Read exactly one record per entry by (path, offset, length); missing file -> null record.
-
-    Distinct locations are range-partitioned by (file, offset) and sorted,
-    so each task reads forward through a contiguous stretch of a file and
-    opens it once, and a file with many records is spread over many tasks;
-    the records are joined back to the entries on the location, so entry
-    columns never pass through Python.
+def read_ranges(source: Source, places: list[tuple[int, int]]) -> Iterator[bytes]:
+    """The bytes at each ``(offset, length)``, which ascend; near ones come from one read."""
+    held, held_at = b"", 0
+    for k, (at, size) in enumerate(places):
+        if at < held_at or at + size > held_at + len(held):
+            end = at + size
+            for next_at, next_size in places[k + 1:]:
+                if next_at < at or next_at > end + GAP_BYTES or next_at + next_size - at > BATCH_BYTES:
+                    break
+                end = max(end, next_at + next_size)
+            source.seek(at)
+            held, held_at = source.read(end - at), at
+        yield held[at - held_at:at - held_at + size]
+
+
+def _fetch(path: str, offset: str, length: str, entry: str | None):
+    """Add each row's record; rows come sorted by place, so a file is open once and read forward."""
+
+    def records(batch: pa.RecordBatch, opened: dict) -> Iterator[Record | None]:
+        columns = [batch.column(c).to_pylist() if c else [None] * len(batch) for c in (path, entry, offset, length)]
+        rows = list(zip(*columns))
+        start = 0
+        while start < len(rows):
+            key = rows[start][:2]
+            stop = next((k for k in range(start, len(rows)) if rows[k][:2] != key), len(rows))
+            if opened.get("key") != key:
+                if opened.get("file"):
+                    opened["file"].close()
+                opened.update(key=key, file=None, source=None)
+                try:
+                    opened["file"] = open_input(key[0]) if key[0] is not None else None
+                except FileNotFoundError:
+                    pass
+                if opened["file"]:
+                    opened["source"] = open_source(opened["file"], deflated_entry=key[1])
+            places = [(at, size) for *_, at, size in rows[start:stop] if at is not None and size is not None]
+            found = map(parse_record, read_ranges(opened["source"], places)) if opened["source"] else None
+            for *_, at, size in rows[start:stop]:
+                yield next(found) if found and at is not None and size is not None else None
+            start = stop
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened: dict = {}
+        for batch in batches:
+            rows, held, done = [], 0, 0
+            for r in records(batch, opened):
+                rows.append((r.version, _headers(r), r.block) if r else (None, None, None))
+                held += len(rows[-1][2] or b"")
+                if held >= BATCH_BYTES or done + len(rows) == len(batch):
+                    yield _with_columns(batch.slice(done, len(rows)), rows, _RECORD)
+                    done += len(rows)
+                    rows, held = [], 0
+        if opened.get("file"):
+            opened["file"].close()
+
+    return fetch
+
+
+def fetch_records(entries: DataFrame, path_col: str, offset_col: str, length_col: str, entry_col: str | None = None) -> DataFrame:
+    """``entries`` with the record at each one's (path, offset, length); null fields where there is none.
+
+    Entries are range-partitioned by place and sorted, so each task reads forward
+    through a contiguous stretch of a file, and a file with many records is spread
+    over many tasks. Records join their entries as they are read: payloads
+    are not shuffled. ``entry_col`` names the package entry to inflate where a
+    WARC file is deflated; offsets then count in the inflated file, which a task
+    inflates once, up to its last record. A file that does not exist and
+    bytes that are no record give null fields; any other input error fails the
+    task, which is then tried again.
     """
-    keys = entries.select(
-        F.col(path_col).alias("_path"), F.col(offset_col).cast("long").alias("_off"),
-        F.col(length_col).cast("long").alias("_len"),
-    ).where(F.col("_path").isNotNull() & F.col("_off").isNotNull() & F.col("_len").isNotNull()).distinct()
+    place = [path_col, *([entry_col] if entry_col else []), offset_col]
     n = max(int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")), 1)
-    fetched = keys.repartitionByRange(n, "_path", "_off").sortWithinPartitions("_path", "_off").mapInPandas(
-        _fetch, FETCH_SCHEMA
-    )
-    cond = (
-        (entries[path_col] == fetched["_path"])
-        & (entries[offset_col] == fetched["_off"])
-        & (entries[length_col] == fetched["_len"])
-    )
-    return typed_records(entries.join(fetched, cond, "left").drop("_path", "_off", "_len"))
+    schema = T.StructType(entries.schema.fields + RECORD_FIELDS)
+    return typed_records(entries.repartitionByRange(n, *place).sortWithinPartitions(*place).mapInArrow(_fetch(path_col, offset_col, length_col, entry_col), schema))

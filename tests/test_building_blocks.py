@@ -324,7 +324,7 @@ def test_ranged_reads_of_a_handmade_warc_file(spark, tmp_path):
         assert got[bad]["payload"] is None and got[bad]["target_uri"] is None
 
 
-def test_scan_skips_records_it_does_not_accept(spark, tmp_path):
+def test_scan_reports_records_it_does_not_accept(spark, tmp_path):
     from arcspark.sources import warc_files
 
     def member(text: bytes) -> bytes:
@@ -336,5 +336,6 @@ def test_scan_skips_records_it_does_not_accept(spark, tmp_path):
     path.write_bytes(member(good) + member(b"WARC/2.0\r\nContent-Length: 0\r\n\r\n\r\n\r\n")
                      + member(b"not a record") + member(good.replace(b"request", b"response")))
     files = spark.createDataFrame([(str(path),)], "path string")
-    got = sorted((r["seq"], r["warc_type"], bytes(r["payload"])) for r in warc_files.read_warc(files).collect())
-    assert got == [(0, "request", b"ab"), (3, "response", b"ab")]
+    got = sorted((r["seq"], r["warc_type"], r["payload"] and bytes(r["payload"]), r["fault"]) for r in warc_files.read_warc(files).collect())
+    assert got == [(0, "request", b"ab", None), (1, None, None, "the version 'WARC/2.0' is not known"),
+                   (2, None, None, "no record begins here"), (3, "response", b"ab", None)]
