@@ -85,6 +85,17 @@ def expand_template(template: Column, spider: Column, ts: Column) -> Column:
     return out
 
 
+def archive_address(template: Column, spider: Column, ts: Column, default_name: Column) -> Column:
+    """Struct of ``dir`` and ``file_name`` that a filled template names; a directory takes the default name."""
+    text = expand_template(template, spider, ts)
+    parent = F.regexp_extract(text, r"^(.*/)", 1)
+    is_dir = is_uri_directory(text)
+    return F.struct(
+        F.when(is_dir, text).otherwise(parent).alias("dir"),
+        F.when(is_dir, default_name).otherwise(F.substring(text, F.length(parent) + 1, F.length(text))).alias("file_name"),
+    )
+
+
 def split_sources(text: Column) -> Column:
     """Comma-separated source URIs split at each comma with the white space around it."""
     return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, r"(?U)\s*,\s*"))

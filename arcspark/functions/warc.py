@@ -82,6 +82,12 @@ def warc_record(fields: list[tuple[str, Column]], content_type: Column, payload:
     return F.concat(head, payload, F.lit(CRLF + CRLF).cast("binary"))
 
 
+def stored_record(version: Column, headers: Column, payload: Column) -> Column:
+    """Bytes of a record that was read before, with its own header fields."""
+    lines = F.array_join(F.transform(headers, lambda h: F.concat(h["name"], F.lit(": "), h["value"], F.lit(CRLF))), "")
+    return F.concat(F.encode(F.concat(version, F.lit(CRLF), lines, F.lit(CRLF)), "UTF-8"), payload, F.lit(CRLF + CRLF).cast("binary"))
+
+
 def warcinfo_fields(collection: Column, robots: Column) -> Column:
     """warcinfo block text: software, format, conformsTo, isPartOf, robots."""
     return F.concat(

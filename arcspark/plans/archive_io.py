@@ -296,8 +296,19 @@ def export_archive(spark: SparkSession, d: str) -> DataFrame:
 
 def export_to(spark: SparkSession, d: str, out: str, max_file_bytes: int = warc_sink.MAX_FILE_BYTES) -> DataFrame:
     """The export into folder ``out``; a spider's WARC output rolls over to a new file every ``max_file_bytes``."""
-    host = warc.short_hostname()
-    rows = export.export_rows(_t(spark, d, "fetch_events"), _t(spark, d, "collections"), host)
+    events, colls = _t(spark, d, "fetch_events"), _t(spark, d, "collections")
+    written = write_events(spark, events, colls, out, max_file_bytes)
+    files = export.spider_files(export.distinct_events(events), colls)
+    package_spiders(spark, out, written, colls, files.withColumn("wacz_path", F.concat(F.lit(f"{out}/packages/"), "wacz_file")))
+    return written.select(
+        "spider", "seq", "warc_type", "target_uri", F.col("event_ts").alias("warc_date"), "status",
+        (F.col("warc_type") == "response").alias("indexed"),
+    )
+
+
+def write_events(spark: SparkSession, events: DataFrame, collections: DataFrame, out: str, max_file_bytes: int = warc_sink.MAX_FILE_BYTES) -> DataFrame:
+    """Write fetch events as WARC files and an index per spider below ``out``; returns the records written."""
+    rows = export.export_rows(events, collections, warc.short_hostname())
     rows = cdxj_sink.with_index_fields(rows.withColumnRenamed("block", "payload")).select(
         "spider", "seq", "warc_type", "target_uri", "event_ts", "status", "warc_file",
         "index_mime", "index_status", "index_digest", "record",
@@ -305,20 +316,14 @@ def export_to(spark: SparkSession, d: str, out: str, max_file_bytes: int = warc_
     warc_sink.write_records(rows, out, "seq", max_file_bytes).write.mode("overwrite").parquet(f"{out}/members")
     written = spark.read.parquet(f"{out}/members")
     cdxj_sink.write_index(cdxj_sink.index_rows(written.withColumnRenamed("event_ts", "warc_date")), f"{out}/indexes", "spider")
-    colls = _t(spark, d, "collections")
-    files = export.spider_files(_events(spark, d), colls, host)
-    package_spiders(spark, out, written, colls, files)
-    return written.select(
-        "spider", "seq", "warc_type", "target_uri", F.col("event_ts").alias("warc_date"), "status",
-        (F.col("warc_type") == "response").alias("indexed"),
-    )
+    return written
 
 
 def package_spiders(spark: SparkSession, out: str, written: DataFrame, collections: DataFrame, files: DataFrame) -> None:
     """One WACZ per spider from its WARC files (``{out}/files``) and index (``{out}/indexes``).
 
     ``written`` has one row per record (spider, seq, warc_type, target_uri,
-    event_ts, warc_file); ``files`` the per-spider names (collection, wacz_file).
+    event_ts, warc_file); ``files`` says where to write (spider, collection, wacz_path).
     """
     paths = spark.read.parquet(f"{out}/files").select("warc_file", "path")
     per = written.groupBy("spider", "warc_file").agg(F.max(_is_indexed()).alias("indexed")).join(paths, "warc_file").groupBy("spider").agg(
@@ -331,13 +336,13 @@ def package_spiders(spark: SparkSession, out: str, written: DataFrame, collectio
     created = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     pk = (
         cdxj_sink.with_index_files(per, f"{out}/indexes", "spider", F.col("indexed"))
-        .join(files.select("spider", "collection", "wacz_file"), "spider")
+        .join(files.select("spider", "collection", "wacz_path"), "spider")
         .join(defaults, "collection", "left")
         .join(main, "spider", "left")
     )
     pk = pk.select(
         F.col("spider").alias("archive_uri"),
-        F.concat(F.lit(f"{out}/packages/"), F.col("wacz_file")).alias("wacz_path"),
+        "wacz_path",
         "index_files",
         F.transform("w", lambda x: x["warc_file"]).alias("warc_names"),
         F.transform("w", lambda x: x["path"]).alias("warc_paths"),

@@ -459,15 +459,9 @@ def expand_uri_template(spark: SparkSession, d: str) -> DataFrame:
     """Each collection's export template filled for every event time: destination folder and file name."""
     ev = _t(spark, d, "fetch_events").select("spider", "event_ts").distinct()
     j = ev.join(_spider_collection(spark, d), "spider")
-    text = urls.expand_template(F.col("export_uri"), F.col("spider"), F.col("event_ts"))
-    is_dir = urls.is_uri_directory(text)
-    wacz = F.concat(F.col("collection"), F.lit("-"), times.format_compact(F.col("event_ts")), F.lit(".wacz"))
-    last_slash_dir = F.regexp_extract(text, r"^(.*/)", 1)
-    return j.select(
-        "spider", "event_ts",
-        F.when(is_dir, text).otherwise(last_slash_dir).alias("dir"),
-        F.when(is_dir, wacz).otherwise(F.substring(text, F.length(last_slash_dir) + 1, 2147483647)).alias("file_name"),
-    )
+    name = F.concat(F.col("collection"), F.lit("-"), times.format_compact(F.col("event_ts")), F.lit(".wacz"))
+    place = urls.archive_address(F.col("export_uri"), F.col("spider"), F.col("event_ts"), name)
+    return j.select("spider", "event_ts", place["dir"].alias("dir"), place["file_name"].alias("file_name"))
 
 
 def _starts(spark: SparkSession, d: str) -> DataFrame:

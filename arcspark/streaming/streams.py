@@ -161,5 +161,5 @@ def finish_export(spark: SparkSession, out: str, collections: DataFrame, host: s
     written = spark.read.parquet(f"{out}/records")
     entries = members.where(F.col("indexed"))
     cdxj_sink.write_index(entries, f"{out}/indexes", "spider")
-    package_spiders(spark, out, written, collections, files)
+    package_spiders(spark, out, written, collections, files.withColumn("wacz_path", F.concat(F.lit(f"{out}/packages/"), "wacz_file")))
     return written
