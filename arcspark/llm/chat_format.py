@@ -1,10 +1,10 @@
 """Conversations as one training text each, with a loss mask that can be read back.
 
 A turn is a list of typed parts. Text parts are written as they are; images,
-audio and documents become placeholders, numbered in order, and their
-references and expanded token counts are kept beside the text.
+audio and documents become placeholders such as ``<|image:1|>``, numbered within their
+turn, and their references and expanded token counts are kept beside the text.
 
-Markers open with ``<|``. Inside texts every control string (the template's own
+Markers open with ``<|``. Inside texts, after neighbouring parts are joined, every control string (the template's own
 and those of other common templates) gets a backslash after its first character,
 or one more if it has some; taking one away restores the text exactly.
 """
@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PART = "struct<type: string, text: string, ref: string, tokens: int>"
-ATTACHMENTS = ("image", "audio", "document")
 #: Strings that templates give a meaning.
 CONTROLS = ("<|", "<s>", "</s>", "[INST]", "[/INST]")
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
@@ -48,34 +47,49 @@ def format_conversations(turns: DataFrame, conversation: str = "conv_id", turn:
     ``audio`` or ``document``; ``ref`` and ``tokens`` of attachments). Turns are
     ordered by number, then role and content, so ties and repeated rows have one
     result and all stay. Null parts or texts are empty, a null role is an empty
-    one, and rows without a conversation form one of their own. An unknown type
-    is kept as an attachment of that type. ``loss_spans`` (start, length in code
-    points) cover what is to be learned: the texts of the role ``learn``.
+    one, and rows without a conversation form one of their own. Any other type than
+    ``text`` is an attachment of that type. ``loss_spans`` (start, length in code
+    points) cover what is to be learned: the texts of the role ``learn``, without placeholders.
     """
     part_list = F.filter(F.coalesce(F.col(parts), F.array().cast(f"array<{PART}>")), lambda p: p.isNotNull())
-    shown = F.transform(part_list, lambda p: F.when(p["type"] == "text", escape(F.coalesce(p["text"], F.lit("")))).otherwise(F.concat(F.lit("<|"), F.coalesce(p["type"], F.lit("unknown")), F.lit("|>"))))
-    others = F.filter(part_list, lambda p: ~p["type"].eqNullSafe(F.lit("text")))
-    rows = turns.select(
-        F.col(conversation).alias("conversation"),
+    kept = turns.select(F.col(conversation).alias("conversation"), F.col(turn).alias("turn"), F.coalesce(F.col(role), F.lit("")).alias("role"), part_list.alias("parts"))
+    is_text = lambda p: p["type"].eqNullSafe(F.lit("text"))
+    others = F.filter("parts", lambda p: ~is_text(p))
+    # texts between two attachments are one run; there is one run more than attachments
+    cuts = F.filter(F.transform("parts", lambda p, k: F.when(~is_text(p), k)), lambda k: k.isNotNull())
+    starts, stops = F.concat(F.array(F.lit(0)), F.transform(cuts, lambda k: k + 1)), F.concat(cuts, F.array(F.size("parts")))
+    run = lambda a, b: escape(F.array_join(F.transform(F.slice("parts", a + 1, b - a), lambda p: F.coalesce(p["text"], F.lit(""))), ""))
+    kind = lambda p: F.regexp_replace(F.coalesce(p["type"], F.lit("unknown")), "[^A-Za-z0-9_-]", "_")
+    placeholders = F.transform(others, lambda p, k: F.concat(F.lit("<|"), kind(p), F.lit(":"), (k + 1).cast("string"), F.lit("|>")))
+    pieces = F.zip_with(F.zip_with(starts, stops, run), F.concat(placeholders, F.array(F.lit(""))), lambda text, after: F.struct(text.alias("text"), after.alias("after")))
+    rows = kept.select(
+        "conversation",
         F.struct(
-            F.col(turn).alias("turn"), F.coalesce(F.col(role), F.lit("")).alias("role"), F.array_join(shown, "").alias("body"),
+            "turn", "role", pieces.alias("pieces"),
             F.transform(others, lambda p: F.struct(p["type"].alias("type"), p["ref"].alias("ref"), p["tokens"].alias("tokens"))).alias("attachments"),
         ).alias("t"),
     )
     ordered = rows.groupBy("conversation").agg(F.array_sort(F.collect_list("t")).alias("turns"))
     head = lambda t: F.concat(F.lit(TURN), escape(t["role"]), F.lit(TEXT))
+    body = lambda t: F.array_join(F.transform(t["pieces"], lambda p: F.concat(p["text"], p["after"])), "")
     pieces = ordered.select(
         "conversation", "turns",
-        F.array_join(F.transform("turns", lambda t: F.concat(head(t), t["body"], F.lit(END))), "").alias("formatted"),
-        F.transform("turns", lambda t: F.struct(F.length(head(t)).alias("head"), F.length(t["body"]).alias("body"), (t["role"] == learn).alias("learn"))).alias("sizes"),
+        F.array_join(F.transform("turns", lambda t: F.concat(head(t), body(t), F.lit(END))), "").alias("formatted"),
+        F.transform("turns", lambda t: F.struct(
+            F.length(head(t)).alias("head"), (t["role"] == learn).alias("learn"),
+            F.transform(t["pieces"], lambda p: F.struct(F.length(p["text"]).alias("text"), F.length(p["after"]).alias("after"))).alias("pieces"),
+        )).alias("sizes"),
     )
 
-    def mark(acc: Column, size: Column) -> Column:
-        start = acc["at"] + size["head"]
-        span = F.array(F.struct(start.alias("start"), size["body"].alias("length")))
-        return F.struct((start + size["body"] + len(END)).alias("at"), F.when(size["learn"], F.concat(acc["spans"], span)).otherwise(acc["spans"]).alias("spans"))
+    def add_turn(acc: Column, size: Column) -> Column:
+        inner = F.struct((acc["at"] + size["head"]).alias("at"), acc["spans"].alias("spans"))
+        return F.aggregate(size["pieces"], inner, lambda a, p: add_piece(a, p, size["learn"]), lambda a: F.struct((a["at"] + len(END)).alias("at"), a["spans"].alias("spans")))
 
-    spans = F.aggregate("sizes", F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, length: int>>").alias("spans")), mark, lambda acc: acc["spans"])
+    def add_piece(acc: Column, piece: Column, learned: Column) -> Column:
+        span = F.array(F.struct(acc["at"].alias("start"), piece["text"].alias("length")))
+        return F.struct((acc["at"] + piece["text"] + piece["after"]).alias("at"), F.when(learned & (piece["text"] > 0), F.concat(acc["spans"], span)).otherwise(acc["spans"]).alias("spans"))
+
+    spans = F.aggregate("sizes", F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, length: int>>").alias("spans")), add_turn, lambda acc: acc["spans"])
     attachments = F.flatten(F.transform("turns", lambda t: t["attachments"]))
     return pieces.select(
         F.col("conversation").alias(conversation), "formatted", spans.alias("loss_spans"), attachments.alias("attachments"),

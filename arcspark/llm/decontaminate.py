@@ -3,8 +3,9 @@
 Every batch of documents is a shard with its own suffix array: the positions
 from which a match can start, sorted by the words that follow. Every suffix of
 every benchmark item is looked up in it by binary search, which gives all
-places where its first ``window`` words occur; from there the longest verbatim
-match is read off.
+places where its first ``window`` words occur. From those where the words before differ,
+the longest verbatim match is read off: elsewhere a longer one begins earlier, so long
+repetitive texts cost no more than others.
 
 Only positions followed by ``window`` words of the benchmark's vocabulary are
 sorted: no other can match, so the result is that of the full array.
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arcspark.session import checkpoint_root
 from arcspark.llm.text_arrays import ascii_lower, bound_batches, row_blocks, span_hashes, text_bytes, word_bytes, word_spans
 
 #: Words are runs of letters, digits and bytes outside ASCII; letters count in lower case.
@@ -27,6 +29,7 @@ WORD_BYTES = word_bytes([(0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F)]
 PASS_CHARS = 20_000_000
 SPANS = "array<struct<start: long, stop: long>>"
 MATCHES = "array<struct<item: string, words: long, item_word: long, doc_word: long>>"
+_LAST = np.iinfo(np.uint32).max
 FOUND = f"struct<n_words: long, hits: {SPANS}, longest: {MATCHES}>"
 
 
@@ -58,17 +61,30 @@ def suffixes(names: list[str | None], texts: list[str | None], window: int) -> S
     """Suffixes of at least ``window`` words, or the whole item if it is shorter but not empty."""
     hashes, first = _words(pa.array(texts, pa.string()))
     vocabulary, ranks = np.unique(hashes, return_inverse=True)
-    words, begin = _with_stops(ranks.astype(np.uint32) + 1, first, np.iinfo(np.uint32).max)
+    words, begin = _with_stops(ranks.astype(np.uint32) + 1, first, _LAST)
     n = np.diff(first)
     item = np.repeat(np.arange(len(n)), np.where(n >= window, n - window + 1, np.minimum(n, 1)))
     starts = begin[item] + np.arange(len(item)) - np.searchsorted(item, item)
     return Suffixes(vocabulary if len(vocabulary) else np.zeros(1, np.uint64), words, names, begin, item, starts, np.minimum(n, window)[item])
 
 
-def _keys(ranks: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """The ``length`` words from each start, as byte strings that sort as the words do."""
-    rows = np.ascontiguousarray(ranks[starts[:, None] + np.arange(length)].astype(">u4"))
-    return rows.view(f"S{4 * length}").ravel()
+def _keys(ranks: np.ndarray, starts: np.ndarray, length: int, before: int | None = None) -> np.ndarray:
+    """The ``length`` words from each start and then the word before it, as byte strings that sort as the words do.
+
+    ``before`` stands in for the word before. Texts begin after a stop, which
+    differs from every word and from the stops of the other side.
+    """
+    words = ranks[starts[:, None] + np.append(np.arange(length), -1)]
+    if before is not None:
+        words[:, -1] = before
+    rows = np.ascontiguousarray(words.astype(">u4"))
+    return rows.view(f"S{4 * (length + 1)}").ravel()
+
+
+def _ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """All whole numbers from each start up to its stop, one range after the other."""
+    times = stops - starts
+    return np.arange(times.sum()) + np.repeat(starts - np.cumsum(times) + times, times)
 
 
 def _search(texts: pa.Array, known: pa.Array, tests: Suffixes) -> pa.Array:
@@ -87,13 +103,19 @@ def _search(texts: pa.Array, known: pa.Array, tests: Suffixes) -> pa.Array:
         order = np.argsort(keys, kind="stable")
         array, keys = array[order], keys[order]
         test = np.flatnonzero(tests.lengths == length)
-        wanted = _keys(tests.words, tests.starts[test], length)
-        low = np.searchsorted(keys, wanted, side="left")
-        times = np.searchsorted(keys, wanted, side="right") - low
-        at = array[np.arange(times.sum()) + np.repeat(low - np.cumsum(times) + times, times)]
+        low, high = (np.searchsorted(keys, _keys(tests.words, tests.starts[test], length, last), side=side) for last, side in ((0, "left"), (_LAST, "right")))
+        test, low, high = (x[low < high] for x in (test, low, high))
+        # each window counts once, however many items have it
+        begins, one = np.unique(low, return_index=True)
+        at = array[_ranges(begins, high[one])]
         np.add.at(covered, at, 1)
         np.add.at(covered, at + length, -1)
-        places.append(at), found.append(np.repeat(test, times))
+        # places with the same word before are passed over: the range around theirs
+        same = _keys(tests.words, tests.starts[test], length)
+        left, right = np.searchsorted(keys, same, side="left"), np.searchsorted(keys, same, side="right")
+        for a, b in ((low, left), (right, high)):
+            places.append(array[_ranges(a, b)])
+            found.append(np.repeat(test, b - a))
     at, test = np.concatenate(places), np.concatenate(found)
 
     earlier = known.flatten()
@@ -139,7 +161,7 @@ def _find(text: Column, known: Column, tests) -> Column:
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text", window: int = 10) -> DataFrame:
-    """``docs`` with a struct column ``benchmark_match``: its words, the hit word spans, and matches by item.
+    """``docs`` with a struct column ``benchmark_match`` (in place of any that it has): its words, the hit word spans, and matches by item.
 
     A word is hit if it lies in any occurrence of ``window`` consecutive words of
     an item (of the whole item, if shorter). ``longest`` holds, for each item found,
@@ -148,15 +170,17 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, text: str = "text",
     nothing; items without an id are searched for and reported without a name.
 
     The benchmark travels to the tasks in passes of ``PASS_CHARS`` characters (a
-    longer item alone), so neither the driver nor a task holds more than that.
-    Documents are read once and not moved.
+    longer item alone), so neither the driver nor a task holds more than that; what one
+    pass found is stored before the next. Documents are not shuffled.
     """
     spark = docs.sparkSession
+    checkpoint_root(spark)
     bound_batches(spark)
     items = benchmark.select(F.col(item).cast("string").alias("name"), F.col(item_text).alias("body"))
     passes = -(-(items.agg(F.sum(F.length("body"))).first()[0] or 1) // PASS_CHARS)
     work = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"), F.lit(None).cast(FOUND).alias("match"), F.array().cast(MATCHES).alias("longest"))
     for k in range(passes):
+        work = work.checkpoint() if k else work
         part = items.where(F.pmod(F.xxhash64("name", "body"), F.lit(passes)) == k).orderBy("name", "body").collect()
         tests = spark.sparkContext.broadcast(suffixes([r["name"] for r in part], [r["body"] for r in part], window))
         hits = F.coalesce("match.hits", F.array().cast(SPANS))
@@ -167,8 +191,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, text: str = "text",
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The documents in which no benchmark passage of ``window`` words occurs."""
-    kept = benchmark_matches(docs, benchmark, window=window).where(F.size("benchmark_match.hits") == 0)
-    return kept.select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return benchmark_matches(rows, benchmark, window=window).where(F.size("benchmark_match.hits") == 0).select("row.*")
 
 
 def contaminated_documents(spark, tables_dir: str) -> DataFrame:

@@ -169,7 +169,7 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, text: str = "text", thre
     if wanted.isEmpty():
         return near.select("id", "text_hash", "start", "stop", F.lit("").alias("shown")).limit(0)
 
-    counts = _word_counts(docs, text)
+    counts = _word_counts(docs, text).checkpoint()
     initial = F.substring("term", 1, 1)
     initials = counts.groupBy(initial.alias("initial")).agg(F.sum("n").alias("n_initial")).checkpoint()
     total = initials.agg(F.sum("n_initial")).first()[0]
@@ -185,21 +185,31 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, text: str = "text", thre
     return _places(found, near, disclosing).checkpoint()
 
 
+def _shown(label: str) -> Callable[[Column], Column]:
+    return lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), F.lit(label).alias("shown"))
+
+
 def sanitise(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8, contexts: int = 3) -> DataFrame:
     """``docs`` with identifiers masked and disclosing terms generalised or removed; all rows and columns stay.
 
-    A null text stays null. Repeated rows are changed alike.
+    A null text stays null. Repeated rows are changed alike. Identifiers and terms are
+    found in the text as it was and replaced together, so that removing a term never
+    hides an identifier; what looks like one only afterwards is masked too.
     """
-    terms = disclosing_terms(docs, find(docs, key, text), text, threshold, contexts)
+    found = find(docs, key, text)
+    terms = disclosing_terms(docs, found, text, threshold, contexts)
     columns = docs.columns
     if terms.isEmpty():
         return masked(docs, text)
-    spans = terms.groupBy("id", "text_hash").agg(F.array_sort(F.collect_list(F.struct("start", "stop", "shown"))).alias("spans"))
+    cuts = terms.groupBy(F.col("id").alias("of_id"), F.col("text_hash").alias("of_hash")).agg(F.collect_list(F.struct("start", "stop", "shown")).alias("cuts"))
+    labels = F.concat(*[F.transform(kind, _shown(LABELS[kind])) for kind in KINDS])
+    held = found.where("body is not null").dropDuplicates(["id", "text_hash"])
+    spans = held.join(cuts, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_hash"))).select("id", "text_hash", F.array_sort(F.concat("cuts", labels)).alias("spans"))
     body = F.col("row")[text]
 
     def cut(acc: Column, s: Column) -> Column:
         done = F.concat(acc["out"], F.substring(body, acc["at"] + 1, s["start"] - acc["at"]), s["shown"])
-        return F.when(s["start"] >= acc["at"], F.struct(s["stop"].alias("at"), done.alias("out"))).otherwise(acc)
+        return F.struct(F.greatest(s["stop"], acc["at"]).alias("at"), F.when(s["start"] >= acc["at"], done).otherwise(acc["out"]).alias("out"))
 
     edited = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut, lambda acc: F.concat(acc["out"], F.substring(body, acc["at"] + 1, F.length(body))))
     rows = docs.select(F.struct("*").alias("row"))

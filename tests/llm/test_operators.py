@@ -140,7 +140,7 @@ def test_chat_turns_and_loss_are_read_back(spark):
     )
     out = chat_format.format_conversations(turns)
     got = {r["conv_id"]: r for r in out.select("*", chat_format.read_turns(F.col("formatted")).alias("turns"), chat_format.loss_text(F.col("formatted"), F.col("loss_spans")).alias("loss")).collect()}
-    assert [tuple(t) for t in got[1]["turns"]] == [("user", control + "<|image|>"), ("assistant", control)]
+    assert [tuple(t) for t in got[1]["turns"]] == [("user", control + "<|image:1|>"), ("assistant", control)]
     assert got[1]["loss"] == control and got[1]["attachment_tokens"] == 7
     assert [tuple(t) for t in got[None]["turns"]] == [("", "")]
 
