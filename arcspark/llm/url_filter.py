@@ -1,7 +1,8 @@
 """Allow or block pages by URL rules, and other hosts by what the host graph says of them.
 
 Trust flows from allowed hosts along links (personalised PageRank). Distrust
-flows from blocked hosts against the links: who links to bad hosts is suspect.
+flows from blocked hosts against the links: who links to bad hosts is suspect, as far as
+its links lead there. One bad link among hundreds says little, the only link much.
 A host whose distrust outweighs its trust is blocked.
 
 Hosts are linked by the hyperlinks between their pages, and every host links to
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 from arcspark.session import checkpoint_root
 
+#: Less distrust than this blocks no host; a host that links to a blocked one only has 0.13.
+LEAST_DISTRUST = 0.002
 #: ``(verdict, host and path)``: a rule fits its host and all subdomains, for paths that start with its path.
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -62,20 +65,21 @@ def host_links(pages: DataFrame) -> DataFrame:
     return hyperlinks.unionByName(kin).where("source <> target and source <> '' and target <> ''").groupBy("source", "target").agg(F.sum("n").alias("n"))
 
 
-def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, settled: float = 1e-6) -> DataFrame:
-    """Trust and distrust per host: ``host, trust, distrust``, each adding up to at most 1.
+def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, settled: float = 1e-5) -> DataFrame:
+    """Trust and distrust per host: ``host, trust, distrust``.
 
-    ``seeds`` has ``host, trust, distrust`` weights. Both run in one table, trust
-    along the links and distrust against them. Rounds go on until four of them reach
-    no further host and change all values together by ``settled`` at most.
+    ``seeds`` has ``host, trust, distrust``, 0 or 1. A link's share is its part of all links
+    of its source. Trust goes to linked hosts by that share; a source takes the distrust
+    of its targets by the same share, so its distrust is that of a reader who follows its
+    links at random. Both run in one table. Rounds go on until four of them reach
+    no further host and change no value by more than ``settled``.
     """
     checkpoint_root(links.sparkSession)
-    ways = links.select(F.lit(True).alias("good"), "source", "target", "n").union(links.select(F.lit(False), "target", "source", "n"))
-    out = ways.groupBy("good", "source").agg(F.sum("n").alias("total"))
-    ways = ways.join(out, ["good", "source"]).select("good", "source", "target", (F.col("n") / F.col("total")).alias("share")).checkpoint()
-    total = seeds.agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust")).first()
-    start = seeds.select(F.lit(True).alias("good"), "host", (F.col("trust") / (total["trust"] or 1)).alias("value")).union(
-        seeds.select(F.lit(False), "host", F.col("distrust") / (total["distrust"] or 1))
+    out = links.groupBy("source").agg(F.sum("n").alias("total"))
+    shares = links.join(out, "source").select("source", "target", (F.col("n") / F.col("total")).alias("share"))
+    ways = shares.select(F.lit(True).alias("good"), "source", "target", "share").union(shares.select(F.lit(False), "target", "source", "share")).checkpoint()
+    start = seeds.select(F.lit(True).alias("good"), "host", F.col("trust").alias("value")).union(
+        seeds.select(F.lit(False), "host", "distrust")
     ).where("value > 0").checkpoint()
     rank = start
     moving = True
@@ -85,7 +89,7 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, settled
             passed = ways.join(rank.withColumnRenamed("host", "source"), ["good", "source"]).select("good", F.col("target").alias("host"), (F.col("value") * F.col("share") * damping).alias("value"))
             rank = passed.union(start.withColumn("value", F.col("value") * (1 - damping))).groupBy("good", "host").agg(F.sum("value").alias("value"))
         rank = rank.checkpoint()
-        change = F.sum(F.abs(F.col("value") - F.coalesce("old", F.lit(0.0))))
+        change = F.max(F.abs(F.col("value") - F.coalesce("old", F.lit(0.0))))
         moved = rank.join(before, ["good", "host"], "left").agg(change.alias("change"), F.count_if(F.col("old").isNull()).alias("reached")).first()
         moving = moved["reached"] > 0 or (moved["change"] or 0) > settled
     value = lambda good: F.coalesce(F.sum(F.when(F.col("good") == F.lit(good), F.col("value"))), F.lit(0.0))
@@ -93,7 +97,7 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, settled
 
 
 def judge(pages: DataFrame, url: str = "url", html: str = "html", key: str = "page_id", rules=RULES, tolerance: float = 1.0) -> DataFrame:
-    """Verdict per page: the longest fitting rule's, else ``block`` if distrust exceeds ``tolerance`` times trust.
+    """Verdict per page: the longest fitting rule's, else ``block`` if distrust exceeds ``tolerance`` times trust and ``LEAST_DISTRUST``.
 
     Seeds are the hosts most of whose pages the rules judge one way. Returns the key, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and
     ``distrust``. A URL that is null or has no ``://`` has an empty host and path;
@@ -103,11 +107,11 @@ def judge(pages: DataFrame, url: str = "url", html: str = "html", key: str = "pa
     read = pages.select(F.col(key).alias("key"), url_host(address).alias("host"), url_path(address).alias("path"), F.col(html).alias("html"))
     judged = read.withColumn("match", matching_rule(F.col("host"), F.col("path"), rules))
     most = lambda verdict: F.count_if(F.col("match.verdict") == verdict)
-    weight = lambda verdict: F.when(2 * most(verdict) > F.count(F.lit(1)), most(verdict)).otherwise(0).cast("double")
+    weight = lambda verdict: (2 * most(verdict) > F.count(F.lit(1))).cast("double")
     seeds = judged.groupBy("host").agg(weight("allow").alias("trust"), weight("block").alias("distrust"))
     hosts = propagate(host_links(read), seeds)
     trust, distrust = F.coalesce("trust", F.lit(0.0)), F.coalesce("distrust", F.lit(0.0))
-    by_graph = F.when(distrust > tolerance * trust, "block").otherwise("allow")
+    by_graph = F.when(distrust > F.greatest(tolerance * trust, F.lit(LEAST_DISTRUST)), "block").otherwise("allow")
     return judged.drop("html").join(hosts, "host", "left").select(
         F.col("key").alias(key), "host", "path", F.col("match.rule").alias("rule"), F.coalesce("match.verdict", by_graph).alias("verdict"), trust.alias("trust"), distrust.alias("distrust")
     )
