@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from arcspark.functions import cdxj, times, urls
 from arcspark.operators import asof, captures as cap, history, lookup as lk, records as rec, replay as rp, rules, stats
 from arcspark.session import configure, work_dir
+from arcspark.sinks import current
 from arcspark.sources import index
 from arcspark.tables import load
 
@@ -595,3 +596,13 @@ def stale_archives(spark: SparkSession, d: str, as_of: dt.datetime = dt.datetime
     """Archives whose newest capture is older than ``age`` at ``as_of``, with their spider, to plan recrawls."""
     spider = rules.spider_of(F.col("archive_uri"), rules.storage_roots(_t(spark, d, "collections")))
     return history.stale_archives(captures_of(spark, d), spider, as_of, age)
+
+
+def current_captures(spark: SparkSession, d: str, deliveries: int = 3) -> DataFrame:
+    """The newest usable capture of every URL, kept in a stored table while archives arrive in ``deliveries``."""
+    table = f"{work_dir(spark, 'current_captures')}/table"
+    lines = _t(spark, d, "recrawl_lines")
+    for k in range(deliveries):
+        arrived = lines.where(F.pmod(F.crc32("archive_uri"), F.lit(deliveries)) == k)
+        current.merge_captures(index.captures(arrived), table)
+    return current.read_current(spark, table).select("url", *current.COLUMNS)

@@ -552,6 +552,14 @@ SELECT url, count(*) AS n_captures, count(DISTINCT digest) AS n_versions,
        max(capture_ts) FILTER (digest <> previous) AS last_change_ts
 FROM steps GROUP BY url"""
 
+CURRENT_CAPTURES_SQL = _WITH_RECRAWLS + """,
+offers AS (
+  SELECT * FROM captures WHERE url IS NOT NULL AND mime IS DISTINCT FROM 'warc/revisit'
+  QUALIFY row_number() OVER (PARTITION BY archive_uri, url ORDER BY line_no DESC) = 1
+)
+SELECT url, archive_uri, line_no, capture_ts, filename, "offset" FROM offers
+QUALIFY row_number() OVER (PARTITION BY url ORDER BY capture_ts DESC NULLS LAST, archive_uri DESC) = 1"""
+
 STALE_ARCHIVES_SQL = _WITH_CAPTURES + "," + _SPIDERS + """
 SELECT spider, archive_uri, max(capture_ts) AS newest_ts,
        date_sub('day', max(capture_ts), TIMESTAMP '2027-01-01') AS age_days
@@ -621,5 +629,6 @@ STATEMENTS = {
     "export_stats": EXPORT_STATS_SQL,
     "revisit_chains": REVISIT_CHAINS_SQL,
     "page_changes": PAGE_CHANGES_SQL,
+    "current_captures": CURRENT_CAPTURES_SQL,
     "stale_archives": STALE_ARCHIVES_SQL,
 }
