@@ -76,16 +76,10 @@ def status_fields(payload: Column) -> dict[str, Column]:
     }
 
 
-def header_entries(payload: Column) -> Column:
-    """ARRAY<STRUCT<pos, name, value>> of the header lines, or null when a line has no ':'.
-
-    Lines after the status line, split at the first ':'; leading blanks of the
-    value removed. Null when the payload has no CRLFCRLF.
-    """
-    lines = F.split(head_text(payload), CRLF)
-    header_lines = tail(lines, 2)
-    entries = F.transform(
-        header_lines,
+def _header_lines(payload: Column) -> Column:
+    """ARRAY<STRUCT<pos, name, value, ok>> of the header lines; ``ok`` if the line has a ':'."""
+    return F.transform(
+        tail(F.split(head_text(payload), CRLF), 2),
         lambda line, i: F.struct(
             i.alias("pos"),
             F.substring_index(line, ":", 1).alias("name"),
@@ -95,6 +89,15 @@ def header_entries(payload: Column) -> Column:
             (F.instr(line, ":") > 0).alias("ok"),
         ),
     )
+
+
+def header_entries(payload: Column) -> Column:
+    """ARRAY<STRUCT<pos, name, value>> of the header lines, or null when a line has no ':'.
+
+    Lines after the status line, split at the first ':'; leading blanks of the
+    value removed. Null when the payload has no CRLFCRLF.
+    """
+    entries = _header_lines(payload)
     all_ok = F.forall(entries, lambda e: e["ok"])
     has_sep = separator_pos(payload) > 0
     return F.when(has_sep & all_ok, F.transform(entries, lambda e: F.struct(e["pos"], e["name"], e["value"])))
@@ -124,6 +127,12 @@ def last_header(payload: Column, name: str) -> Column:
     return F.try_element_at(F.transform(entries, lambda e: e["value"]), F.lit(-1))
 
 
+def stated_type(payload: Column) -> Column:
+    """Value of the last Content-Type header in any case; header lines without ':' are passed over."""
+    entries = F.filter(_header_lines(payload), lambda e: e["ok"] & (F.lower(e["name"]) == "content-type"))
+    return F.when(separator_pos(payload) > 0, F.try_element_at(F.transform(entries, lambda e: e["value"]), F.lit(-1)))
+
+
 def media_type(content_type: Column) -> Column:
     """Content type before ';', trimmed and lower-cased."""
     return F.lower(F.trim(F.substring_index(content_type, ";", 1)))

@@ -81,7 +81,7 @@ def header_rows(records: DataFrame) -> DataFrame:
 def response_classes(records: DataFrame) -> DataFrame:
     """Content type (last Content-Type header, any case) and response kind of replayable records."""
     replayable = records.where(http.is_replayable(F.col("warc_type"), F.col("content_type")))
-    media = http.media_type(http.last_header(F.col("payload"), "Content-Type"))
+    media = http.media_type(http.stated_type(F.col("payload")))
     return replayable.select(
         "warc_file",
         "offset",

@@ -96,7 +96,9 @@ def test_response_class(spark, folder, con):
     for r in _records(con):
         if not _replayable(r):
             continue
-        values = [v for n, v in (_headers(bytes(r["payload"])) or []) if n.lower() == "content-type"]
+        head, body = _split(bytes(r["payload"]))
+        lines = [] if body is None else head.decode("latin-1").split("\r\n")[1:]
+        values = [v for n, colon, v in (line.partition(":") for line in lines) if colon and n.lower() == "content-type"]
         media = values[-1].split(";")[0].strip().lower() if values else None
         want.append((r["warc_file"], r["offset"], media, "html" if media == "text/html" else None))
     got = rows_of(jobs.response_class(spark, folder), ["warc_file", "offset", "content_type", "response_class"])
