@@ -78,6 +78,30 @@ def page_changes(captures: DataFrame) -> DataFrame:
     )
 
 
+def changed_pages(captures: DataFrame, spider: Column) -> DataFrame:
+    """Pages that are new, changed or gone in each archive, compared with the spider's archive before it.
+
+    An archive is one crawl; a spider's crawls follow each other by earliest capture. A page's
+    content is the digest of its newest capture in the crawl. Captures without url, digest or
+    time are left out.
+    """
+    checkpoint_root(captures.sparkSession)
+    dated = captures.where("url is not null and digest is not null and capture_ts is not null")
+    content = dated.groupBy("archive_uri", "url").agg(
+        F.max_by("digest", F.struct("capture_ts", "line_no")).alias("digest"), F.min("capture_ts").alias("first_ts")
+    ).checkpoint()
+    crawls = content.groupBy("archive_uri").agg(F.min("first_ts").alias("start")).withColumn("spider", spider)
+    following = F.lead("archive_uri").over(Window.partitionBy("spider").orderBy("start", "archive_uri"))
+    crawls = crawls.select("archive_uri", following.alias("next_uri"))
+    # each page counts in its own crawl, and as the old state in the next one
+    before = content.join(crawls.where("next_uri is not null"), "archive_uri").select(
+        F.col("next_uri").alias("archive_uri"), "url", F.lit(None).cast("string").alias("digest"), F.col("digest").alias("old_digest"))
+    states = content.select("archive_uri", "url", "digest", F.lit(None).cast("string").alias("old_digest")).unionByName(before)
+    pages = states.groupBy("archive_uri", "url").agg(F.max("digest").alias("digest"), F.max("old_digest").alias("old_digest"))
+    change = F.when(F.col("old_digest").isNull(), "new").when(F.col("digest").isNull(), "gone").when(F.col("digest") != F.col("old_digest"), "changed")
+    return pages.select("archive_uri", "url", change.alias("change"), "digest", "old_digest").where("change is not null")
+
+
 def stale_archives(captures: DataFrame, spider: Column, as_of: dt.datetime, age: dt.timedelta) -> DataFrame:
     """Archives whose newest capture is older than ``age`` at the time ``as_of``; undated archives are left out."""
     newest = captures.groupBy("archive_uri").agg(F.max("capture_ts").alias("newest_ts"))

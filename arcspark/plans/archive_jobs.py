@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from arcspark.functions import cdxj, times, urls
 from arcspark.operators import asof, captures as cap, history, lookup as lk, records as rec, replay as rp, rules, stats
 from arcspark.session import configure, work_dir
-from arcspark.sinks import current
+from arcspark.sinks import current, merged
 from arcspark.sources import index
 from arcspark.tables import load
 
@@ -606,3 +606,14 @@ def current_captures(spark: SparkSession, d: str, deliveries: int = 3) -> DataFr
         arrived = lines.where(F.pmod(F.crc32("archive_uri"), F.lit(deliveries)) == k)
         current.merge_captures(index.captures(arrived), table)
     return current.read_current(spark, table).select("url", *current.COLUMNS)
+
+
+def changed_pages(spark: SparkSession, d: str) -> DataFrame:
+    """The pages that are new, changed or gone since the spider's previous crawl, so that only those are scraped again."""
+    spider = rules.spider_of(F.col("archive_uri"), rules.storage_roots(_t(spark, d, "collections")))
+    return history.changed_pages(index.captures(_t(spark, d, "recrawl_lines")), spider)
+
+
+def merged_index(spark: SparkSession, d: str) -> DataFrame:
+    """One sorted index over all archives; its parts, and which keys each holds, are stored for look-ups by key prefix."""
+    return merged.write_merged(index_lines(spark, d), work_dir(spark, "merged_index"))

@@ -566,6 +566,29 @@ SELECT spider, archive_uri, max(capture_ts) AS newest_ts,
 FROM captures LEFT JOIN archive_spiders USING (archive_uri) GROUP BY spider, archive_uri
 HAVING max(capture_ts) < TIMESTAMP '2026-01-01'"""
 
+CHANGED_PAGES_SQL = _WITH_RECRAWLS + "," + _SPIDERS.replace("FROM index_lines", "FROM recrawl_lines") + """,
+contents AS (
+  SELECT archive_uri, url, digest FROM captures
+  WHERE url IS NOT NULL AND digest IS NOT NULL AND capture_ts IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY archive_uri, url ORDER BY capture_ts DESC, line_no DESC) = 1
+),
+crawls AS (
+  SELECT archive_uri, lag(archive_uri) OVER (PARTITION BY spider ORDER BY start, archive_uri) AS previous
+  FROM (SELECT archive_uri, min(capture_ts) AS start FROM captures
+        WHERE url IS NOT NULL AND digest IS NOT NULL AND capture_ts IS NOT NULL GROUP BY archive_uri)
+  LEFT JOIN archive_spiders USING (archive_uri)
+),
+this_crawl AS (SELECT archive_uri, url, digest FROM contents),
+last_crawl AS (SELECT c.archive_uri, o.url, o.digest AS old_digest FROM crawls c JOIN contents o ON o.archive_uri = c.previous)
+SELECT archive_uri, url,
+       CASE WHEN old_digest IS NULL THEN 'new' WHEN digest IS NULL THEN 'gone' ELSE 'changed' END AS change, digest, old_digest
+FROM this_crawl FULL JOIN last_crawl USING (archive_uri, url) WHERE digest IS DISTINCT FROM old_digest"""
+
+MERGED_INDEX_SQL = _WITH_CAPTURES + """
+SELECT archive_uri, line_no, surt, datetime, url,
+       row_number() OVER (ORDER BY surt, datetime, archive_uri, line_no) - 1 AS pos
+FROM captures"""
+
 REPLAY_PACKAGES_SQL = "WITH" + _RECORDS + "," + _CLASSIFIED_REQUESTS + """,
 answers AS (
   SELECT * FROM records WHERE warc_type = 'response' AND target_uri IS NOT NULL
@@ -631,4 +654,6 @@ STATEMENTS = {
     "page_changes": PAGE_CHANGES_SQL,
     "current_captures": CURRENT_CAPTURES_SQL,
     "stale_archives": STALE_ARCHIVES_SQL,
+    "changed_pages": CHANGED_PAGES_SQL,
+    "merged_index": MERGED_INDEX_SQL,
 }

@@ -75,12 +75,16 @@ def is_entry(parsed: DataFrame) -> Column:
     return F.col("reason").isNull() | (F.col("reason") == "no_url")
 
 
-def captures(lines: DataFrame, keep_data: bool = False) -> DataFrame:
-    """Typed captures: one row per valid line (repeated lines stay repeated)."""
+def captures(lines: DataFrame, keep_data: bool = False, keep_json: bool = False) -> DataFrame:
+    """Typed captures: one row per valid line (repeated lines stay repeated).
+
+    ``data`` (a map) and ``json`` (the text as it stands in the line) are added on request.
+    """
     # a filter would move below the split and repeat it; rows made from arrays stay above
     valid = F.when(F.col("reason").isNull(), F.array(F.struct("_fields", "data")))
-    split = _split_lines(lines).select(*lines.columns, F.inline(valid))
-    return _capture_fields(split, "archive_uri", "line_no").select(*CAPTURE_COLUMNS, *(["data"] if keep_data else []))
+    split = _split_lines(lines).select(*lines.columns, F.inline(valid)).withColumn("json", F.col("_fields")[2])
+    return _capture_fields(split, "archive_uri", "line_no", "json").select(
+        *CAPTURE_COLUMNS, *(["data"] if keep_data else []), *(["json"] if keep_json else []))
 
 
 def entries(lines: DataFrame) -> DataFrame:
