@@ -180,9 +180,11 @@ def read_wacz_records(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
-def _located(captures: DataFrame, entries: DataFrame) -> DataFrame:
+def located(captures: DataFrame, entries: DataFrame, how: str = "inner") -> DataFrame:
     """Captures (``wacz_path, filename, offset``) with the place ``_at`` of their record in the package.
 
+    Captures whose file the package lacks are dropped, or have no place if ``how`` is 'left'.
+
     ``_deflated`` names the entry where a WARC file is deflated; the place then
     counts in the inflated file.
     """
@@ -191,7 +193,7 @@ def _located(captures: DataFrame, entries: DataFrame) -> DataFrame:
         "wacz_path", F.col("warc_file").alias("filename"),
         F.when(stored, F.col("data_offset")).otherwise(0).alias("_base"), F.when(~stored, F.col("name")).alias("_deflated"),
     )
-    return captures.join(files, ["wacz_path", "filename"]).withColumn("_at", F.col("_base") + F.col("offset")).drop("_base")
+    return captures.join(files, ["wacz_path", "filename"], how).withColumn("_at", F.col("_base") + F.col("offset")).drop("_base")
 
 
 def wacz_roundtrip(spark: SparkSession, d: str) -> DataFrame:
@@ -204,7 +206,7 @@ def wacz_roundtrip(spark: SparkSession, d: str) -> DataFrame:
     ent = spark.read.parquet(f"{out}/entries")
     lines = wacz_source.index_lines(ent).withColumnRenamed("wacz_path", "archive_uri")
     caps = index.captures(lines).where(~F.coalesce(F.col("mime") == "warc/revisit", F.lit(False)))
-    located = _located(caps.withColumnRenamed("archive_uri", "wacz_path"), ent)
+    located = located(caps.withColumnRenamed("archive_uri", "wacz_path"), ent)
     got = warc_files.fetch_records(located, "wacz_path", "_at", "length", "_deflated").withColumnRenamed("wacz_path", "archive_uri")
     parsed = rec.parse_records(
         got.select(F.col("archive_uri").alias("_pkg"), F.col("filename").alias("warc_file"), "offset",
@@ -236,7 +238,7 @@ def replay_from(spark: SparkSession, packages: DataFrame, requests: DataFrame, c
         F.max_by(F.struct("filename", "offset", "length"), F.struct("capture_ts", "filename", "offset")).alias("r")
     )
     first = latest.join(usable, "wacz_path").groupBy("url").agg(F.min_by(F.struct("archive_uri", "wacz_path", "r"), "archive_uri").alias("a"))
-    located = _located(first.select("url", "a.archive_uri", "a.wacz_path", "a.r.*"), entries)
+    located = located(first.select("url", "a.archive_uri", "a.wacz_path", "a.r.*"), entries)
     got = warc_files.fetch_records(located, "wacz_path", "_at", "length", "_deflated").withColumnRenamed("filename", "warc_file")
     read = rec.parse_records(got, extra=("url",))
     answers = read.select(
