@@ -104,13 +104,20 @@ def _is_indexed():
 def build_packages(spark: SparkSession, d: str, out: str) -> DataFrame:
     """WARC files, per-archive index and one WACZ per archive; returns the resource rows."""
     members = write_source_warcs(spark, d, out)
+    return package_archives(spark, d, out, members, package.main_page(_t(spark, d, "warc_records")))
+
+
+def package_archives(spark: SparkSession, d: str, out: str, members: DataFrame, main: DataFrame) -> DataFrame:
+    """Index the written records of each archive and pack it into one WACZ; returns the resource rows.
+
+    ``members`` are the records of the WARC files that ``{out}/files`` lists; ``main`` has each archive's main page.
+    """
     cdxj_sink.write_index(cdxj_sink.index_rows(members), f"{out}/indexes", "archive_uri")
     files = spark.read.parquet(f"{out}/files")
     per_archive = members.groupBy("archive_uri", "warc_file").agg(F.max(_is_indexed()).alias("indexed"))
     warcs = per_archive.join(files.select("warc_file", "path"), "warc_file").groupBy("archive_uri").agg(
         F.sort_array(F.collect_list(F.struct("warc_file", "path"))).alias("w"), F.max("indexed").alias("indexed")
     )
-    main = package.main_page(_t(spark, d, "warc_records"))
     created = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     pk = cdxj_sink.with_index_files(warcs, f"{out}/indexes", "archive_uri", F.col("indexed")).join(main, "archive_uri", "left")
     pk = _collections_by_archive(spark, d, pk).select(

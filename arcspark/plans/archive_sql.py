@@ -584,6 +584,19 @@ SELECT archive_uri, url,
        CASE WHEN old_digest IS NULL THEN 'new' WHEN digest IS NULL THEN 'gone' ELSE 'changed' END AS change, digest, old_digest
 FROM this_crawl FULL JOIN last_crawl USING (archive_uri, url) WHERE digest IS DISTINCT FROM old_digest"""
 
+DEDUPLICATE_CRAWLS_SQL = _WITH_RECRAWLS + """,
+pages AS (
+  SELECT archive_uri, line_no, url, digest,
+         first_value(archive_uri) OVER same AS first_uri, first_value(line_no) OVER same AS first_line
+  FROM captures WHERE url IS NOT NULL AND digest IS NOT NULL AND capture_ts IS NOT NULL
+  WINDOW same AS (PARTITION BY url, digest ORDER BY capture_ts, archive_uri, line_no)
+),
+marked AS (SELECT *, (archive_uri, line_no) = (first_uri, first_line) AS is_first FROM pages)
+SELECT archive_uri, line_no, url, CASE WHEN is_first THEN 'response' ELSE 'revisit' END AS warc_type,
+       CASE WHEN NOT is_first THEN first_uri END AS ref_archive_uri, CASE WHEN NOT is_first THEN first_line END AS ref_line_no,
+       sha256(digest) AS body_sha256
+FROM marked"""
+
 MERGED_INDEX_SQL = _WITH_CAPTURES + """
 SELECT archive_uri, line_no, surt, datetime, url,
        row_number() OVER (ORDER BY surt, datetime, archive_uri, line_no) - 1 AS pos
