@@ -107,10 +107,11 @@ def build_packages(spark: SparkSession, d: str, out: str) -> DataFrame:
     return package_archives(spark, d, out, members, package.main_page(_t(spark, d, "warc_records")))
 
 
-def package_archives(spark: SparkSession, d: str, out: str, members: DataFrame, main: DataFrame) -> DataFrame:
+def package_archives(spark: SparkSession, d: str, out: str, members: DataFrame, main: DataFrame, page_lists: str | None = None) -> DataFrame:
     """Index the written records of each archive and pack it into one WACZ; returns the resource rows.
 
-    ``members`` are the records of the WARC files that ``{out}/files`` lists; ``main`` has each archive's main page.
+    ``members`` are the records of the WARC files that ``{out}/files`` lists; ``main`` has each archive's
+    main page, and the folder ``page_lists`` its page list, if packages are to hold one.
     """
     cdxj_sink.write_index(cdxj_sink.index_rows(members), f"{out}/indexes", "archive_uri")
     files = spark.read.parquet(f"{out}/files")
@@ -119,11 +120,14 @@ def package_archives(spark: SparkSession, d: str, out: str, members: DataFrame,
         F.sort_array(F.collect_list(F.struct("warc_file", "path"))).alias("w"), F.max("indexed").alias("indexed")
     )
     created = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    if page_lists:
+        warcs = cdxj_sink.with_index_files(warcs, page_lists, "archive_uri", F.lit(False)).withColumnRenamed("index_files", "page_files")
     pk = cdxj_sink.with_index_files(warcs, f"{out}/indexes", "archive_uri", F.col("indexed")).join(main, "archive_uri", "left")
     pk = _collections_by_archive(spark, d, pk).select(
         "archive_uri",
         F.concat(F.lit(f"{out}/packages/"), cdxj_sink.folder(F.col("archive_uri")), F.lit(".wacz")).alias("wacz_path"),
         "index_files",
+        *(["page_files"] if page_lists else []),
         F.transform("w", lambda x: x["warc_file"]).alias("warc_names"),
         F.transform("w", lambda x: x["path"]).alias("warc_paths"),
         F.coalesce(F.col("title"), F.col("archive_uri")).alias("title"),
