@@ -6,6 +6,10 @@ it decodes to a WARC header, and from then on goes from member to member. It own
 the members that start inside its range, wherever they end, with all records in
 them. Large files are thus read by many tasks without an index; only a member of
 many records is read by one.
+
+A page may itself be a gzipped WARC file, so that a range which begins in the middle of
+it finds members that are its content. A first pass therefore notes where the members of
+each range end, and records are read only from where the members of earlier ranges have ended.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ import zlib
 from collections.abc import Generator, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arcspark.llm.text_arrays import bound_batches
@@ -24,6 +28,8 @@ from arcspark.session import filesystem, open_output, work_dir
 
 MAGIC = b"\x1f\x8b\x08"
 RANGE_BYTES = 8 << 20
+#: Most tasks that read archives; beyond them each task reads several ranges.
+MOST_TASKS = 20_000
 #: Payloads of fewer bytes are stored again rather than referred to.
 LEAST_REVISIT = 100
 _READ = 1 << 20
@@ -160,6 +166,29 @@ def _range_records(file, start: int, stop: int, size: int) -> Iterator[tuple[int
         at = _next_member(file, end, stop, size)
 
 
+def _members_end(file, start: int, stop: int, size: int) -> int:
+    """Where the last member that starts in ``[start, stop)`` ends; ``start`` if there is none.
+
+    What only looks like a member, and can't be unpacked, is passed over.
+    """
+    last, at = start, _next_member(file, start, stop, size)
+    while at is not None:
+        file.seek(at)
+        unpack, read = zlib.decompressobj(31), 0
+        try:
+            while not unpack.eof and (packed := file.read(1 << 16)):
+                unpack.decompress(packed)
+                read += len(packed)
+        except zlib.error:
+            pass
+        if not unpack.eof:
+            at = _next_member(file, at + 1, stop, size)
+            continue
+        last = at + read - len(unpack.unused_data)
+        at = _next_member(file, last, stop, size)
+    return last
+
+
 def _fields(head: bytes) -> dict[str, str]:
     pairs = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
     return {name.strip().lower(): value.strip() for name, _, value in pairs}
@@ -192,17 +221,31 @@ def read_records(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     bound_batches(files.sparkSession)
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(range_bytes).cast("long")))
     ranges = files.select("path", "bytes", starts.alias("start"))
-    tasks = max(files.agg(F.sum(F.ceil(F.col("bytes") / range_bytes))).first()[0] or 1, 1)
+    tasks = int(min(max(files.agg(F.sum(F.ceil(F.col("bytes") / range_bytes))).first()[0] or 1, 1), MOST_TASKS))
+
+    def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for path, size, start in zip(*(column.to_pylist() for column in batch.columns)):
+                system, local = filesystem(path)
+                with system.open_input_file(local) as file:
+                    found.append(_members_end(file, start, min(start + range_bytes, size), size))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.int64())], names=["path", "bytes", "start", "end"])
+
+    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    ended = ranges.repartition(tasks, "path", "start").mapInArrow(ends, "path string, bytes long, start long, end long")
+    begins = F.greatest("start", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+    left = ended.select("path", "bytes", "start", begins.alias("begin")).where(F.col("begin") < F.col("start") + range_bytes)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [c.split()[0] for c in RECORDS.split(", ")]
         schema = pa.schema(list(zip(names, (pa.string(), pa.int64(), *[pa.string()] * 5, pa.int64(), pa.binary()))))
         rows, held = [], 0
         for batch in batches:
-            for path, size, start in zip(*(column.to_pylist() for column in batch.columns)):
+            for path, size, start, begin in zip(*(column.to_pylist() for column in batch.columns)):
                 system, local = filesystem(path)
                 with system.open_input_file(local) as file:
-                    for at, record in _range_records(file, start, min(start + range_bytes, size), size):
+                    for at, record in _range_records(file, begin, min(start + range_bytes, size), size):
                         rows.append((path, at, *parse_record(record)))
                         held += len(record)
                         if held >= _BATCH:
@@ -211,7 +254,7 @@ def read_records(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
         if rows:
             yield pa.RecordBatch.from_pydict(dict(zip(names, zip(*rows))), schema)
 
-    return ranges.repartition(int(tasks), "path", "start").mapInArrow(read, RECORDS)
+    return left.repartition(tasks, "path", "start").mapInArrow(read, RECORDS)
 
 
 def archived_pages(spark, tables_dir: str) -> DataFrame:
