@@ -64,7 +64,7 @@ SENTENCES = {
         "Licensed under the GNU General Public License, version 2.",
         "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
     ],
-    "mpl-2-title": ["Mozilla Public License Version 2.0", "Mozilla Public License, version 2.0"],
+    "mpl-2-title": ["Mozilla Public License Version 2.0"],
     "epl-2-name": ["Eclipse Public License - v 2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"],
     "boost-name": ["Boost Software License - Version 1.0 - August 17th, 2003", "Distributed under the Boost Software License, Version 1.0."],
     "zlib-grant": ["Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:"],
@@ -144,7 +144,8 @@ def sentence_ids(text: Column, sentences: Sentences = SENTENCES) -> Column:
     Single lines count as sentences too, as notices often stand without a full stop.
     """
     known = {one: name for name, forms in sentences.items() for one in forms}
-    table = F.create_map(*[F.lit(x) for one, name in known.items() for x in (_normal(one), name)])
+    # sentences that differ in punctuation alone are one
+    table = F.create_map(*[F.lit(x) for pair in {_normal(one): name for one, name in known.items()}.items() for x in pair])
     words = F.regexp_replace(F.regexp_replace(F.lower(text), _BREAK, "\n"), "[^a-z0-9\n]+", " ")
     lines = F.trim(F.regexp_replace(words, " ?\n[ \n]*", "\n"))
     found = F.regexp_extract_all(lines, F.lit(_pattern(sorted(known, key=len, reverse=True))), F.lit(0))

@@ -44,6 +44,11 @@ def test_every_known_sentence_is_found(spark):
 
 
 def test_own_rules(spark):
+    """Own sentences may come in forms that differ in punctuation alone, also where sessions refuse repeated map keys."""
     docs = spark.createDataFrame([(1, "The House License applies.\nPay first."), (2, "MIT License")], "doc_id long, text string")
-    own = licences.scan(docs, sentences={"house": ["The House License applies."], "pay": ["Pay first."]}, rules=[("House", ("house", "pay"))])
-    assert {r["doc_id"]: r["licences"] for r in own.collect()} == {1: ["House"], 2: []}
+    spark.conf.set("spark.sql.mapKeyDedupPolicy", "EXCEPTION")
+    own = licences.scan(docs, sentences={"house": ["The House License applies.", "The House License applies!"], "pay": ["Pay first."]}, rules=[("House", ("house", "pay"))])
+    try:
+        assert {r["doc_id"]: r["licences"] for r in own.collect()} == {1: ["House"], 2: []}
+    finally:
+        spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
