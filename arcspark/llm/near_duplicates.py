@@ -14,6 +14,8 @@ between different texts is lost and no group is ever expanded into all pairs.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -28,7 +30,8 @@ from arcspark.session import checkpoint_root
 
 BANDS, ROWS = 25, 5
 PERMUTATIONS = 64
-BLOCK, BLOCK_CHARS = 1000, 4_000_000
+#: A block of a large bucket holds about this many texts, of this many shingles on average at most.
+BLOCK, BLOCK_SHINGLES = 1000, 600
 #: Words are runs of anything but blanks and the control characters from tab to carriage return.
 WORD_BYTES = word_bytes([(9, 13), (32, 32)])
 
@@ -94,21 +97,44 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -
     return pairs.join(side("b"), "b").join(side("a"), "a").where(similar(F.col("text_a"), F.col("text_b"), shingle, percent)).select("a", "b")
 
 
-def _links_across(members: DataFrame, shingle: int, percent: int) -> DataFrame:
+def _dealt(members: DataFrame, percent: int, block: int) -> DataFrame:
+    """``bucket, i, j, own, id, component``: each member once for every pair of blocks ``i, j`` that it takes part in.
+
+    ``members`` have ``bucket, id, component, n_shingles``. A bucket that fits in one
+    block is one. In larger ones, blocks hold sets of one size class, and a class
+    meets only itself and its neighbours, since sets of other sizes can't overlap by
+    ``percent``. Members of the bucket's largest component, usually most of it, are
+    not paired with each other: they are linked already.
+    """
+    count = F.struct(F.count(F.lit(1)).alias("n"), "component", F.sum("n_shingles").alias("size"))
+    largest = members.groupBy("bucket", "component").agg(count.alias("c")).groupBy("bucket").agg(
+        F.max("c")["component"].alias("largest"), F.sum("c.n").alias("n"), F.sum("c.size").alias("size"))
+    size_class = F.floor(F.log("n_shingles") / max(math.log(100 / percent), 1e-6) / (1 + 1e-9))
+    fits = (F.col("n") <= block) & (F.col("size") <= block * BLOCK_SHINGLES)
+    # even kinds are paired with themselves too, odd ones are the largest component
+    kind = F.when(fits, 0).otherwise(2 * size_class + (F.col("component") == F.col("largest")).cast("long"))
+    placed = members.join(largest, "bucket").select("bucket", "id", "component", "n_shingles", kind.cast("long").alias("kind")).checkpoint()
+    parts = F.ceil(F.greatest(F.count(F.lit(1)) / block, F.sum("n_shingles") / (block * BLOCK_SHINGLES))).cast("long")
+    layout = placed.groupBy("bucket", "kind").agg(parts.alias("parts")).groupBy("bucket").agg(F.collect_list(F.struct("kind", "parts")).alias("layout"))
+
+    name = lambda k, part: F.shiftleft(k, 32) + part
+    near = lambda k: (F.abs(F.shiftright(k["kind"], 1) - F.shiftright("kind", 1)) <= 1) & (k["kind"] % 2 + F.col("kind") % 2 < 2)
+    blocks = F.flatten(F.transform(F.filter("layout", near), lambda k: F.transform(F.sequence(F.lit(0).cast("long"), k["parts"] - 1), lambda part: name(k["kind"], part))))
+    own_parts = F.filter("layout", lambda k: k["kind"] == F.col("kind"))[0]["parts"]
+    own = name(F.col("kind"), F.pmod(F.xxhash64("id"), own_parts))
+    return placed.join(layout, "bucket").select("bucket", "id", "component", own.alias("own"), F.explode(blocks).alias("other")).select(
+        "bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "component")
+
+
+def _links_across(members: DataFrame, texts: DataFrame, shingle: int, percent: int, block: int) -> DataFrame:
     """Links between different components that share a bucket, at least one for every two that are linked.
 
-    A bucket's members are dealt into blocks of about ``BLOCK`` texts or
-    ``BLOCK_CHARS`` characters. Each pair of blocks is one small group, whose
-    exact overlaps are one product of its text-by-shingle matrix; shingles of a
-    single text can't overlap and are left out. A group returns the links that
-    join its components, not all similar pairs.
+    Each pair of blocks (see :func:`_dealt`) is one small group, whose exact overlaps
+    are one product of its text-by-shingle matrix; shingles of a single text can't
+    overlap and are left out. A group returns the links that join its components,
+    not all similar pairs.
     """
-    sizes = members.groupBy("bucket").agg(
-        F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum(F.length("body")) / BLOCK_CHARS)).cast("int").alias("blocks")
-    )
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    dealt = members.join(sizes, "bucket").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "component", "body")
+    dealt = _dealt(members, percent, block).join(texts, "id").select("bucket", "i", "j", "own", "id", "component", "body")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         ids, component, own_block = (group[c].to_numpy() for c in ("id", "component", "own"))
@@ -150,33 +176,33 @@ def _links_across(members: DataFrame, shingle: int, percent: int) -> DataFrame:
     return dealt.groupBy("bucket", "i", "j").applyInPandas(compare, "a long, b long").distinct()
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80, block: int = BLOCK) -> DataFrame:
     """Group documents whose sets of ``shingle``-word runs overlap by ``percent`` percent or more.
 
-    Returns one row per input row: the key, ``n_shingles``, ``component_id``
+    The key is an integer column. Returns one row per input row: the key, ``n_shingles``, ``component_id``
     (smallest key that links lead to) and ``kept`` (true for that document).
     Texts that are null or without words have no shingles and stand alone. Rows
     that share a key are one document. A row without a key can't be named in a
     link: it takes the component of equal texts, or none, and is kept in the latter case.
+    ``block`` is the number of texts that one group compares at once; it doesn't change the result.
     """
     bound_batches(docs.sparkSession)
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("body"))
     sketched = texts.select("id", sketch(F.col("body"), shingle).alias("s")).select("id", "s.*").checkpoint()
-    nodes = sketched.where("n_shingles > 0 and id is not null").groupBy("set_id").agg(F.min("id").alias("id"), F.any_value("bands").alias("bands"))
-    banded = nodes.select("id", F.explode("bands").alias("bucket"))
+    nodes = sketched.where("n_shingles > 0 and id is not null").groupBy("set_id").agg(F.min("id").alias("id"), F.any_value("bands").alias("bands"), F.any_value("n_shingles").alias("n_shingles"))
+    banded = nodes.select("id", "n_shingles", F.explode("bands").alias("bucket"))
     leaders = banded.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
-    shared = banded.join(leaders, "bucket").select("bucket", "id", "leader").checkpoint()
+    shared = banded.join(leaders, "bucket").select("bucket", "id", "n_shingles", "leader").checkpoint()
 
     stars = shared.where("id > leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
     links = _confirmed(stars, texts, shingle, percent).checkpoint()
     found = connected_components(links)
 
     # buckets in which several components are left
-    labelled = shared.join(found.withColumnRenamed("node", "id"), "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
+    labelled = shared.join(found.withColumnRenamed("node", "id"), "id", "left").select("bucket", "id", "n_shingles", F.coalesce("component", "id").alias("component"))
     split = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
-    members = labelled.join(split, "bucket").join(texts, "id").select("bucket", "id", "component", "body")
-    more = _links_across(members, shingle, percent).checkpoint()
+    more = _links_across(labelled.join(split, "bucket"), texts, shingle, percent, block).checkpoint()
     if not more.isEmpty():
         found = connected_components(links.union(more))
 
