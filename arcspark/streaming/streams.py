@@ -11,9 +11,9 @@ row twice:
 * index ingest: each batch is parsed once and written to the captures and
   quarantine tables under its own ``batch_id`` folder (a replayed batch
   overwrites its own folder);
-* export: redelivered events are dropped by streaming deduplication on
-  ``event_id`` (state in the checkpoint, so late copies are caught across
-  batches and restarts); each batch writes its own WARC files per spider,
+* export: redelivered events are dropped by comparing each batch with the
+  events that earlier batches have written, so no state grows with the stream
+  and copies are caught however late; each batch writes its own WARC files per spider,
   named by the batch id; indexing and packaging run once, when the stream
   has ended, over the committed batches only.
 """
@@ -89,24 +89,30 @@ MEMBER_COLUMNS = ("spider", "event_id", "event_ts", "type_order", "warc_type", "
                   "warc_file", "new_offset", "gz_length", "surt", "ts14", "json", "indexed")
 
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+def unwritten(batch: DataFrame, batch_id: int, out: str) -> DataFrame:
+    """The batch's events that no earlier batch has written to ``out``, each once.
+
+    A copy carries the time of its event, so only what was written for the
+    batch's own span of times is read. A batch that runs again after a failure is
+    compared with the batches before it alone.
+    """
+    events = batch.dropDuplicates(["event_id"])
+    if batch_id == 0:
+        return events
+    first, last = batch.agg(F.min("event_ts"), F.max("event_ts")).first()
+    written = batch.sparkSession.read.parquet(f"{out}/members").where(
+        (F.col("batch_id") < batch_id) & (F.col("event_ts").between(F.lit(first), F.lit(last)) | F.col("event_ts").isNull()))
+    return events.join(written.select("event_id"), "event_id", "left_anti").select(*batch.columns)
 
 
 def export_stream(events: DataFrame, collections: DataFrame, out: str, checkpoint: str, host: str | None = None,
                   max_file_bytes: int = warc_sink.MAX_FILE_BYTES):
     """Start archiving a stream of fetch events: WARC files of about ``max_file_bytes`` per spider and batch.
 
-    Redelivered events are dropped exactly: the state keeps every event id
-    seen (no watermark, so an event however late is never lost). That state
-    grows with the stream, so it is kept in the RocksDB state store (on
-    executor disk, checkpointed) unless the session names another store.
+    Redelivered events are dropped exactly, however late they come
+    (:func:`unwritten`).
     """
-    spark = events.sparkSession
-    if spark.conf.get(STATE_STORE, None) is None:
-        spark.conf.set(STATE_STORE, ROCKSDB_STATE_STORE)
     host = host or warc.short_hostname()
-    unique = events.dropDuplicates(["event_id"])
     conf = per_spider(collections).select("spider", "collection", "robots")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -115,7 +121,7 @@ def export_stream(events: DataFrame, collections: DataFrame, out: str, checkpoin
             F.lit(".warc.gz"),
         )
         recs = (
-            export.event_records(batch).join(conf, "spider", "left")
+            export.event_records(unwritten(batch, batch_id, out)).join(conf, "spider", "left")
             .withColumn("warc_file", name)
             .withColumn("_order", F.struct("event_ts", "event_id", "type_order"))
         )
@@ -127,7 +133,7 @@ def export_stream(events: DataFrame, collections: DataFrame, out: str, checkpoin
             .write.mode("overwrite").parquet(f"{out}/members{part}")
 
     return (
-        unique.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+        events.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start()
     )
 
