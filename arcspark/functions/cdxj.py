@@ -68,6 +68,24 @@ def data_map(json_text: Column) -> Column:
     return F.map_from_entries(F.map_entries(F.when(F.size(read) == 1, read[0])))
 
 
+# Numbers that a JSON reader would write in another way: with a fraction, an exponent or a negative zero.
+_REWRITTEN = r"[:\[,]\s*-?(?:\d+[.eE]|0\s*[,}\]])"
+# From the end of the last match: whole strings and anything else that holds no number, then a number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]|\\.)*+"|[^"\d-])*+)(-?\d[\d.eE+-]*+)'
+_MARK = "number as written:"
+
+
+def exact_data_map(json_text: Column) -> Column:
+    """As :func:`data_map`, with every number as it stands in the text (``1.50`` stays ``1.50``).
+
+    Numbers are read as marked strings and lose the mark afterwards. ``json_text`` is a valid object.
+    """
+    marked = data_map(F.regexp_replace(json_text, _NEXT_NUMBER, rf'$1"{_MARK}$2"'))
+    nested = lambda value: F.regexp_replace(value, rf'"{_MARK}([^"]*)"', "$1")
+    plain = F.transform_values(marked, lambda _, value: F.when(value.startswith(_MARK), F.substring(value, len(_MARK) + 1, 2**31 - 1)).otherwise(nested(value)))
+    return F.when(json_text.rlike(_REWRITTEN), plain).otherwise(data_map(json_text))
+
+
 def capture_ts(datetime_digits: Column) -> Column:
     """UTC timestamp of ``yyyyMMddHHmmss[SSS]`` text; null for impossible calendar times."""
     base = F.try_to_timestamp(F.substring(datetime_digits, 1, 14), F.lit("yyyyMMddHHmmss"))

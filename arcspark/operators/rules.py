@@ -19,7 +19,6 @@ START_FLAG = "wacz_start_request"
 RULE_COLUMNS = ("spider", "allowed_domains", "archive_regexp", "blacklist_regexp", "crawl_from_index")
 
 
-
 def per_spider(collections: DataFrame) -> DataFrame:
     """One settings row per spider, so joins on the spider never multiply rows.
 
@@ -69,14 +68,19 @@ def off_site(host: Column, allowed: Column) -> Column:
     return has_rule & ~listed
 
 
+def _found(url: Column, pattern: Column) -> Column:
+    """True where the pattern matches anywhere in the url. A pattern is compiled once for all successive rows that share it."""
+    return F.regexp_instr(url, pattern) > 0
+
+
 def filtered(url: Column, archive_regexp: Column) -> Column:
     """Pattern set and not found anywhere in the url (a null url is not filtered)."""
-    return F.coalesce(_rule_set(archive_regexp) & ~F.regexp(url, archive_regexp), F.lit(False))
+    return F.coalesce(_rule_set(archive_regexp) & ~_found(url, archive_regexp), F.lit(False))
 
 
 def blacklisted(url: Column, blacklist_regexp: Column) -> Column:
     """Pattern set and found anywhere in the url."""
-    return F.coalesce(_rule_set(blacklist_regexp) & F.regexp(url, blacklist_regexp), F.lit(False))
+    return F.coalesce(_rule_set(blacklist_regexp) & _found(url, blacklist_regexp), F.lit(False))
 
 
 def crawl_skip(flags: Column) -> Column:

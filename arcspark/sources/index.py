@@ -99,8 +99,10 @@ def quarantine(lines: DataFrame) -> DataFrame:
 
 
 def data_rows(lines: DataFrame) -> DataFrame:
-    """One row per entry line and top-level JSON key (unknown keys kept)."""
-    return entries(lines).select("archive_uri", "line_no", F.explode("data").alias("key", "value"))
+    """One row per entry line and top-level JSON key (unknown keys kept); numbers as they are written."""
+    split = _split_lines(lines)
+    data = F.when(is_entry(split), cdxj.exact_data_map(F.col("_fields")[2]))
+    return split.select("archive_uri", "line_no", F.explode(data).alias("key", "value"))
 
 
 def read_cdxj(spark: SparkSession, paths: list[str] | str, archive_of=None) -> DataFrame:

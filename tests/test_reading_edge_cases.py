@@ -105,3 +105,13 @@ def test_spider_names_that_paths_escape_keep_their_index(spark, small_dir, tmp_p
     archive_io.export_to(spark, str(tmp_path), f"{tmp_path}/out").count()
     indexes = spark.read.parquet(f"{tmp_path}/out/resources").where("path like 'indexes/%'").collect()
     assert indexes and all(r["bytes"] > 0 for r in indexes)
+
+
+def test_index_numbers_keep_their_text(spark):
+    """A made-up index line: numbers inside strings, nested values and long integers must not change either."""
+    from arcspark.sources import index
+
+    data = r'{"url":"http://a/1.50?x=\"2.5\" 3","n":1.50,"e":1E5,"z":-0,"o":{"k":[1.0,"2.0"]},"s":"7.0","x":null}'
+    line = spark.createDataFrame([("a", "i", 0, f"com,a)/ 20200101000000 {data}")], "archive_uri string, index_path string, line_no long, line string")
+    assert {r["key"]: r["value"] for r in index.data_rows(line).collect()} == {
+        "url": 'http://a/1.50?x="2.5" 3', "n": "1.50", "e": "1E5", "z": "-0", "o": '{"k":[1.0,"2.0"]}', "s": "7.0", "x": None}
