@@ -22,7 +22,7 @@ from arcspark.sinks import wacz as wacz_sink
 from arcspark.sinks import warc as warc_sink
 from arcspark.sources import index
 from arcspark.sources import wacz as wacz_source
-from arcspark.sources import warc_files
+from arcspark.sources import warc_files, warc_format
 
 
 def basename(path):
@@ -61,6 +61,18 @@ def warc_roundtrip(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def response_archives(spark: SparkSession, d: str) -> DataFrame:
+    """Copy the archived responses, without requests and revisits, to WARC files of their own through the ``warc`` format."""
+    warc_format.register(spark)
+    out = work_dir(spark, "response_archives")
+    stored = _t(spark, d, "warc_records")
+    stored.select("warc_version", "warc_headers", "payload").write.format("warc").mode("append").save(f"{out}/all")
+    responses = spark.read.format("warc").load(f"{out}/all").where("warc_type = 'response'")
+    responses.write.format("warc").mode("append").save(f"{out}/responses")
+    back = warc_files.typed_records(spark.read.format("warc").load(f"{out}/responses").drop("warc_type"))
+    return back.select("record_id", "warc_type", "target_uri", "warc_date", F.sha2("payload", 256).alias("payload_sha256"), "fault")
+
+
 def _write_index(spark: SparkSession, members: DataFrame, out: str) -> DataFrame:
     """CDXJ index per archive of the written members; returns its lines read back."""
     cdxj_sink.write_index(cdxj_sink.index_rows(members), f"{out}/indexes", "archive_uri")

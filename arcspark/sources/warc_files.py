@@ -64,7 +64,8 @@ def _with_columns(given: pa.RecordBatch, rows: list[tuple], types: dict[str, pa.
     return pa.RecordBatch.from_arrays([*given.columns, *added], names=[*given.schema.names, *types])
 
 
-def _scan_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def scan_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All records of the files that the rows name by ``path``, in batches of bounded size."""
     for batch in batches:
         for k, file_row in enumerate(batch.to_pylist()):
             given = lambda n: batch.take(pa.array([k] * n))
@@ -122,7 +123,7 @@ def read_warc(files: DataFrame) -> DataFrame:
     n = max(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")), 1)
     schema = T.StructType([*files.schema.fields, *PLACE_FIELDS, *RECORD_FIELDS, T.StructField("fault", T.StringType())])
     own = [c for c in ("path", "start") if c in files.columns]
-    return typed_records(files.repartition(n, *own).mapInArrow(_scan_files, schema))
+    return typed_records(files.repartition(n, *own).mapInArrow(scan_files, schema))
 
 
 def list_files(spark: SparkSession, folder: str, glob: str = "*.warc.gz") -> DataFrame:
