@@ -19,7 +19,8 @@ from arcspark.streaming import streams
 
 def _stream_of(spark: SparkSession, d: str, name: str, max_files: int | None = None) -> DataFrame:
     schema = _t(spark, d, name).schema
-    return streams.file_stream(spark, d, schema, glob=f"{name}.parquet", max_files=max_files)
+    # a table is one file or a folder of files: a pattern may match either, while a plain path must be a folder
+    return streams.file_stream(spark, f"{d.rstrip('/')}/{name}.parque[t]", schema, max_files=max_files)
 
 
 def replay_stream(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
