@@ -25,3 +25,8 @@ def parts_dir(spark, small_dir, tmp_path_factory):
 def test_export_stream_reads_a_table_of_many_files(spark, small_dir, parts_dir):
     columns = ["spider", "seq", "warc_type", "target_uri", "status", "indexed"]
     assert rows_of(stream_jobs.export_stream(spark, parts_dir), columns) == rows_of(archive_io.export_archive(spark, small_dir), columns)
+
+
+def test_index_ingest_stream_reads_a_table_of_many_files(spark, small_dir, parts_dir):
+    columns = ["archive_uri", "line_no", "url", "capture_ts", "mime", "offset"]
+    assert rows_of(stream_jobs.index_ingest_stream(spark, parts_dir), columns) == rows_of(archive_jobs.index_ingest(spark, small_dir), columns)
