@@ -30,3 +30,8 @@ def test_export_stream_reads_a_table_of_many_files(spark, small_dir, parts_dir):
 def test_index_ingest_stream_reads_a_table_of_many_files(spark, small_dir, parts_dir):
     columns = ["archive_uri", "line_no", "url", "capture_ts", "mime", "offset"]
     assert rows_of(stream_jobs.index_ingest_stream(spark, parts_dir), columns) == rows_of(archive_jobs.index_ingest(spark, small_dir), columns)
+
+
+def test_replay_stream_reads_a_table_of_many_files(spark, small_dir, parts_dir):
+    columns = list(archive_jobs.REPLAY_COLUMNS)
+    assert rows_of(stream_jobs.replay_stream(spark, parts_dir), columns) == rows_of(archive_jobs.replay_requests(spark, small_dir), columns)
