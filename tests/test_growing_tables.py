@@ -35,3 +35,12 @@ def test_index_ingest_stream_reads_a_table_of_many_files(spark, small_dir, parts
 def test_replay_stream_reads_a_table_of_many_files(spark, small_dir, parts_dir):
     columns = list(archive_jobs.REPLAY_COLUMNS)
     assert rows_of(stream_jobs.replay_stream(spark, parts_dir), columns) == rows_of(archive_jobs.replay_requests(spark, small_dir), columns)
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_records_of_packages_are_joined_with_nothing(spark, small_dir):
+    above, reader, _ = _plan(archive_io.read_wacz_records(spark, small_dir)).partition("MapInArrow")
+    assert reader and "Join" not in above
