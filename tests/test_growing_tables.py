@@ -44,3 +44,12 @@ def _plan(df) -> str:
 def test_records_of_packages_are_joined_with_nothing(spark, small_dir):
     above, reader, _ = _plan(archive_io.read_wacz_records(spark, small_dir)).partition("MapInArrow")
     assert reader and "Join" not in above
+
+
+def test_lengths_of_records_are_not_broadcast(spark):
+    """Offsets are right for files that cross partitions, and only the files' earlier bytes are broadcast."""
+    sizes = spark.createDataFrame([(f"file-{k % 3}", k, k % 5 + 1) for k in range(300)], "warc_file string, seq long, gz_length long")
+    placed = running_offsets(sizes.repartition(4), "warc_file", "seq", "gz_length")
+    assert "LeftOuter, BuildRight" in _plan(placed)
+    want = [(f"file-{k % 3}", k, sum(j % 5 + 1 for j in range(k % 3, k, 3))) for k in range(300)]
+    assert rows_of(placed, ["warc_file", "seq", "new_offset"]) == sorted(want)
