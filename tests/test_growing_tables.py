@@ -53,3 +53,11 @@ def test_lengths_of_records_are_not_broadcast(spark):
     assert "LeftOuter, BuildRight" in _plan(placed)
     want = [(f"file-{k % 3}", k, sum(j % 5 + 1 for j in range(k % 3, k, 3))) for k in range(300)]
     assert rows_of(placed, ["warc_file", "seq", "new_offset"]) == sorted(want)
+
+
+def test_places_of_records_are_not_broadcast(spark, tmp_path):
+    records = spark.createDataFrame([("a.warc.gz", k, bytearray(b"made up")) for k in range(9)], "warc_file string, seq long, record binary")
+    written = warc.write_records(records, str(tmp_path))
+    assert "SortMergeJoin [_row" in _plan(written)
+    ends = [(r["new_offset"], r["new_offset"] + r["gz_length"]) for r in written.orderBy("seq").collect()]
+    assert [start for start, _ in ends] == [0, *(end for _, end in ends[:-1])]
