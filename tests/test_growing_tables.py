@@ -61,3 +61,10 @@ def test_places_of_records_are_not_broadcast(spark, tmp_path):
     assert "SortMergeJoin [_row" in _plan(written)
     ends = [(r["new_offset"], r["new_offset"] + r["gz_length"]) for r in written.orderBy("seq").collect()]
     assert [start for start, _ in ends] == [0, *(end for _, end in ends[:-1])]
+
+
+def test_index_entries_of_packages_are_not_broadcast(spark):
+    entries = spark.createDataFrame([], wacz.ENTRY_SCHEMA)
+    captures = spark.createDataFrame([], "wacz_path string, filename string, offset long")
+    plan = _plan(archive_io.located(captures, entries, "left"))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
