@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from arcspark.operators.offsets import running_offsets
 from arcspark.plans import archive_io, archive_jobs, stream_jobs
 from arcspark.sinks import warc
-from arcspark.sources import wacz
+from arcspark.sources import index, wacz
 from conftest import ARCHIVE_TABLES, rows_of
 
 
@@ -68,3 +69,16 @@ def test_index_entries_of_packages_are_not_broadcast(spark):
     captures = spark.createDataFrame([], "wacz_path string, filename string, offset long")
     plan = _plan(archive_io.located(captures, entries, "left"))
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_index_lines_are_numbered_where_they_are_read(spark, tmp_path):
+    """The lines of large indexes are not shuffled to join the few counts that they are numbered by."""
+    spark.range(0, 40, numPartitions=4).selectExpr("'line ' || id").write.text(str(tmp_path / "index"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = index.read_cdxj(spark, str(tmp_path / "index"), archive_of=lambda path: F.regexp_extract(path, "^(.*)/", 1))
+        assert "BroadcastHashJoin" in _plan(lines) and "SortMergeJoin" not in _plan(lines)
+        assert rows_of(lines, ["line_no", "line"]) == [(k, f"line {k}") for k in range(40)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
