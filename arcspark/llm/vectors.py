@@ -71,10 +71,12 @@ def against_blocks(rows: DataFrame, n_rows: int, queries: DataFrame, search: Cal
     row_blocks = max(-(-n_rows // block_rows), min(BLOCKS_PER_CORE * cores, n_rows), 1)
     query_blocks = max(-(-queries.count() // block_rows), 1)
     dealt = lambda df, own, n_own, other, n_other: df.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n_own)).cast("int")).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-    left = dealt(queries, "_queries", query_blocks, "_rows", row_blocks).groupBy("_queries", "_rows")
+    # queries are often made from the rows: under names of their own, Spark can't take a column of one for the other's
+    asking = dealt(queries, "_queries", query_blocks, "_rows", row_blocks).withColumnsRenamed({c: f"asking_{c}" for c in queries.columns})
+    left = asking.groupBy("_queries", "_rows")
     right = dealt(rows, "_rows", row_blocks, "_queries", query_blocks).groupBy("_queries", "_rows")
     empty = pa.schema([(f.split()[0], pa.int64()) for f in schema.split(", ")]).empty_table()
-    return left.cogroup(right).applyInArrow(lambda q, r: search(q, r) if len(q) and len(r) else empty, schema)
+    return left.cogroup(right).applyInArrow(lambda q, r: search(q.rename_columns([c.removeprefix("asking_") for c in q.column_names]), r) if len(q) and len(r) else empty, schema)
 
 
 def best(found: DataFrame, groups: list[str], score: str, tie: str, k: int) -> DataFrame:
